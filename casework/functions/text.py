@@ -45,3 +45,49 @@ def label_or_id(name: Column | str, prefix: str, key: Column | str) -> Column:
     name = _col(name)
     return F.when(name.isNull() | (name == F.lit("")),
                   F.concat(F.lit(prefix + " "), _col(key).cast("string"))).otherwise(name)
+
+
+def _fold_table() -> tuple[str, str]:
+    """Precomposed Latin letters and their base letter, derived from Unicode decomposition."""
+    import unicodedata
+    src, dst = [], []
+    for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
+        ch = chr(cp)
+        base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
+        if len(base) == 1 and base != ch:
+            src.append(ch)
+            dst.append(base)
+    return "".join(src), "".join(dst)
+
+
+_FOLD_SRC, _FOLD_DST = _fold_table()
+
+# Letters that Unicode collation compares as a base letter with a secondary mark although
+# they have no decomposition: stroke and bar letters and dotless i, with their base letter.
+STROKE_LETTERS = "łŁøØđĐħĦŧŦƀɨı"
+STROKE_BASES = "lLoOdDhHtTbii"
+# Ligatures and sharp s, which collation expands to two letters.
+EXPANSIONS = [("æ", "ae"), ("Æ", "AE"), ("œ", "oe"), ("Œ", "OE"), ("ß", "ss")]
+
+
+def fold(c: Column | str) -> Column:
+    """Case- and accent-folded text for matching: ``José`` and ``JOSE`` both become ``jose``."""
+    out = F.translate(F.regexp_replace(_col(c), r"\p{M}+", ""), _FOLD_SRC + STROKE_LETTERS,
+                      _FOLD_DST + STROKE_BASES)
+    for letter, expansion in EXPANSIONS:
+        out = F.replace(out, F.lit(letter), F.lit(expansion))
+    return F.lower(out)
+
+
+def like_pattern(term: Column | str) -> Column:
+    """A search term as a well-formed ``LIKE`` pattern (backslash escape).
+
+    ``%`` and ``_`` stay wildcards and ``\\%``, ``\\_`` and ``\\\\`` stay escapes.  A
+    backslash before any other character just keeps that character, and a final
+    lone backslash stands for itself, so no term can make the pattern invalid.
+    """
+    t = _col(term)
+    # A trailing odd backslash becomes an escaped backslash.
+    t = F.regexp_replace(t, r"(?<!\\)((?:\\\\)*)\\$", r"$1\\\\\\\\")
+    # Keep valid escape pairs; drop the backslash of any other pair.
+    return F.regexp_replace(t, r"(\\[%_\\])|\\(.)", "$1$2")

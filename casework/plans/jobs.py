@@ -13,8 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casework.operators import kpis, reports
-from casework.sources.tables import load
+from pyspark.sql import functions as F
+
+from casework.operators import accounts, ingest, integrity, kpis, lookups, reports
+from casework.session import fresh_dir
+from casework.sources import store
+from casework.sources.tables import REPORTING_TABLES, load, load_many
 
 
 def _t(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -146,3 +150,210 @@ def headline_kpis(spark: SparkSession, source: str) -> DataFrame:
 def filter_options(spark: SparkSession, source: str) -> DataFrame:
     org, prog = _dashboard_inputs(spark, source)
     return kpis.filter_options(org, prog)
+
+
+# Lookups and search --------------------------------------------------------------------------
+
+def active_programs(spark: SparkSession, source: str) -> DataFrame:
+    return lookups.active_programs(load(spark, source, "programs"))
+
+
+def active_staff(spark: SparkSession, source: str) -> DataFrame:
+    return lookups.active_staff(load(spark, source, "staff"))
+
+
+def list_services(spark: SparkSession, source: str) -> DataFrame:
+    return lookups.list_services(load(spark, source, "service_catalog"))
+
+
+def distinct_service_types(spark: SparkSession, source: str) -> DataFrame:
+    return lookups.distinct_service_types(load(spark, source, "service_catalog"))
+
+
+# The default type-ahead term of the search job.
+SEARCH_TERM = "ar"
+
+
+def search_clients(spark: SparkSession, source: str, q: str = SEARCH_TERM) -> DataFrame:
+    return lookups.search_clients(load(spark, source, "client_profiles"), q)
+
+
+def search_clients_batch(spark: SparkSession, source: str) -> DataFrame:
+    clients, reqs = _t(spark, source, "client_profiles", "api_requests")
+    return lookups.search_clients_batch(clients, lookups.search_terms(reqs))
+
+
+# Accounts ------------------------------------------------------------------------------------
+
+def _with_roles(spark: SparkSession, source: str) -> DataFrame:
+    users, links, roles = _t(spark, source, "app_users", "app_user_roles", "app_roles")
+    return accounts.users_with_roles(users, links, roles)
+
+
+def users_with_roles(spark: SparkSession, source: str) -> DataFrame:
+    return _with_roles(spark, source)
+
+
+def access_matrix(spark: SparkSession, source: str) -> DataFrame:
+    return accounts.access_matrix(_with_roles(spark, source))
+
+
+def request_access_audit(spark: SparkSession, source: str) -> DataFrame:
+    return accounts.request_access_audit(load(spark, source, "api_requests"), _with_roles(spark, source))
+
+
+def duplicate_emails(spark: SparkSession, source: str) -> DataFrame:
+    return accounts.duplicate_emails(load(spark, source, "app_users"))
+
+
+def apply_last_login(spark: SparkSession, source: str) -> DataFrame:
+    users, reqs = _t(spark, source, "app_users", "api_requests")
+    updated = accounts.apply_last_login(users, accounts.sign_ins(reqs))
+    out = fresh_dir(spark, "apply_last_login")
+    store.write_table(updated, f"{out}/app_users", "app_users")
+    return store.read_table(spark, f"{out}/app_users", "app_users")
+
+
+def provision_users(spark: SparkSession, source: str) -> DataFrame:
+    users, links, roles, reqs = _t(spark, source, "app_users", "app_user_roles", "app_roles", "api_requests")
+    out = fresh_dir(spark, "provision_users")
+    store.write_table(accounts.provision_users(users, roles, reqs), f"{out}/result")
+    result = spark.read.parquet(f"{out}/result")
+    new_users, new_links = accounts.provisioned_tables(result, users, links, roles)
+    store.write_table(new_users, f"{out}/app_users", "app_users")
+    store.write_table(new_links, f"{out}/app_user_roles", "app_user_roles")
+    store.write_table(result.where(F.col("status") == "rejected").select("request_id", "reason"),
+                      f"{out}/rejected")
+    return result
+
+
+# Integrity -----------------------------------------------------------------------------------
+
+def _reporting(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    return load_many(spark, source, REPORTING_TABLES)
+
+
+def check_columns(spark: SparkSession, source: str) -> DataFrame:
+    return integrity.check_columns(_reporting(spark, source), REPORTING_TABLES)
+
+
+def check_unique(spark: SparkSession, source: str) -> DataFrame:
+    return integrity.check_unique(_reporting(spark, source), REPORTING_TABLES)
+
+
+def check_references(spark: SparkSession, source: str) -> DataFrame:
+    return integrity.check_references(_reporting(spark, source), REPORTING_TABLES)
+
+
+def check_contact_references(spark: SparkSession, source: str) -> DataFrame:
+    sc, c, p, cat, st = _t(spark, source, "service_contacts", "client_profiles", "programs", "service_catalog",
+                           "staff")
+    return integrity.check_contact_references(sc, c, p, cat, st)
+
+
+def client_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    return integrity.client_key_conflicts(load(spark, source, "client_profiles"))
+
+
+def integrity_audit(spark: SparkSession, source: str) -> DataFrame:
+    findings = integrity.integrity_audit(_reporting(spark, source), REPORTING_TABLES)
+    out = fresh_dir(spark, "integrity_audit")
+    store.write_table(findings, f"{out}/findings")
+    return spark.read.parquet(f"{out}/findings")
+
+
+def _write_tables(tables: dict[str, DataFrame], out: str) -> None:
+    for name in REPORTING_TABLES:
+        store.write_table(tables[name], f"{out}/{name}", name)
+
+
+def delete_rows(spark: SparkSession, source: str, client_ids: DataFrame, service_ids: DataFrame) -> DataFrame:
+    """Delete the given clients and sessions with referential actions; write the five new tables."""
+    status, tables = integrity.delete_rows(_reporting(spark, source), client_ids, service_ids)
+    out = fresh_dir(spark, "delete_rows")
+    store.write_table(status, f"{out}/status")
+    status = spark.read.parquet(f"{out}/status")
+    _write_tables(tables, out)
+    return status
+
+
+def rekey_rows(spark: SparkSession, source: str, mapping: DataFrame) -> DataFrame:
+    """Change client ids by ``mapping`` (old_id, new_id); write the rekeyed tables."""
+    decisions, tables = integrity.rekey_rows(_reporting(spark, source), mapping)
+    out = fresh_dir(spark, "rekey_rows")
+    store.write_table(decisions, f"{out}/decisions")
+    decisions = spark.read.parquet(f"{out}/decisions")
+    _write_tables(tables, out)
+    return decisions
+
+
+# Ingest --------------------------------------------------------------------------------------
+
+def append_contacts(spark: SparkSession, source: str) -> DataFrame:
+    return ingest.append_contacts(load(spark, source, "api_requests"))
+
+
+def assign_ids(spark: SparkSession, source: str) -> DataFrame:
+    reqs, sc = _t(spark, source, "api_requests", "service_contacts")
+    return ingest.numbered_submissions(reqs, sc)
+
+
+def append_clients(spark: SparkSession, source: str) -> DataFrame:
+    reqs, clients = _t(spark, source, "api_requests", "client_profiles")
+    out = fresh_dir(spark, "append_clients")
+    store.write_table(ingest.append_clients(reqs, clients), f"{out}/result")
+    result = spark.read.parquet(f"{out}/result")
+    store.write_table(ingest.appended_clients(result, clients), f"{out}/client_profiles", "client_profiles")
+    store.write_table(result.where(F.col("status") == "rejected").select("request_id", "reason"),
+                      f"{out}/rejected")
+    return result
+
+
+def update_clients(spark: SparkSession, source: str) -> DataFrame:
+    reqs, clients = _t(spark, source, "api_requests", "client_profiles")
+    table, rejected = ingest.update_clients(reqs, clients)
+    out = fresh_dir(spark, "update_clients")
+    store.write_table(table, f"{out}/client_profiles", "client_profiles")
+    store.write_table(rejected, f"{out}/rejected")
+    return store.read_table(spark, f"{out}/client_profiles", "client_profiles")
+
+
+def client_intake(spark: SparkSession, source: str) -> DataFrame:
+    reqs, clients = _t(spark, source, "api_requests", "client_profiles")
+    table, rejected = ingest.client_intake(reqs, clients)
+    out = fresh_dir(spark, "client_intake")
+    store.write_table(table, f"{out}/client_profiles", "client_profiles")
+    store.write_table(rejected, f"{out}/rejected")
+    return store.read_table(spark, f"{out}/client_profiles", "client_profiles").select(
+        "client_id", "external_client_key", "first_name", "last_name", "dob", "gender", "housing_status",
+        "age", "enrollment_date", "is_active")
+
+
+def record_contacts_into(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Record the log's contact submissions into ``target``; rerunning adds nothing new.
+
+    ``target`` keeps the outcome of every request (``recorded``), the accepted rows
+    as contact rows (``appended``) and the rejects with reasons (``rejected``).
+    The full contact table is the source table plus ``appended``.
+    """
+    reqs, c, p, cat, st, sc = _t(spark, source, "api_requests", "client_profiles", "programs",
+                                 "service_catalog", "staff", "service_contacts")
+    previous = None
+    try:
+        previous = spark.read.parquet(f"{target}/recorded")
+    except Exception:  # first run: nothing recorded yet
+        previous = None
+    result = ingest.record_contacts(reqs, c, p, cat, st, sc, previous)
+    version = fresh_dir(spark, "record_contacts_version")
+    store.write_table(result, version)
+    result = spark.read.parquet(version)
+    store.write_table(result, f"{target}/recorded")
+    recorded = spark.read.parquet(f"{target}/recorded")
+    store.write_table(ingest.recorded_contact_rows(recorded), f"{target}/appended", "service_contacts")
+    store.write_table(recorded.where(F.col("status") == "rejected").select("request_id", "reason"),
+                      f"{target}/rejected")
+    return recorded
+
+
+def record_contacts(spark: SparkSession, source: str) -> DataFrame:
+    return record_contacts_into(spark, source, fresh_dir(spark, "record_contacts"))
