@@ -139,13 +139,13 @@ def provision_users(users: DataFrame, roles: DataFrame, requests: DataFrame,
     # aggregate per email, however many requests name the same address.
     firsts = (parsed.where(valid & F.col("_taken").isNull())
               .groupBy("_key").agg(F.min("request_id").alias("request_id"))
-              .select("request_id", F.lit(True).alias("_first")))
+              .select("request_id", F.lit(True).alias("_earliest")))
     checked = parsed.join(firsts, "request_id", "left")
     reason = rq.reason_of((~F.col("_obj"), "body is not a JSON object"),
                           (F.col("email").isNull(), "email is required"),
                           (F.col("full_name").isNull(), "full_name is required"),
                           (F.col("_taken").isNotNull(), "email already registered"),
-                          (F.col("_first").isNull(), "email repeats an earlier registration"))
+                          (F.col("_earliest").isNull(), "email repeats an earlier registration"))
     checked = checked.withColumn("reason", reason)
     accepted = ids.assign_ids(checked.where(F.col("reason").isNull()), "request_id", "user_id",
                               ids.max_key(users, "user_id"))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators import accounts, ingest, integrity, kpis, lookups, reports
+from casework.plans import pack
+from casework.sources import csv_io, json_lines
 from casework.session import fresh_dir
 from casework.sources import store
 from casework.sources.tables import REPORTING_TABLES, load, load_many
@@ -287,6 +289,11 @@ def rekey_rows(spark: SparkSession, source: str, mapping: DataFrame) -> DataFram
     return decisions
 
 
+# Column order of client tables returned by the client ingest jobs.
+CLIENT_COLUMNS = ["client_id", "external_client_key", "first_name", "last_name", "dob", "gender",
+                  "housing_status", "age", "enrollment_date", "is_active"]
+
+
 # Ingest --------------------------------------------------------------------------------------
 
 def append_contacts(spark: SparkSession, source: str) -> DataFrame:
@@ -315,7 +322,7 @@ def update_clients(spark: SparkSession, source: str) -> DataFrame:
     out = fresh_dir(spark, "update_clients")
     store.write_table(table, f"{out}/client_profiles", "client_profiles")
     store.write_table(rejected, f"{out}/rejected")
-    return store.read_table(spark, f"{out}/client_profiles", "client_profiles")
+    return store.read_table(spark, f"{out}/client_profiles", "client_profiles").select(*CLIENT_COLUMNS)
 
 
 def client_intake(spark: SparkSession, source: str) -> DataFrame:
@@ -324,9 +331,7 @@ def client_intake(spark: SparkSession, source: str) -> DataFrame:
     out = fresh_dir(spark, "client_intake")
     store.write_table(table, f"{out}/client_profiles", "client_profiles")
     store.write_table(rejected, f"{out}/rejected")
-    return store.read_table(spark, f"{out}/client_profiles", "client_profiles").select(
-        "client_id", "external_client_key", "first_name", "last_name", "dob", "gender", "housing_status",
-        "age", "enrollment_date", "is_active")
+    return store.read_table(spark, f"{out}/client_profiles", "client_profiles").select(*CLIENT_COLUMNS)
 
 
 def record_contacts_into(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -357,3 +362,43 @@ def record_contacts_into(spark: SparkSession, source: str, target: str) -> DataF
 
 def record_contacts(spark: SparkSession, source: str) -> DataFrame:
     return record_contacts_into(spark, source, fresh_dir(spark, "record_contacts"))
+
+
+# Sources, sinks and whole-table jobs ---------------------------------------------------------
+
+def scan_table(spark: SparkSession, source: str) -> DataFrame:
+    """The contact table read under its declared schema."""
+    return load(spark, source, "service_contacts")
+
+
+def rebuild_tables(spark: SparkSession, source: str) -> DataFrame:
+    return pack.rebuild_tables(spark, source, fresh_dir(spark, "rebuild_tables"))
+
+
+def report_pack(spark: SparkSession, source: str) -> DataFrame:
+    return pack.report_pack(spark, source, fresh_dir(spark, "report_pack"))
+
+
+def dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
+    return pack.dashboard_refresh(spark, source, fresh_dir(spark, "dashboard_refresh"))
+
+
+def export_org_csv(spark: SparkSession, source: str) -> DataFrame:
+    out = fresh_dir(spark, "export_org_csv")
+    pack.export_org(kpis.org_monthly(load(spark, source, "service_contacts")), out)
+    return csv_io.csv_lines(spark, out)
+
+
+def export_program_csv(spark: SparkSession, source: str, month: dt.date | None = None,
+                       program: str | None = None) -> DataFrame:
+    out = fresh_dir(spark, "export_program_csv")
+    _, prog = _dashboard_inputs(spark, source)
+    pack.export_program(kpis.filter_kpis(prog, month, program, None), out)
+    return csv_io.csv_lines(spark, out)
+
+
+def json_records(spark: SparkSession, source: str) -> DataFrame:
+    """Contact bodies as typed records, written as JSON Lines and read back under the same schema."""
+    out = fresh_dir(spark, "json_records")
+    json_lines.write_json(json_lines.contact_records(load(spark, source, "api_requests")), out)
+    return json_lines.json_records(spark, out, json_lines.CONTACT_RECORD)
