@@ -185,3 +185,21 @@ def approx_program_monthly_clients(contacts: DataFrame, programs: DataFrame,
             .orderBy(*_program_order()))
 
 
+
+
+def refresh_program_monthly(stored: DataFrame, contacts: DataFrame, new_contacts: DataFrame,
+                            programs: DataFrame) -> DataFrame:
+    """Upsert the program-month rows touched by ``new_contacts`` into a stored program KPI table.
+
+    Touched (program, month) rows are recomputed over old and new contacts
+    together, so a client already counted in that month is not counted again;
+    every other stored row is kept as it was.
+    """
+    keys = ["program_id", "month_start"]
+    touched = new_contacts.select("program_id", month_start("service_date").alias("month_start")).distinct()
+    both = contacts.select(*new_contacts.columns).unionByName(new_contacts)
+    relevant = (both.withColumn("month_start", month_start("service_date"))
+                .join(touched, keys, "left_semi").drop("month_start"))
+    recomputed = program_monthly(relevant, programs, limit=None)
+    kept = stored.join(touched, keys, "left_anti")
+    return kept.unionByName(recomputed.select(*stored.columns)).orderBy(*_program_order())

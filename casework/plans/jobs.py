@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from casework.operators import accounts, ingest, integrity, kpis, lookups, reports
+from casework.operators import accounts, ingest, integrity, kpis, lookups, reports, risk, stats
 from casework.plans import pack
 from casework.sources import csv_io, json_lines
+from casework.streaming import jobs as streams
+from casework.session import table_path
 from casework.session import fresh_dir
 from casework.sources import store
 from casework.sources.tables import REPORTING_TABLES, load, load_many
@@ -402,3 +404,85 @@ def json_records(spark: SparkSession, source: str) -> DataFrame:
     out = fresh_dir(spark, "json_records")
     json_lines.write_json(json_lines.contact_records(load(spark, source, "api_requests")), out)
     return json_lines.json_records(spark, out, json_lines.CONTACT_RECORD)
+
+
+# Statistics and models -----------------------------------------------------------------------
+
+def duration_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return stats.duration_quantiles(load(spark, source, "service_contacts"))
+
+
+def outcome_score_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    o, c = _t(spark, source, "outcomes", "client_profiles")
+    return stats.outcome_score_quantiles(o, c)
+
+
+# Seed of the registered audit sample.
+AUDIT_SEED = 20260101
+
+
+def contact_audit_sample(spark: SparkSession, source: str, seed: int = AUDIT_SEED) -> DataFrame:
+    return stats.contact_audit_sample(load(spark, source, "service_contacts"), seed)
+
+
+def decline_risk_model(spark: SparkSession, source: str) -> DataFrame:
+    o, c, cs, sc = _t(spark, source, "outcomes", "client_profiles", "client_services", "service_contacts")
+    return risk.decline_risk(o, c, cs, sc)
+
+
+def refresh_program_monthly(spark: SparkSession, source: str) -> DataFrame:
+    """Store the program-month table, record the log's contacts, and upsert the months they touch."""
+    sc, p = _t(spark, source, "service_contacts", "programs")
+    out = fresh_dir(spark, "refresh_program_monthly")
+    kpis.program_monthly(sc, p, limit=None).write.mode("overwrite").parquet(f"{out}/v0")
+    recorded = record_contacts_into(spark, source, f"{out}/contacts")
+    new_rows = ingest.recorded_contact_rows(recorded)
+    stored = spark.read.parquet(f"{out}/v0")
+    kpis.refresh_program_monthly(stored, sc, new_rows, p).write.mode("overwrite").parquet(f"{out}/v1")
+    return spark.read.parquet(f"{out}/v1")
+
+
+# Streams -------------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = fresh_dir(spark, label)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_org_monthly(spark: SparkSession, source: str) -> DataFrame:
+    """Run the organisation KPI stream over the contact table until it is caught up."""
+    target, ck = _stream_dirs(spark, "stream_org_monthly")
+    contacts = streams.stream_table(spark, table_path(source, "service_contacts"), "service_contacts")
+    streams.start_org_monthly(contacts, target, ck).awaitTermination()
+    return spark.read.parquet(f"{target}/current")
+
+
+def stream_program_monthly(spark: SparkSession, source: str) -> DataFrame:
+    target, ck = _stream_dirs(spark, "stream_program_monthly")
+    contacts = streams.stream_table(spark, table_path(source, "service_contacts"), "service_contacts")
+    streams.start_program_monthly(contacts, load(spark, source, "programs"), target, ck).awaitTermination()
+    return spark.read.parquet(f"{target}/current")
+
+
+def stream_staff_caseload(spark: SparkSession, source: str) -> DataFrame:
+    target, ck = _stream_dirs(spark, "stream_staff_caseload")
+    contacts = streams.stream_table(spark, table_path(source, "service_contacts"), "service_contacts")
+    st, c = _t(spark, source, "staff", "client_profiles")
+    streams.start_staff_caseload(contacts, st, c, target, ck).awaitTermination()
+    return spark.read.parquet(f"{target}/current")
+
+
+def stream_last_login(spark: SparkSession, source: str) -> DataFrame:
+    target, ck = _stream_dirs(spark, "stream_last_login")
+    reqs = streams.stream_table(spark, table_path(source, "api_requests"), "api_requests")
+    streams.start_last_login(reqs, load(spark, source, "app_users"), target, ck).awaitTermination()
+    return store.read_table(spark, f"{target}/current", "app_users")
+
+
+def stream_contacts(spark: SparkSession, source: str) -> DataFrame:
+    target, ck = _stream_dirs(spark, "stream_contacts")
+    reqs = streams.stream_table(spark, table_path(source, "api_requests"), "api_requests")
+    c, p, cat, st, sc = _t(spark, source, "client_profiles", "programs", "service_catalog", "staff",
+                           "service_contacts")
+    streams.start_contact_recording(reqs, c, p, cat, st, sc, target, ck).awaitTermination()
+    return streams.recorded(spark, target)
