@@ -201,5 +201,5 @@ def refresh_program_monthly(stored: DataFrame, contacts: DataFrame, new_contacts
     relevant = (both.withColumn("month_start", month_start("service_date"))
                 .join(touched, keys, "left_semi").drop("month_start"))
     recomputed = program_monthly(relevant, programs, limit=None)
-    kept = stored.join(touched, keys, "left_anti")
+    kept = stored.join(touched, keys, "left_anti").select(*stored.columns)
     return kept.unionByName(recomputed.select(*stored.columns)).orderBy(*_program_order())

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from casework.operators import accounts, ingest, integrity, kpis, lookups, reports, risk, stats
+from casework.operators import accounts, imports, ingest, integrity, kpis, lookups, reports, risk, stats
 from casework.plans import pack
-from casework.sources import csv_io, json_lines
+from casework.sources import csv_io, jdbc, json_lines
 from casework.streaming import jobs as streams
 from casework.session import table_path
 from casework.session import fresh_dir
@@ -486,3 +486,46 @@ def stream_contacts(spark: SparkSession, source: str) -> DataFrame:
                            "service_contacts")
     streams.start_contact_recording(reqs, c, p, cat, st, sc, target, ck).awaitTermination()
     return streams.recorded(spark, target)
+
+
+# File imports and relational extract -----------------------------------------------------------
+
+def import_clients_csv(spark: SparkSession, source: str, csv_path: str) -> DataFrame:
+    """Import a client CSV file; write the extended client table and the rejected lines."""
+    clients = load(spark, source, "client_profiles")
+    records = csv_io.read_csv_records(spark, csv_path, imports.CLIENT_LAYOUT)
+    out = fresh_dir(spark, "import_clients_csv")
+    store.write_table(imports.import_clients(records, clients), f"{out}/result")
+    result = spark.read.parquet(f"{out}/result")
+    new = (result.where(F.col("status") == "accepted")
+           .select("client_id", *imports.CLIENT_LAYOUT, F.lit(None).cast("int").alias("age"),
+                   F.lit(None).cast("date").alias("enrollment_date"), F.lit(True).alias("is_active")))
+    store.write_table(clients.unionByName(new.select(*clients.columns)), f"{out}/client_profiles",
+                      "client_profiles")
+    store.write_table(result.where(F.col("status") == "rejected").select("line_no", "reason"), f"{out}/rejected")
+    return result
+
+
+def import_contacts_csv(spark: SparkSession, source: str, csv_path: str) -> DataFrame:
+    """Import a contact CSV file; write the accepted contacts (numbered) and the rejected lines."""
+    contacts = load(spark, source, "service_contacts")
+    records = csv_io.read_csv_records(spark, csv_path, imports.CONTACT_LAYOUT)
+    out = fresh_dir(spark, "import_contacts_csv")
+    store.write_table(imports.import_contacts(records), f"{out}/result")
+    result = spark.read.parquet(f"{out}/result")
+    accepted = ids_for_import(result, contacts)
+    store.write_table(accepted, f"{out}/appended", "service_contacts")
+    store.write_table(result.where(F.col("status") == "rejected").select("line_no", "reason"), f"{out}/rejected")
+    return result
+
+
+def ids_for_import(result: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Accepted imported contacts as contact rows, numbered above the largest key in use."""
+    from casework.operators import ids
+    acc = result.where(F.col("status") == "accepted").withColumn("notes_ref", F.lit(None).cast("string"))
+    return ids.assign_ids(acc, "line_no", "client_service_id", ids.max_key(contacts, "client_service_id"))
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, partitions: int = 8) -> DataFrame:
+    """Extract the client table from a relational database in parallel ranges of client_id."""
+    return jdbc.read_jdbc(spark, url, table, "client_profiles", "client_id", partitions)
