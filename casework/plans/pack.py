@@ -43,7 +43,8 @@ def rebuild_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 def read_rebuilt(spark: SparkSession, target: str, name: str) -> DataFrame:
     """A table written by :func:`rebuild_tables`, without its partition column."""
-    return scan_table(spark, f"{target}/{name}", SPECS[name])
+    spec = SPECS[name]
+    return scan_table(spark, f"{target}/{name}", spec).select(*spec.columns)
 
 
 def report_pack(spark: SparkSession, source: str, target: str) -> DataFrame:
