@@ -54,7 +54,7 @@ def test_sample_has_exact_counts_and_is_repeatable(spark, small):
 def test_sample_of_one_hot_group_matches_brute_force(spark):
     df = spark.range(30000).select(F.col("id").alias("k"), F.when(F.col("id") % 3 == 0, 1).otherwise(
         F.col("id") % 50).alias("g"))
-    got = stats.stratified_sample(df, "g", "k", 0.01, seed=3)
+    got = stats.stratified_sample(df, "g", "k", 0.01, seed=3, leaf_rows=100)
     h = df.withColumn("h", F.xxhash64(F.lit(3), F.col("k")))
     # The hash read as an unsigned 64-bit number.
     unsigned = F.expr("CAST(h AS DECIMAL(20,0)) + CASE WHEN h < 0 THEN 18446744073709551616BD ELSE 0BD END")
@@ -62,6 +62,9 @@ def test_sample_of_one_hot_group_matches_brute_force(spark):
     counts = df.groupBy("g").agg(F.ceil(F.count("*") / 100).alias("need"))
     brute = (h.withColumn("rn", F.row_number().over(w)).join(counts, "g").where("rn <= need").select("k", "g"))
     assert sorted(rows(got)) == sorted(rows(brute))
+    direct = stats.stratified_sample(df, "g", "k", 0.01, seed=3)
+    assert sorted(rows(direct)) == sorted(rows(brute))
+    assert stats.radix_levels(10**11) == 2 and stats.radix_levels(1000) == 0
 
 
 def test_consecutive_ids_follow_order(spark):
