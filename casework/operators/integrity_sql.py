@@ -88,3 +88,15 @@ SELECT DISTINCT * FROM (
   UNION ALL
   SELECT 'reference', child_table, fk_column, child_id, CAST(missing_id AS VARCHAR) FROM ({CHECK_REFERENCES}))
 """
+
+DUPLICATE_CONTACT_SUBMISSIONS = """
+WITH g AS (
+  SELECT client_id, program_id, service_id, service_date, duration_minutes, MIN(client_service_id) AS repeat_of
+  FROM service_contacts GROUP BY ALL HAVING COUNT(*) > 1)
+SELECT c.client_service_id, g.repeat_of, c.client_id, c.program_id, c.service_id, c.service_date, c.duration_minutes
+FROM service_contacts c JOIN g
+  ON c.client_id IS NOT DISTINCT FROM g.client_id AND c.program_id IS NOT DISTINCT FROM g.program_id
+ AND c.service_id IS NOT DISTINCT FROM g.service_id AND c.service_date IS NOT DISTINCT FROM g.service_date
+ AND c.duration_minutes IS NOT DISTINCT FROM g.duration_minutes
+WHERE c.client_service_id > g.repeat_of
+"""

@@ -203,3 +203,18 @@ def refresh_program_monthly(stored: DataFrame, contacts: DataFrame, new_contacts
     recomputed = program_monthly(relevant, programs, limit=None)
     kept = stored.join(touched, keys, "left_anti").select(*stored.columns)
     return kept.unionByName(recomputed.select(*stored.columns)).orderBy(*_program_order())
+
+
+def mode_key(c: Column | str) -> Column:
+    """A service mode with case, spaces and punctuation ignored (``face to face`` = ``FaceToFace``)."""
+    key = F.lower(F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"[^\p{L}\p{N}]", ""))
+    return F.coalesce(F.when(key != F.lit(""), key), F.lit("unknown"))
+
+
+def service_mode_mix(contacts: DataFrame) -> DataFrame:
+    """Contacts and minutes per month and delivery mode, spelling variants of one mode together."""
+    return (contacts.groupBy(month_start("service_date").alias("month_start"),
+                             mode_key("service_mode").alias("service_mode"))
+            .agg(F.count(F.lit(1)).alias("total_contacts"),
+                 F.sum("duration_minutes").cast("long").alias("total_minutes"))
+            .orderBy(F.desc("month_start"), "service_mode"))

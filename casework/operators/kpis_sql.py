@@ -71,3 +71,10 @@ UNION ALL
 SELECT 'program', program_name, CAST(ROW_NUMBER() OVER (ORDER BY program_name) AS INTEGER)
 FROM (SELECT DISTINCT program_name FROM prog WHERE program_name IS NOT NULL AND program_name <> '')
 """
+
+SERVICE_MODE_MIX = """
+SELECT CAST(date_trunc('month', service_date) AS DATE) AS month_start,
+       coalesce(nullif(lower(regexp_replace(service_mode, '[^\\pL\\pN]', '', 'g')), ''), 'unknown') AS service_mode,
+       CAST(COUNT(*) AS BIGINT) AS total_contacts, CAST(SUM(duration_minutes) AS BIGINT) AS total_minutes
+FROM service_contacts GROUP BY 1, 2 ORDER BY month_start DESC, service_mode
+"""

@@ -108,6 +108,10 @@ def approx_program_monthly_clients(spark: SparkSession, source: str) -> DataFram
     return kpis.approx_program_monthly_clients(sc, p)
 
 
+def service_mode_mix(spark: SparkSession, source: str) -> DataFrame:
+    return kpis.service_mode_mix(load(spark, source, "service_contacts"))
+
+
 def staff_caseload(spark: SparkSession, source: str) -> DataFrame:
     sc, st, c = _t(spark, source, "service_contacts", "staff", "client_profiles")
     return kpis.staff_caseload(sc, st, c)
@@ -255,6 +259,10 @@ def check_contact_references(spark: SparkSession, source: str) -> DataFrame:
     return integrity.check_contact_references(sc, c, p, cat, st)
 
 
+def duplicate_contact_submissions(spark: SparkSession, source: str) -> DataFrame:
+    return integrity.duplicate_contact_submissions(load(spark, source, "service_contacts"))
+
+
 def client_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return integrity.client_key_conflicts(load(spark, source, "client_profiles"))
 

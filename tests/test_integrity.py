@@ -108,3 +108,9 @@ def test_rekey_chain_collapses_when_its_end_is_blocked(spark):
     mapping = spark.createDataFrame([(1, 2), (2, 3)], "old_id bigint, new_id bigint")
     decisions, _ = integrity.rekey_rows(t, mapping)
     assert sorted(rows(decisions)) == [(1, 2, "rejected"), (2, 3, "rejected")]
+
+
+def test_duplicate_submissions_match_reference_sql(spark, small, odd):
+    for folder in (small, odd):
+        assert_same(jobs.duplicate_contact_submissions(spark, folder), folder,
+                    integrity_sql.DUPLICATE_CONTACT_SUBMISSIONS, ordered=False)

@@ -18,6 +18,7 @@ CASES = {
     "staff_caseload": kpis_sql.STAFF_CASELOAD, "staff_caseload_recent": kpis_sql.STAFF_CASELOAD_RECENT,
     "filter_kpis": kpis_sql.FILTER_KPIS_SCREEN, "program_contact_rollup": kpis_sql.PROGRAM_CONTACT_ROLLUP,
     "org_trend": kpis_sql.ORG_TREND, "headline_kpis": kpis_sql.HEADLINE_KPIS,
+    "service_mode_mix": kpis_sql.SERVICE_MODE_MIX,
 }
 
 
