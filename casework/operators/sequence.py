@@ -5,7 +5,8 @@ the order of ``order_cols`` within the same ``key``.  Rows are range-partitioned
 on (key, order) so a key with a large share of the rows is cut into consecutive
 slices on several tasks.  Inside a slice the neighbours come from ``lag`` and
 ``lead``; at slice edges they come from the adjacent slice of the same key,
-looked up in a table with one row per slice.
+looked up in a table with one row per slice.  The sliced rows are checkpointed
+so that the rows and the slice table come from the same partition layout.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casework.session import work_dir
+
 
 def neighbours(df: DataFrame, key: str, order_cols: list[str], value_cols: list[str],
                partitions: int | None = None) -> DataFrame:
@@ -21,10 +24,12 @@ def neighbours(df: DataFrame, key: str, order_cols: list[str], value_cols: list[
     ``order_cols`` must order the rows of a key totally.
     """
     spark = df.sparkSession
+    work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(key)] + [F.col(c) for c in order_cols]
     sliced = (df.repartitionByRange(max(1, n), *ordering)
-              .withColumn("_slice", F.spark_partition_id()))
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint())
     within = Window.partitionBy(key, "_slice").orderBy(*order_cols)
     out = sliced
     for c in value_cols:

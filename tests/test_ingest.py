@@ -104,3 +104,10 @@ def test_new_keys_follow_request_order(spark, small):
 def test_client_jobs_cover_every_request(spark, small, name):
     out = getattr(jobs, name)(spark, small)
     assert out.count() > 0
+
+
+@pytest.mark.parametrize("name", ["append_clients", "update_clients", "record_contacts", "provision_users",
+                                  "json_records", "scan_table"])
+def test_ingest_jobs_match_reference_sql(spark, small, odd, name):
+    for folder in (small, odd):
+        assert_same(getattr(jobs, name)(spark, folder), folder, getattr(ingest_sql, name.upper()), ordered=False)
