@@ -209,3 +209,39 @@ SELECT client_service_id, client_id, program_id, staff_id, service_id, service_d
        service_mode
 FROM service_contacts
 """
+
+CLIENT_INTAKE = f"""
+WITH created AS (SELECT * FROM ({APPEND_CLIENTS}) WHERE status = 'accepted'),
+base AS (
+  SELECT client_id, external_client_key, first_name, last_name, dob, gender, housing_status, age, enrollment_date,
+         is_active, CAST(NULL AS BIGINT) AS since
+  FROM client_profiles
+  UNION ALL
+  SELECT client_id, external_client_key, first_name, last_name, dob, gender, housing_status, CAST(NULL AS INTEGER),
+         CAST(NULL AS DATE), TRUE, request_id
+  FROM created),
+r AS (
+  SELECT DISTINCT request_id, path, body FROM api_requests
+  WHERE method = 'PUT' AND starts_with(path, '/api/data/clients/')),
+o AS (SELECT request_id, regexp_extract(path, '[^/]*$') AS target, {_OBJECT_BODY} FROM r),
+p AS (
+  SELECT request_id, body IS NOT NULL AS obj,
+         CASE WHEN regexp_full_match(target, '[0-9]+') AND TRY_CAST(target AS BIGINT) > 0
+              THEN TRY_CAST(target AS BIGINT) END AS client_id, {_PARSED_CLIENT}
+  FROM o),
+v AS (SELECT *, {_ISO.format(t='dob_text')} AS dob FROM p),
+ok AS (
+  SELECT v.* FROM v JOIN base b ON b.client_id = v.client_id AND (b.since IS NULL OR b.since < v.request_id)
+  WHERE v.obj AND v.external_client_key IS NOT NULL AND v.first_name IS NOT NULL AND v.last_name IS NOT NULL
+    AND NOT (v.dob_text IS NOT NULL AND v.dob IS NULL)),
+latest AS (SELECT * FROM ok QUALIFY ROW_NUMBER() OVER (PARTITION BY client_id ORDER BY request_id DESC) = 1)
+SELECT b.client_id,
+       CASE WHEN l.client_id IS NULL THEN b.external_client_key ELSE l.external_client_key END AS external_client_key,
+       CASE WHEN l.client_id IS NULL THEN b.first_name ELSE l.first_name END AS first_name,
+       CASE WHEN l.client_id IS NULL THEN b.last_name ELSE l.last_name END AS last_name,
+       CASE WHEN l.client_id IS NULL THEN b.dob ELSE l.dob END AS dob,
+       CASE WHEN l.client_id IS NULL THEN b.gender ELSE l.gender END AS gender,
+       CASE WHEN l.client_id IS NULL THEN b.housing_status ELSE l.housing_status END AS housing_status,
+       b.age, b.enrollment_date, b.is_active
+FROM base b LEFT JOIN latest l ON l.client_id = b.client_id
+"""

@@ -107,7 +107,7 @@ def test_client_jobs_cover_every_request(spark, small, name):
 
 
 @pytest.mark.parametrize("name", ["append_clients", "update_clients", "record_contacts", "provision_users",
-                                  "json_records", "scan_table"])
+                                  "json_records", "scan_table", "client_intake"])
 def test_ingest_jobs_match_reference_sql(spark, small, odd, name):
     for folder in (small, odd):
         assert_same(getattr(jobs, name)(spark, folder), folder, getattr(ingest_sql, name.upper()), ordered=False)
