@@ -5,9 +5,12 @@ against the case-record key and both names of active clients.  The batch search
 runs every term of the request log at once: each term has an anchor (up to three
 literal characters every match must contain), clients are indexed by the
 1-3 character grams of their folded fields, and the equi-join on the gram finds
-candidates without pairing every term with every client.  The per-term top 20 is
-a ``row_number`` filter that Spark limits per task before the shuffle, so a term
-that matches most clients stays cheap.
+candidates without pairing every term with every client.  The result order
+depends only on the client, so active clients are ranked once (a distributed
+sort under the case- and accent-insensitive collation) and candidates are
+ordered by that integer rank.  The per-term top 20 is a ``row_number`` filter
+that Spark limits per task before the shuffle, so a term that matches most
+clients stays cheap.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions.text import ci_ai, fold, label_or_id, like_pattern, trim_ws
+from casework.operators import ids
 
 SEARCH_LIMIT = 20
 _GRAM = 3
@@ -129,17 +133,20 @@ def search_clients_batch(clients: DataFrame, terms: DataFrame, limit: int = SEAR
     prepared = (terms.select("term").distinct()
                 .withColumn("_pattern", like_pattern(fold(F.col("term")))))
     prepared = prepared.withColumn("_anchor", _anchor(F.col("_pattern")))
-    searchable = _searchable(clients)
+    searchable = ids.assign_ids(_searchable(clients), _search_order(), "_rank", 0)
     fields = [F.col("_fk"), F.col("_ff"), F.col("_fl")]
     grams = F.array_distinct(F.flatten(F.array(
         F.array(F.lit("")), *[_grams(f, n) for f in fields for n in range(1, _GRAM + 1)])))
-    indexed = searchable.select("*", F.explode(grams).alias("_gram"))
-    candidates = indexed.join(prepared, indexed["_gram"] == prepared["_anchor"])
+    # The gram index holds only (client, gram); client fields join back for candidates alone.
+    indexed = searchable.select("client_id", F.explode(grams).alias("_gram"))
+    candidates = (indexed.join(prepared, indexed["_gram"] == prepared["_anchor"])
+                  .select("term", "_pattern", "client_id")
+                  .join(searchable, "client_id"))
     matched = candidates.where(
         F.coalesce(F.expr("_fk LIKE concat('%', _pattern, '%')"), F.lit(False))
         | F.coalesce(F.expr("_ff LIKE concat('%', _pattern, '%')"), F.lit(False))
         | F.coalesce(F.expr("_fl LIKE concat('%', _pattern, '%')"), F.lit(False)))
-    w = Window.partitionBy("term").orderBy(*_search_order())
+    w = Window.partitionBy("term").orderBy("_rank")
     return (matched.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= limit)
             .select("term", F.col("rank").cast("int").alias("rank"), "client_id", "external_client_key",

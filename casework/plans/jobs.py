@@ -347,27 +347,41 @@ def client_intake(spark: SparkSession, source: str) -> DataFrame:
 def record_contacts_into(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Record the log's contact submissions into ``target``; rerunning adds nothing new.
 
-    ``target`` keeps the outcome of every request (``recorded``), the accepted rows
-    as contact rows (``appended``) and the rejects with reasons (``rejected``).
-    The full contact table is the source table plus ``appended``.
+    ``target`` is an append-only ledger: each run writes only the requests no
+    earlier run recorded, into its own ``run=<id>`` folder of ``recorded`` (the
+    outcome of every request), ``appended`` (accepted rows as contact rows) and
+    ``rejected`` (reasons).  A run never rewrites earlier runs' files, so its cost
+    follows the new requests, not the ledger's size.  The full contact table is the
+    source table plus ``appended``.  Returns every recorded request.
     """
+    import uuid
     reqs, c, p, cat, st, sc = _t(spark, source, "api_requests", "client_profiles", "programs",
                                  "service_catalog", "staff", "service_contacts")
-    previous = None
-    try:
-        previous = spark.read.parquet(f"{target}/recorded")
-    except Exception:  # first run: nothing recorded yet
-        previous = None
+    ledger = f"{target}/recorded"
+    previous = _read_ledger(spark, ledger)
     result = ingest.record_contacts(reqs, c, p, cat, st, sc, previous)
-    version = fresh_dir(spark, "record_contacts_version")
-    store.write_table(result, version)
-    result = spark.read.parquet(version)
-    store.write_table(result, f"{target}/recorded")
-    recorded = spark.read.parquet(f"{target}/recorded")
-    store.write_table(ingest.recorded_contact_rows(recorded), f"{target}/appended", "service_contacts")
-    store.write_table(recorded.where(F.col("status") == "rejected").select("request_id", "reason"),
-                      f"{target}/rejected")
-    return recorded
+    if previous is not None:
+        result = result.join(previous.select("request_id"), "request_id", "left_anti")
+    run = uuid.uuid4().hex
+    store.write_table(result, f"{ledger}/run={run}")
+    new = spark.read.parquet(f"{ledger}/run={run}")
+    store.write_table(ingest.recorded_contact_rows(new), f"{target}/appended/run={run}", "service_contacts")
+    store.write_table(new.where(F.col("status") == "rejected").select("request_id", "reason"),
+                      f"{target}/rejected/run={run}")
+    return _read_ledger(spark, ledger)
+
+
+def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
+    """All runs of a ledger folder, without the run column; None before the first run."""
+    from casework.session import local_path
+    import os
+    path = local_path(ledger)
+    if "://" not in ledger and not os.path.isdir(path):
+        return None
+    try:
+        return spark.read.parquet(ledger).drop("run")
+    except Exception:  # no run written yet
+        return None
 
 
 def record_contacts(spark: SparkSession, source: str) -> DataFrame:

@@ -9,12 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "casework",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session configured the way the operators expect.
 
     Dates and times are handled in UTC, adaptive execution re-plans joins and
     coalesces small shuffle partitions at runtime, and the web UI stays off.
+    Streaming state lives in RocksDB, off the JVM heap, because exact distinct
+    counts keep one entry per distinct (month, client) pair.  ``driver_memory``
+    matters in local mode, where the driver JVM also runs the tasks.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,7 +31,10 @@ def build_session(master: str | None = None, app_name: str = "casework",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -19,7 +19,7 @@ TABLES = ["client_profiles", "staff", "services", "outcomes", "client_services",
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=4)
+    s = build_session("local[4]", shuffle_partitions=4, driver_memory="6g")
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir() and not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="casework-tests-"))

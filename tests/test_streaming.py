@@ -65,6 +65,11 @@ def test_caseload_and_login_streams_equal_batch(spark, small, scratch):
         sorted(rows(accounts.apply_last_login(users, accounts.sign_ins(reqs))))
 
 
+def _without_keys(rs):
+    """Recorded rows without their new keys, whose exact values a stream may choose."""
+    return sorted((r[0], r[1], r[4:]) for r in rs)
+
+
 def test_contact_stream_matches_batch_recording(spark, small, scratch):
     reqs = jobs.load(spark, small, "api_requests")
     statics = [jobs.load(spark, small, n) for n in ("client_profiles", "programs", "service_catalog", "staff",
@@ -80,8 +85,7 @@ def test_contact_stream_matches_batch_recording(spark, small, scratch):
     got = rows(streams.recorded(spark, f"{scratch}/out"))
     batch = rows(ingest.record_contacts(reqs, *statics))
     assert len(got) == len({r[0] for r in got}) == len(batch)
-    strip = lambda rs: sorted((r[0], r[1], r[4:]) for r in rs)
-    assert strip(got) == strip(batch)
+    assert _without_keys(got) == _without_keys(batch)
     keys = [r[3] for r in got if r[1] == "accepted"]
     top = statics[-1].agg(F.max("client_service_id")).first()[0]
     assert len(keys) == len(set(keys)) and min(keys) > top
