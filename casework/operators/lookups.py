@@ -5,12 +5,15 @@ against the case-record key and both names of active clients.  The batch search
 runs every term of the request log at once: each term has an anchor (up to three
 literal characters every match must contain), clients are indexed by the
 1-3 character grams of their folded fields, and the equi-join on the gram finds
-candidates without pairing every term with every client.  The result order
-depends only on the client, so active clients are ranked once (a distributed
-sort under the case- and accent-insensitive collation) and candidates are
-ordered by that integer rank.  The per-term top 20 is a ``row_number`` filter
-that Spark limits per task before the shuffle, so a term that matches most
-clients stays cheap.
+candidates without pairing every term with every client.  The index rows carry
+the folded fields, so candidates are tested where the join produces them; a term
+without wildcards is a plain substring test, and only terms with ``%`` or ``_``
+pay for a per-row ``LIKE`` pattern.  The result order depends only on the
+client, so active clients are ranked once (a distributed sort under the case-
+and accent-insensitive collation) and candidates are ordered by that integer
+rank.  The per-term top 20 is a ``row_number`` filter that Spark limits per task
+before the shuffle, so a term that matches most clients stays cheap; only those
+top rows join back to the client fields they display.
 """
 
 from __future__ import annotations
@@ -128,26 +131,30 @@ def _anchor(pattern: Column) -> Column:
     return F.substring(longest, 1, _GRAM)
 
 
+def _field_matches(field: str) -> Column:
+    """``field`` contains the term: a substring test for literal terms, ``LIKE`` otherwise."""
+    literal = F.col(field).contains(F.col("_literal"))
+    pattern = F.expr(f"{field} LIKE concat('%', _pattern, '%')")
+    return F.coalesce(F.when(F.col("_literal").isNotNull(), literal).otherwise(pattern), F.lit(False))
+
+
 def search_clients_batch(clients: DataFrame, terms: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:
     """The client search for every term in ``terms`` (column ``term``), top ``limit`` per term."""
     prepared = (terms.select("term").distinct()
                 .withColumn("_pattern", like_pattern(fold(F.col("term")))))
-    prepared = prepared.withColumn("_anchor", _anchor(F.col("_pattern")))
+    prepared = (prepared.withColumn("_anchor", _anchor(F.col("_pattern")))
+                .withColumn("_literal", F.when(~F.col("_pattern").rlike(r"[%_\\]"), F.col("_pattern"))))
     searchable = ids.assign_ids(_searchable(clients), _search_order(), "_rank", 0)
     fields = [F.col("_fk"), F.col("_ff"), F.col("_fl")]
     grams = F.array_distinct(F.flatten(F.array(
         F.array(F.lit("")), *[_grams(f, n) for f in fields for n in range(1, _GRAM + 1)])))
-    # The gram index holds only (client, gram); client fields join back for candidates alone.
-    indexed = searchable.select("client_id", F.explode(grams).alias("_gram"))
-    candidates = (indexed.join(prepared, indexed["_gram"] == prepared["_anchor"])
-                  .select("term", "_pattern", "client_id")
-                  .join(searchable, "client_id"))
-    matched = candidates.where(
-        F.coalesce(F.expr("_fk LIKE concat('%', _pattern, '%')"), F.lit(False))
-        | F.coalesce(F.expr("_ff LIKE concat('%', _pattern, '%')"), F.lit(False))
-        | F.coalesce(F.expr("_fl LIKE concat('%', _pattern, '%')"), F.lit(False)))
+    indexed = searchable.select("client_id", "_rank", "_fk", "_ff", "_fl", F.explode(grams).alias("_gram"))
+    matched = (indexed.join(prepared, indexed["_gram"] == prepared["_anchor"])
+               .where(_field_matches("_fk") | _field_matches("_ff") | _field_matches("_fl"))
+               .select("term", "client_id", "_rank"))
     w = Window.partitionBy("term").orderBy("_rank")
-    return (matched.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= limit)
+    top = matched.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
+    shown = searchable.select("client_id", "external_client_key", "first_name", "last_name")
+    return (top.join(shown, "client_id")
             .select("term", F.col("rank").cast("int").alias("rank"), "client_id", "external_client_key",
                     "first_name", "last_name", _client_label().alias("label")))

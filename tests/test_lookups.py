@@ -57,3 +57,17 @@ def test_distinct_service_types_keeps_lowest_id(spark):
     cat = spark.createDataFrame([(3, "Referral"), (1, " referral "), (2, "   "), (4, "Intake")],
                                 "service_id bigint, service_type string")
     assert rows(lookups.distinct_service_types(cat)) == [(4, "Intake"), (1, "referral")]
+
+
+def test_batch_search_literal_and_wildcard_terms_equal_single_searches(spark):
+    # Made-up clients: accents, a literal percent sign, an underscore and a line break in names.
+    c = _clients(spark, [(1, "CR-1", "José", "Núñez", True), (2, None, "jose", "Smith", True),
+                         (3, "CR-3", "Joe", "Doe", False), (4, "", "Ann", "50% Lee", True),
+                         (5, "A_B", "Li\nna", "O'Brien", True), (6, "K6", None, None, True)])
+    terms = spark.createDataFrame([("JOSE",), ("j_se",), ("50\\%",), ("%",), ("a\\_b",), ("i\nn",),
+                                   ("o'b",), ("n%z",), ("q",)], "term string")
+    batch = rows(lookups.search_clients_batch(c, terms))
+    for (term,) in terms.collect():
+        single = rows(lookups.search_clients(c, term))
+        got = sorted([r[1:] for r in batch if r[0] == term])
+        assert got == [(i + 1,) + r for i, r in enumerate(single)], term
