@@ -6,7 +6,9 @@ the score, the change since the previous assessment, days since it, the
 client's service contacts and minutes in the three calendar months up to the
 assessment, the client's number of session assignments and age.  A logistic
 regression (Spark ML, trained with distributed L-BFGS) learns the decline risk,
-and each client's latest assessment is scored with it.
+and each client's latest assessment is scored with it.  The feature table is
+checkpointed once, so scaling, training and scoring read it instead of each
+recomputing the joins and the contact aggregation.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.operators.sequence import neighbours
+from casework.session import work_dir
 
 FEATURES = ["score", "delta", "has_previous", "days_since_previous", "contacts_3m", "minutes_3m",
             "assignments", "age", "age_known"]
@@ -79,7 +82,8 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 def decline_risk(outcomes: DataFrame, clients: DataFrame, client_services: DataFrame,
                  contacts: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per assessed client: its latest assessment, decline risk and whether it is at risk."""
-    feats = assessment_features(outcomes, clients, client_services, contacts)
+    work_dir(outcomes.sparkSession)
+    feats = assessment_features(outcomes, clients, client_services, contacts).checkpoint()
     model = train(feats)
     latest = feats.where(F.col("label").isNull())
     return (score(model, latest)
