@@ -148,7 +148,11 @@ def headline_kpis(org_kpi: DataFrame, program_kpi: DataFrame) -> DataFrame:
 
 
 def filter_options(org_kpi: DataFrame, program_kpi: DataFrame) -> DataFrame:
-    """Values of the month filter (newest first) and program filter (binary order), numbered."""
+    """Values of the month filter (newest first) and program filter (binary order), numbered.
+
+    The inputs are the dashboard's capped KPI tables (at most 24 months and 500
+    program rows), so numbering them with an unpartitioned window stays small.
+    """
     from pyspark.sql import Window
     months = (org_kpi.where(F.col("month_start").isNotNull())
               .select(F.col("month_start")).distinct()
