@@ -169,16 +169,19 @@ def filter_options(org_kpi: DataFrame, program_kpi: DataFrame) -> DataFrame:
 
 
 def approx_program_monthly_clients(contacts: DataFrame, programs: DataFrame,
-                                   rsd: float = 0.01) -> DataFrame:
-    """Program-month KPIs with a HyperLogLog++ estimate of distinct clients.
+                                   lg_config_k: int = 14) -> DataFrame:
+    """Program-month KPIs with a HyperLogLog estimate of distinct clients.
 
     Contacts, minutes and the grouping are exact; only the client count is
-    estimated (relative standard deviation ``rsd``), clamped to [1, contacts].
-    The estimate needs one shuffle of fixed-size sketches instead of a
-    de-duplication of every (program, month, client) triple.
+    estimated, clamped to [1, contacts].  The sketch (Apache DataSketches HLL,
+    ``2 ** lg_config_k`` buckets, about 0.8% relative error at 14) is built per
+    task and merged per group; groups with few clients stay in the sketch's
+    compact list form, which counts them exactly and keeps the shuffle small.
+    No (program, month, client) triple is ever de-duplicated across the cluster.
     """
+    sketch = F.hll_sketch_agg("client_id", lg_config_k)
     per_month = (contacts.groupBy("program_id", month_start("service_date").alias("month_start"))
-                 .agg(F.approx_count_distinct("client_id", rsd).alias("_approx"),
+                 .agg(F.hll_sketch_estimate(sketch).alias("_approx"),
                       F.count(F.lit(1)).alias("total_contacts"),
                       F.sum("duration_minutes").cast("long").alias("total_minutes")))
     return (per_month.join(programs.select("program_id", "program_name"), "program_id")
@@ -189,8 +192,6 @@ def approx_program_monthly_clients(contacts: DataFrame, programs: DataFrame,
             .orderBy(*_program_order()))
 
 
-
-
 def refresh_program_monthly(stored: DataFrame, contacts: DataFrame, new_contacts: DataFrame,
                             programs: DataFrame) -> DataFrame:
     """Upsert the program-month rows touched by ``new_contacts`` into a stored program KPI table.

@@ -14,7 +14,9 @@ the next level.  After three levels the undecided rows of a group are about
 n / 2^48, so the last step ranks a handful of rows.  No group is ever gathered
 into one task, whatever its size.  The number of levels adapts to the largest
 group: none when every group fits comfortably in one task (``leaf_rows``), one
-more for each factor of 65,536 beyond that.
+more for each factor of 65,536 beyond that.  The rows a level keeps (taken or
+still undecided, about the sampled fraction) are checkpointed, so only the
+first level reads the whole input; later levels work on what it kept.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casework.session import work_dir
+
 QUANTILE_ACCURACY = 10_000
 
 
@@ -72,6 +76,7 @@ def stratified_sample(df: DataFrame, group: str, key: str, fraction: float = 0.0
     ``key`` must be unique.  The same seed always gives the same rows.
     """
     cols = df.columns
+    work_dir(df.sparkSession)
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     # One number reaches the driver: the size of the largest group.
@@ -91,9 +96,11 @@ def stratified_sample(df: DataFrame, group: str, key: str, fraction: float = 0.0
         bound = (hist.join(need, group).where(F.col("_cum") >= F.col("_need"))
                  .groupBy(group).agg(F.min(F.struct("_s", (F.col("_cum") - F.col("_c")).alias("_before"))).alias("_b"))
                  .select(group, F.col("_b._s").alias("_bs"), F.col("_b._before").alias("_before")))
-        cur = cur.join(bound, group)
-        chosen.append(cur.where(F.col("_s") < F.col("_bs")).select(*cols))
-        undecided = (cur.where(F.col("_s") == F.col("_bs"))
+        # Rows below the boundary slice are taken, rows inside it go on: about ``fraction`` of the
+        # rows together.  Keeping them once means later levels never rescan the whole input.
+        kept = cur.join(bound, group).where(F.col("_s") <= F.col("_bs")).checkpoint()
+        chosen.append(kept.where(F.col("_s") < F.col("_bs")).select(*cols))
+        undecided = (kept.where(F.col("_s") == F.col("_bs"))
                      .withColumn("_need", F.col("_need") - F.col("_before"))
                      .select(*cols, "_h", "_need"))
     # Undecided rows agree on the first ``levels`` slices; rank them by the rest of the hash.

@@ -373,15 +373,8 @@ def record_contacts_into(spark: SparkSession, source: str, target: str) -> DataF
 
 def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
     """All runs of a ledger folder, without the run column; None before the first run."""
-    from casework.session import local_path
-    import os
-    path = local_path(ledger)
-    if "://" not in ledger and not os.path.isdir(path):
-        return None
-    try:
-        return spark.read.parquet(ledger).drop("run")
-    except Exception:  # no run written yet
-        return None
+    runs = store.read_if_present(spark, ledger)
+    return runs.drop("run") if runs is not None else None
 
 
 def record_contacts(spark: SparkSession, source: str) -> DataFrame:

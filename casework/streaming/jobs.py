@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casework.functions.numbers import minutes_to_hours_2dp
 from casework.operators import ingest
 from casework.operators import requests as rq
+from casework.sources import store
 from casework.sources.tables import SPECS
 
 
@@ -137,9 +138,9 @@ def start_contact_recording(requests: DataFrame, clients: DataFrame, programs: D
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        recorded = store.read_if_present(spark, ledger)
         earlier = None
-        if os.path.isdir(ledger[len("file:"):] if ledger.startswith("file:") else ledger):
-            recorded = spark.read.parquet(ledger)
+        if recorded is not None:
             earlier = recorded.where(F.col("batch_id") < batch_id).drop("batch_id")
         result = ingest.record_contacts(batch, clients, programs, catalog, staff, contacts, earlier)
         if earlier is not None:

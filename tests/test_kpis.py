@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from casework.operators import kpis, kpis_sql
 from casework.plans import jobs
@@ -92,3 +93,20 @@ def test_approximate_clients_stay_within_bounds(spark, small):
         a = approx[k]
         assert a[4:] == e[4:] and 1 <= a[3] <= a[4]
         assert abs(a[3] - e[3]) <= max(2, 0.05 * e[3])
+
+
+def test_approximate_clients_hold_for_large_groups(spark):
+    # 120,000 contacts of 60,000 clients in one program-month, far past the sketch's exact list form,
+    # plus a month where every contact is by one client.
+    big = spark.range(120_000).select(
+        F.col("id").alias("client_service_id"), (F.col("id") % 60_000).alias("client_id"),
+        F.lit(1).cast("long").alias("program_id"), F.lit(None).cast("long").alias("staff_id"),
+        F.lit(1).cast("long").alias("service_id"), F.lit(D(2025, 3, 9)).alias("service_date"),
+        F.lit(5).alias("duration_minutes"), F.lit(None).cast("string").alias("notes_ref"),
+        F.lit(None).cast("string").alias("service_mode"))
+    one = _contacts(spark, [(7, 1, None, D(2025, 4, 1), 5), (7, 1, None, D(2025, 4, 2), 5)])
+    programs = spark.createDataFrame([(1, "Housing")], "program_id bigint, program_name string")
+    got = {r[2]: r for r in rows(kpis.approx_program_monthly_clients(big.unionByName(one), programs))}
+    assert got[D(2025, 3, 1)][4:] == (120_000, 600_000)
+    assert abs(got[D(2025, 3, 1)][3] - 60_000) <= 0.05 * 60_000
+    assert got[D(2025, 4, 1)][3] == 1
