@@ -17,7 +17,7 @@ from casework.functions.json_fields import (field_type, is_blank_or_null, is_obj
                                             json_integer, json_string)
 from casework.operators import ids
 from casework.operators import requests as rq
-from casework.session import work_dir
+from casework.session import checkpointed
 
 CLIENT_FIELDS = ["external_client_key", "first_name", "last_name", "dob", "gender", "housing_status"]
 CONTACT_FIELDS = ["client_id", "program_id", "staff_id", "service_id", "service_date", "duration_minutes",
@@ -35,12 +35,6 @@ def _status_columns(reason: Column, fields: dict[str, str]) -> list[Column]:
             + [F.when(ok, F.col(f)).cast(t).alias(f) for f, t in fields.items()])
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the session's shared folder, so its branches do not parse bodies again."""
-    work_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 # Service contacts --------------------------------------------------------------------------------
 
 def _positive(c: Column) -> Column:
@@ -122,7 +116,7 @@ def record_contacts(requests: DataFrame, clients: DataFrame, programs: DataFrame
     checked = reference_reason(validated, clients, programs, catalog, staff)
     checked = checked.withColumn("reason", F.coalesce("reason", "_ref_reason")).drop("_ref_reason")
     # Parsed once: the accepted and the rejected rows both come from this copy.
-    checked = _materialized(checked)
+    checked = checkpointed(checked)
     start = ids.max_key(contacts, "client_service_id")
     if recorded is not None:
         start = max(start, ids.max_key(recorded, "client_service_id"))
@@ -185,7 +179,7 @@ def validate_client_creates(requests: DataFrame, require_key: bool = False) -> D
 
 def append_clients(requests: DataFrame, clients: DataFrame, require_key: bool = False) -> DataFrame:
     """Validate client-creation requests; accepted ones become new active clients with new ids."""
-    checked = _materialized(validate_client_creates(requests, require_key))
+    checked = checkpointed(validate_client_creates(requests, require_key))
     accepted = ids.assign_ids(checked.where(F.col("reason").isNull()), "request_id", "client_id",
                               ids.max_key(clients, "client_id"))
     rejected = checked.where(F.col("reason").isNotNull()).withColumn("client_id", F.lit(None).cast("long"))
@@ -247,7 +241,7 @@ def update_clients(requests: DataFrame, clients: DataFrame) -> tuple[DataFrame,
 
     Returns the updated client table and the rejected requests with reasons.
     """
-    updates = _materialized(validate_client_updates(requests, clients.select("client_id")))
+    updates = checkpointed(validate_client_updates(requests, clients.select("client_id")))
     rejected = updates.where(F.col("reason").isNotNull()).select("request_id", "reason")
     return _apply_latest_updates(clients, updates), rejected
 
@@ -263,7 +257,7 @@ def client_intake(requests: DataFrame, clients: DataFrame) -> tuple[DataFrame, D
     created = creates.where(F.col("status") == "accepted").select("client_id", F.col("request_id").alias("_since"))
     known = (clients.select("client_id", F.lit(None).cast("long").alias("_since"))
              .unionByName(created))
-    updates = _materialized(validate_client_updates(requests, known))
+    updates = checkpointed(validate_client_updates(requests, known))
     rejected = (creates.where(F.col("status") == "rejected").select("request_id", "reason")
                 .unionByName(updates.where(F.col("reason").isNotNull()).select("request_id", "reason")))
     return _apply_latest_updates(table, updates), rejected

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.operators.sequence import neighbours
-from casework.session import work_dir
+from casework.session import checkpointed
 
 FEATURES = ["score", "delta", "has_previous", "days_since_previous", "contacts_3m", "minutes_3m",
             "assignments", "age", "age_known"]
@@ -82,8 +82,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 def decline_risk(outcomes: DataFrame, clients: DataFrame, client_services: DataFrame,
                  contacts: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per assessed client: its latest assessment, decline risk and whether it is at risk."""
-    work_dir(outcomes.sparkSession)
-    feats = assessment_features(outcomes, clients, client_services, contacts).checkpoint()
+    feats = checkpointed(assessment_features(outcomes, clients, client_services, contacts))
     model = train(feats)
     latest = feats.where(F.col("label").isNull())
     return (score(model, latest)

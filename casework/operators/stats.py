@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casework.session import work_dir
+from casework.session import checkpointed
 
 QUANTILE_ACCURACY = 10_000
 
@@ -76,7 +76,6 @@ def stratified_sample(df: DataFrame, group: str, key: str, fraction: float = 0.0
     ``key`` must be unique.  The same seed always gives the same rows.
     """
     cols = df.columns
-    work_dir(df.sparkSession)
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     # One number reaches the driver: the size of the largest group.
@@ -98,7 +97,7 @@ def stratified_sample(df: DataFrame, group: str, key: str, fraction: float = 0.0
                  .select(group, F.col("_b._s").alias("_bs"), F.col("_b._before").alias("_before")))
         # Rows below the boundary slice are taken, rows inside it go on: about ``fraction`` of the
         # rows together.  Keeping them once means later levels never rescan the whole input.
-        kept = cur.join(bound, group).where(F.col("_s") <= F.col("_bs")).checkpoint()
+        kept = checkpointed(cur.join(bound, group).where(F.col("_s") <= F.col("_bs")))
         chosen.append(kept.where(F.col("_s") < F.col("_bs")).select(*cols))
         undecided = (kept.where(F.col("_s") == F.col("_bs"))
                      .withColumn("_need", F.col("_need") - F.col("_before"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,6 +60,16 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to :func:`work_dir` and read from there, cutting its lineage.
+
+    Used where several outputs branch off one expensive input (parsed request
+    bodies, a scanned CSV file), so the input is read and parsed only once.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below :func:`work_dir` for one run of one job."""
     return f"{work_dir(spark)}/casework/{label}/{uuid.uuid4().hex}"
