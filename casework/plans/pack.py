@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,27 +20,44 @@ PROGRAM_EXPORT_COLUMNS = ["program_name", "month_start", "unique_clients_served"
                           "total_minutes"]
 
 
+# Independent writes submitted at once; Spark schedules their tasks side by side.
+CONCURRENT_WRITES = 4
+
+T = TypeVar("T")
+
+
+def _run_together(jobs: list[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions from a few threads; results in the order of ``jobs``."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 def rebuild_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite the reporting tables at ``target`` under their declared schemas, parents first.
+    """Rewrite the reporting tables at ``target`` under their declared schemas.
 
     Each table replaces whatever was at its location.  Tables with a date column
     that reports filter by month (sessions and assessments) are partitioned by that
     month, so month filters prune files.  A target overlapping a source table is
-    refused, because overwriting a folder that is being read destroys it.
+    refused, because overwriting a folder that is being read destroys it.  The
+    tables are independent files, so they are written concurrently; the returned
+    counts list them parents first.
     """
     store.refuse_overlap(target, [table_path(source, n) for n in REPORTING_TABLES])
-    counts = []
-    for name in REPORTING_TABLES:
-        spec = SPECS[name]
-        df = load(spark, source, name)
-        part = None
-        if spec.month_column:
-            df = df.withColumn("month", F.date_format(spec.month_column, "yyyy-MM"))
-            part = ["month"]
-        out = f"{target}/{name}"
-        df.write.mode("overwrite").partitionBy(*(part or [])).parquet(out)
-        written = spark.read.schema(spec.schema).parquet(out).count()
-        counts.append((name, written))
+
+    def rewrite(name: str) -> Callable[[], tuple[str, int]]:
+        def run() -> tuple[str, int]:
+            spec = SPECS[name]
+            df = load(spark, source, name)
+            part = None
+            if spec.month_column:
+                df = df.withColumn("month", F.date_format(spec.month_column, "yyyy-MM"))
+                part = ["month"]
+            out = f"{target}/{name}"
+            df.write.mode("overwrite").partitionBy(*(part or [])).parquet(out)
+            return name, spark.read.schema(spec.schema).parquet(out).count()
+        return run
+
+    counts = _run_together([rewrite(n) for n in REPORTING_TABLES])
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
@@ -50,12 +70,16 @@ def read_rebuilt(spark: SparkSession, target: str, name: str) -> DataFrame:
 def report_pack(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Run the ten reports over the reporting tables and write each, in its row order."""
     tables = {n: load(spark, source, n) for n in REPORTING_TABLES}
-    rows = []
-    for name, df in reports.run_reports(tables).items():
-        out = f"{target}/{name}"
-        # The sort is a range partitioning, so part files follow the report's order.
-        df.write.mode("overwrite").parquet(out)
-        rows.append((name, spark.read.parquet(out).count()))
+
+    def write(name: str, df: DataFrame) -> Callable[[], tuple[str, int]]:
+        def run() -> tuple[str, int]:
+            out = f"{target}/{name}"
+            # The sort is a range partitioning, so part files follow the report's order.
+            df.write.mode("overwrite").parquet(out)
+            return name, spark.read.parquet(out).count()
+        return run
+
+    rows = _run_together([write(n, df) for n, df in reports.run_reports(tables).items()])
     return spark.createDataFrame(rows, "report string, row_count bigint")
 
 
@@ -68,17 +92,21 @@ def dashboard_refresh(spark: SparkSession, source: str, target: str,
     written, so every output agrees with the same snapshot.
     """
     contacts, programs = load(spark, source, "service_contacts"), load(spark, source, "programs")
-    kpis.org_monthly(contacts).write.mode("overwrite").parquet(f"{target}/org_monthly")
-    kpis.program_monthly(contacts, programs).write.mode("overwrite").parquet(f"{target}/program_monthly")
+
+    def save(df: DataFrame, name: str) -> Callable[[], None]:
+        return lambda: df.write.mode("overwrite").parquet(f"{target}/{name}")
+
+    _run_together([save(kpis.org_monthly(contacts), "org_monthly"),
+                   save(kpis.program_monthly(contacts, programs), "program_monthly")])
     org = spark.read.parquet(f"{target}/org_monthly")
     prog = spark.read.parquet(f"{target}/program_monthly")
-    kpis.org_trend(org).write.mode("overwrite").parquet(f"{target}/org_trend")
-    kpis.program_contact_rollup(prog).write.mode("overwrite").parquet(f"{target}/program_contact_rollup")
-    kpis.filter_options(org, prog).write.mode("overwrite").parquet(f"{target}/filter_options")
-    export_org(org, f"{target}/org_export.csv")
-    export_program(kpis.filter_kpis(prog, month, program, None), f"{target}/program_export.csv")
-    headline = kpis.headline_kpis(org, prog)
-    headline.write.mode("overwrite").parquet(f"{target}/headline_kpis")
+    _run_together([save(kpis.org_trend(org), "org_trend"),
+                   save(kpis.program_contact_rollup(prog), "program_contact_rollup"),
+                   save(kpis.filter_options(org, prog), "filter_options"),
+                   save(kpis.headline_kpis(org, prog), "headline_kpis"),
+                   lambda: export_org(org, f"{target}/org_export.csv"),
+                   lambda: export_program(kpis.filter_kpis(prog, month, program, None),
+                                          f"{target}/program_export.csv")])
     return spark.read.parquet(f"{target}/headline_kpis")
 
 
