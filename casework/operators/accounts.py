@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from casework.functions.json_fields import is_object, json_clean_string
 from casework.functions.text import trim_ws
 from casework.operators import ids, requests as rq
+from casework.session import checkpointed
 
 # Application resources and the role names permitted to reach them; None means any signed-in user.
 ACCESS_POLICY: list[tuple[str, list[str] | None]] = [
@@ -146,7 +147,8 @@ def provision_users(users: DataFrame, roles: DataFrame, requests: DataFrame,
                           (F.col("full_name").isNull(), "full_name is required"),
                           (F.col("_taken").isNotNull(), "email already registered"),
                           (F.col("_earliest").isNull(), "email repeats an earlier registration"))
-    checked = checked.withColumn("reason", reason)
+    # Parsed once: the accepted and the rejected requests both come from this copy.
+    checked = checkpointed(checked.withColumn("reason", reason))
     accepted = ids.assign_ids(checked.where(F.col("reason").isNull()), "request_id", "user_id",
                               ids.max_key(users, "user_id"))
     out_cols = ["request_id", "status", "reason", "user_id", "email", "full_name", "role_name"]
