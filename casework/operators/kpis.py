@@ -198,10 +198,17 @@ def refresh_program_monthly(stored: DataFrame, contacts: DataFrame, new_contacts
 
     Touched (program, month) rows are recomputed over old and new contacts
     together, so a client already counted in that month is not counted again;
-    every other stored row is kept as it was.
+    every other stored row is kept as it was.  Only old contacts dated within the
+    new contacts' months can matter, so that date range (one row read on the
+    driver) is filtered in the scan, where Parquet statistics skip older files.
     """
     keys = ["program_id", "month_start"]
     touched = new_contacts.select("program_id", month_start("service_date").alias("month_start")).distinct()
+    span = new_contacts.agg(F.min("service_date").alias("lo"), F.max("service_date").alias("hi")).first()
+    if span["lo"] is not None:
+        first_day = span["lo"].replace(day=1)
+        last_day = (span["hi"].replace(day=1) + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
+        contacts = contacts.where(F.col("service_date").between(F.lit(first_day), F.lit(last_day)))
     both = contacts.select(*new_contacts.columns).unionByName(new_contacts)
     relevant = (both.withColumn("month_start", month_start("service_date"))
                 .join(touched, keys, "left_semi").drop("month_start"))

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the monthly KPIs and dashboard tables."""
 
+from casework.operators.ingest_sql import RECORD_CONTACTS
+
 # round(minutes / 60, 2) half away from zero, exact on integers.
 _HOURS = ("(CASE WHEN {m} >= 0 THEN (10 * {m} + 3) // 6 ELSE -((10 * (-{m}) + 3) // 6) END) / 100.0")
 
@@ -78,3 +80,14 @@ SELECT CAST(date_trunc('month', service_date) AS DATE) AS month_start,
        CAST(COUNT(*) AS BIGINT) AS total_contacts, CAST(SUM(duration_minutes) AS BIGINT) AS total_minutes
 FROM service_contacts GROUP BY 1, 2 ORDER BY month_start DESC, service_mode
 """
+
+# The program-month table after recording the log's contact submissions: the full history over the
+# contact table plus the accepted submissions (what the upsert must converge to).
+REFRESH_PROGRAM_MONTHLY = f"""
+WITH recorded AS ({RECORD_CONTACTS}),
+all_contacts AS (
+  SELECT client_id, program_id, service_date, duration_minutes FROM service_contacts
+  UNION ALL
+  SELECT client_id, program_id, service_date, duration_minutes FROM recorded WHERE status = 'accepted')
+{_PROGRAM.replace("FROM service_contacts sc", "FROM all_contacts sc")} {_PROGRAM_ORDER}
+"""

@@ -110,3 +110,25 @@ def test_approximate_clients_hold_for_large_groups(spark):
     assert got[D(2025, 3, 1)][4:] == (120_000, 600_000)
     assert abs(got[D(2025, 3, 1)][3] - 60_000) <= 0.05 * 60_000
     assert got[D(2025, 4, 1)][3] == 1
+
+
+def test_refresh_matches_reference_sql(spark, small, odd):
+    for folder in (small, odd):
+        assert_same(jobs.refresh_program_monthly(spark, folder), folder, kpis_sql.REFRESH_PROGRAM_MONTHLY)
+
+
+def test_refresh_recomputes_touched_months_and_keeps_the_rest(spark):
+    programs = spark.createDataFrame([(1, "Housing"), (2, "Food")], "program_id bigint, program_name string")
+    old = _contacts(spark, [(10, 1, None, D(2025, 1, 5), 30), (11, 1, None, D(2025, 2, 5), 20),
+                            (12, 2, None, D(2025, 1, 9), 10)])
+    stored = kpis.program_monthly(old, programs, limit=None)
+    # An untouched stored row keeps its value even when it no longer matches the contacts.
+    stored = stored.withColumn("total_minutes", F.when(F.col("month_start") == F.lit(D(2025, 2, 1)), F.lit(999))
+                               .otherwise(F.col("total_minutes")).cast("long"))
+    new = _contacts(spark, [(10, 1, None, D(2025, 1, 20), 15), (13, 1, None, D(2025, 1, 21), 5)])
+    got = rows(kpis.refresh_program_monthly(stored, old, new, programs))
+    assert got == [(1, "Housing", D(2025, 2, 1), 1, 1, 999), (2, "Food", D(2025, 1, 1), 1, 1, 10),
+                   (1, "Housing", D(2025, 1, 1), 2, 3, 50)]
+    nothing = new.where(F.lit(False))
+    assert rows(kpis.refresh_program_monthly(stored, old, nothing, programs)) == rows(stored.orderBy(
+        F.desc("month_start"), "program_name", "program_id"))
