@@ -19,7 +19,9 @@ def build_session(master: str | None = None, app_name: str = "casework",
     Dates and times are handled in UTC, adaptive execution re-plans joins and
     coalesces small shuffle partitions at runtime, and the web UI stays off.
     Streaming state lives in RocksDB, off the JVM heap, because exact distinct
-    counts keep one entry per distinct (month, client) pair.  ``driver_memory``
+    counts keep one entry per distinct (month, client) pair.  Checkpoint files of
+    intermediate results are removed by Spark once nothing refers to them, so a
+    long-running stream does not fill the checkpoint folder.  ``driver_memory``
     matters in local mode, where the driver JVM also runs the tasks.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -32,7 +34,8 @@ def build_session(master: str | None = None, app_name: str = "casework",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE))
+               .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
