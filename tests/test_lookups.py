@@ -71,3 +71,18 @@ def test_batch_search_literal_and_wildcard_terms_equal_single_searches(spark):
         single = rows(lookups.search_clients(c, term))
         got = sorted([r[1:] for r in batch if r[0] == term])
         assert got == [(i + 1,) + r for i, r in enumerate(single)], term
+
+
+def test_batch_search_limits_each_term_before_its_shuffle(spark, small):
+    # Without broadcasts, as on large tables, each task keeps at most 20 matches per term before the
+    # rows move to the term's partition, so a term that matches every client ships little.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        plan = jobs.search_clients_batch(spark, small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "row_number(), 20, Partial" in plan and "row_number(), 20, Final" in plan
