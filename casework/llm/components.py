@@ -1,0 +1,31 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casework.llm.staging import staged
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) of every node in ``edges`` (a, b); a component is named by its smallest node.
+
+    Each round first hangs the larger neighbours of every node on its smallest
+    neighbour, then the smaller ones, until all nodes hang directly on the smallest of
+    their component.  The number of rounds grows with the logarithm of a path's length.
+    Edges stay in tables, never on the driver, and minima are combined before a shuffle.
+    """
+    links, before = staged(edges.filter("a <> b").select("a", "b").distinct(), "links"), None
+    while True:
+        both = links.union(links.select("b", "a"))
+        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = staged(both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "links")
+        lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        links = staged(smaller.filter("a <> b").distinct(), "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                links.select("b", "b").distinct())
+        before = now

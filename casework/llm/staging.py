@@ -1,0 +1,19 @@
+"""Intermediate tables that several steps of one operator read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from casework.session import fresh_dir
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared work folder, and read from there.
+
+    This cuts the lineage: a lost executor costs a reread of small files, not the
+    text scan or Python step that made them, and later steps read only the columns
+    they need.
+    """
+    path = fresh_dir(df.sparkSession, f"llm/{label}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
