@@ -1,7 +1,7 @@
 """Near-duplicate documents: MinHash signatures, a multi-index Hamming join, exact confirmation.
 
 A document is the set of its distinct four-word shingles.  Its signature has
-``CHUNKS * VALUES`` MinHash values of 16 bits; two documents differ in each value with
+``CHUNKS * VALUES`` MinHash values of 14 bits; two documents differ in each value with
 the probability of their Jaccard distance.  If two signatures differ in at most
 ``DISTANCE`` values, then by the pigeonhole principle some chunk differs in at most one.
 So every chunk is indexed once for each value that may be wrong, with that value left
@@ -12,7 +12,10 @@ Documents with equal sets are one class and only its representative is compared.
 large group of near copies would give a number of pairs that grows with its square, so
 classes under one key are first compared with one of them, a different one for each
 chunk, and joined into components; only pairs of classes that share a key and still lie
-in different components are compared after that.  Every comparison uses the full sets.
+in different components are compared after that.  A parity sketch first rules out pairs
+that cannot be similar: every shingle flips one of ``PARITY`` bits, so two sketches
+never differ in more bits than the sets differ in shingles.  Every comparison uses the
+full sets.
 
 Words are separated by ASCII white space and compared with A-Z lower-cased.  A text with
 fewer than four words is one shingle.  A NULL text or one without words is linked with
@@ -41,6 +44,11 @@ WORDS = 4
 SIMILARITY = 80
 CHUNKS, VALUES = 10, 4
 DISTANCE = 2 * CHUNKS - 1
+PARITY = 1024
+#: Columns of a signature and of a parity sketch.
+VALUES_AT = [f"s{chunk}" for chunk in range(CHUNKS)]
+PARITY_AT = [f"p{part}" for part in range(PARITY // 64)]
+SKETCH = VALUES_AT + PARITY_AT
 
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -85,18 +93,24 @@ class Shingler:
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
-    """MinHash values of a set, four 16-bit values to each of ``CHUNKS`` numbers."""
+    """MinHash values of a set, four 14-bit values to each of ``CHUNKS`` numbers, 16 bits apart."""
     lowest = np.full(CHUNKS * VALUES, np.iinfo(np.uint64).max)
     for start in range(0, len(hashes), 4096):
         lowest = np.minimum(lowest, (hashes[start:start + 4096, None] * MULTIPLIERS[4:]).min(0))
-    return (mixed(lowest) >> np.uint64(48)).astype("<u2").view("<i8")
+    return (mixed(lowest) >> np.uint64(50)).astype("<u2").view("<i8")
+
+
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """Which of ``PARITY`` places an odd number of a set's shingles fall on, 64 places to a number."""
+    odd = np.bincount((hashes % np.uint64(PARITY)).astype(np.int64), minlength=PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).view("<i8")
 
 
 def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, text_hash, set_id, n_shingles, s0, s1, ...) of each document; no set_id without shingles."""
+    """(id, text_hash, set_id, n_shingles) and the sketch columns of each document; no set_id without shingles."""
     kind = docs.schema[id_col].dataType
     shape = pa.schema([("id", to_arrow_type(kind)), ("text_hash", pa.int64()), ("set_id", pa.string()), ("n_shingles", pa.int64()),
-                       *((f"s{chunk}", pa.int64()) for chunk in range(CHUNKS))])
+                       *((name, pa.int64()) for name in SKETCH)])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
@@ -104,14 +118,14 @@ def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         def row(name: object, text_hash: int, text: str | None) -> tuple:
             hashes = shingler.hashes(text)
             if not len(hashes):
-                return name, text_hash, None, 0, *[None] * CHUNKS
-            return name, text_hash, hashlib.blake2b(hashes, digest_size=16).hexdigest(), len(hashes), *signature(hashes).tolist()
+                return name, text_hash, None, 0, *[None] * len(SKETCH)
+            return name, text_hash, hashlib.blake2b(hashes, digest_size=16).hexdigest(), len(hashes), *signature(hashes).tolist(), *parity(hashes).tolist()
 
         return in_batches((row(*values) for batch in batches for values in zip(*(c.to_pylist() for c in batch.columns))), shape)
 
-    chunks = ", ".join(f"s{chunk} bigint" for chunk in range(CHUNKS))
+    sketch_columns = ", ".join(f"{name} bigint" for name in SKETCH)
     return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col), F.col(text_col))
-            .mapInArrow(sketch, f"id {kind.simpleString()}, text_hash bigint, set_id string, n_shingles bigint, {chunks}"))
+            .mapInArrow(sketch, f"id {kind.simpleString()}, text_hash bigint, set_id string, n_shingles bigint, {sketch_columns}"))
 
 
 def index_keys(classes: DataFrame) -> DataFrame:
@@ -121,15 +135,16 @@ def index_keys(classes: DataFrame) -> DataFrame:
     return classes.select("node", F.explode(F.array(*keys)).alias("k")).select("k.key", "k.chunk", "node")
 
 
-def signature_distance(left: str, right: str) -> Column:
-    """Number of values in which two signatures differ."""
+def may_be_linked(left: str, right: str) -> Column:
+    """Whether two classes' signatures lie within the distance and their parity sketches allow enough similarity."""
     differing = []
-    for chunk in range(CHUNKS):
-        bits = F.col(f"{left}.s{chunk}").bitwiseXOR(F.col(f"{right}.s{chunk}"))
-        for shift in (8, 4, 2, 1):  # gathers the bits of each value in its lowest one
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        differing.append(F.bit_count(bits.bitwiseAND(F.lit(0x0001000100010001))))
-    return reduce(lambda total, one: total + one, differing)
+    for name in VALUES_AT:
+        carried = F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}")) + F.lit(0x3FFF3FFF3FFF3FFF)
+        differing.append(F.bit_count(carried.bitwiseAND(F.lit(0x4000400040004000))))  # a carry for each value that differs
+    odd = [F.bit_count(F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}"))) for name in PARITY_AT]
+    total = lambda parts: reduce(lambda sum_so_far, part: sum_so_far + part, parts)
+    sizes = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
+    return (total(odd) * (100 + SIMILARITY) <= (100 - SIMILARITY) * sizes) & (total(differing) <= DISTANCE)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -153,9 +168,9 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The distinct pairs whose signatures lie within the distance."""
+    """The distinct pairs that may be linked."""
     return (pairs.distinct().join(classes.alias("x"), F.col("a") == F.col("x.node")).join(classes.alias("y"), F.col("b") == F.col("y.node"))
-            .filter(signature_distance("x", "y") <= DISTANCE).select("a", "b"))
+            .filter(may_be_linked("x", "y")).select("a", "b"))
 
 
 def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -176,7 +191,7 @@ def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: s
     open_keys = staged(placed.join(unsettled, "key").join(classes.drop("id", "text_hash", "set_id", "copies"), "node"), "unsettled")
     across = (open_keys.alias("x").join(open_keys.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
                                         & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") != F.col("x.hub"))
-                                        & (F.col("y.node") != F.col("y.hub")) & (signature_distance("x", "y") <= DISTANCE))
+                                        & (F.col("y.node") != F.col("y.hub")) & may_be_linked("x", "y"))
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     more = staged(confirmed(across, texts), "links")
     return connected_components(links.union(more)) if more.take(1) else found
@@ -189,11 +204,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document with that id is kept.
     """
     sketches = staged(sketched(docs, id_col, text_col), "sketches")
-    numbers = [F.max(f"s{chunk}").alias(f"s{chunk}") for chunk in range(CHUNKS)]
+    same = [F.max(name).alias(name) for name in ("n_shingles", *SKETCH)]
     classes = staged(
         sketches.filter("set_id is not null").groupBy("set_id")
-        .agg(F.min(F.struct("id", "text_hash")).alias("first"), F.count("*").alias("copies"), *numbers)
-        .select("set_id", "copies", F.xxhash64("set_id").alias("node"), "first.id", "first.text_hash", *(f"s{c}" for c in range(CHUNKS))), "classes")
+        .agg(F.min(F.struct("id", "text_hash")).alias("first"), F.count("*").alias("copies"), *same)
+        .select("set_id", "copies", F.xxhash64("set_id").alias("node"), "first.id", "first.text_hash", "n_shingles", *SKETCH), "classes")
     found = linked_classes(docs, classes, id_col, text_col)
     members = classes.select("set_id", "copies", "id", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
