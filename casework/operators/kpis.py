@@ -28,8 +28,25 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
 
 
+def _since(contacts: DataFrame, newest: DataFrame, limit: int | None) -> DataFrame:
+    """``contacts`` from the first month on that the ``limit`` newest rows need.
+
+    ``newest`` has a ``month_start`` column and the order of the result.  Finding the
+    months reads few columns and counts no clients; the date filter then lets Parquet
+    skip older contacts.
+    """
+    if not limit:
+        return contacts
+    needed = newest.limit(limit).agg(F.count(F.lit(1)), F.count("month_start"), F.min("month_start")).first()
+    if needed[0] < limit or needed[1] < limit:
+        return contacts
+    return contacts.where(F.col("service_date") >= F.lit(needed[2]))
+
+
 def org_monthly(contacts: DataFrame, limit: int | None = ORG_MONTHS) -> DataFrame:
     """Clients served, contacts and hours per month, newest first; the latest ``limit`` months."""
+    months = contacts.select(month_start("service_date").alias("month_start")).distinct()
+    contacts = _since(contacts, months.orderBy(F.desc("month_start")), limit)
     kpi = (contacts.groupBy(month_start("service_date").alias("month_start"))
            .agg(F.count_distinct("client_id").alias("unique_clients_served"),
                 F.count(F.lit(1)).alias("total_service_contacts"),
@@ -52,6 +69,10 @@ def program_monthly(contacts: DataFrame, programs: DataFrame,
     Contacts are aggregated before the join to the program list, and the inner join
     drops contacts whose program is unknown.
     """
+    if limit:
+        months = contacts.select("program_id", month_start("service_date").alias("month_start")).distinct()
+        known = months.join(programs.select("program_id"), "program_id")
+        contacts = _since(contacts, known.orderBy(F.desc("month_start")), limit)
     per_month = (contacts.groupBy("program_id", month_start("service_date").alias("month_start"))
                  .agg(F.count_distinct("client_id").alias("unique_clients_served"),
                       F.count(F.lit(1)).alias("total_contacts"),

@@ -38,9 +38,8 @@ def rebuild_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     Each table replaces whatever was at its location.  Tables with a date column
     that reports filter by month (sessions and assessments) are partitioned by that
     month, so month filters prune files.  A target overlapping a source table is
-    refused, because overwriting a folder that is being read destroys it.  The
-    tables are independent files, so they are written concurrently; the returned
-    counts list them parents first.
+    refused, because overwriting a folder that is being read destroys it.  Tables
+    that others refer to are written first, each group concurrently.
     """
     store.refuse_overlap(target, [table_path(source, n) for n in REPORTING_TABLES])
 
@@ -50,14 +49,17 @@ def rebuild_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
             df = load(spark, source, name)
             part = None
             if spec.month_column:
-                df = df.withColumn("month", F.date_format(spec.month_column, "yyyy-MM"))
+                df = (df.repartitionByRange(spec.month_column)  # neighbouring dates share a task, so months have few files
+                      .withColumn("month", F.date_format(spec.month_column, "yyyy-MM")))
                 part = ["month"]
             out = f"{target}/{name}"
             df.write.mode("overwrite").partitionBy(*(part or [])).parquet(out)
             return name, spark.read.schema(spec.schema).parquet(out).count()
         return run
 
-    counts = _run_together([rewrite(n) for n in REPORTING_TABLES])
+    children = [n for n in REPORTING_TABLES if SPECS[n].foreign_keys]
+    parents = [n for n in REPORTING_TABLES if n not in children]
+    counts = _run_together([rewrite(n) for n in parents]) + _run_together([rewrite(n) for n in children])
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 

@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from casework.operators import integrity, integrity_sql
 from casework.plans import jobs
 from casework.sources.tables import REPORTING_TABLES
@@ -110,6 +112,14 @@ def test_rekey_chain_collapses_when_its_end_is_blocked(spark):
     assert sorted(rows(decisions)) == [(1, 2, "rejected"), (2, 3, "rejected")]
 
 
+def test_rekey_settles_long_chains_and_cycles(spark):
+    clients = spark.range(1, 402).select(F.col("id").alias("client_id"))
+    chain = spark.range(1, 201).selectExpr("id AS old_id", "id + 1 AS new_id")  # ends on client 201, whom nobody moves
+    cycle = spark.range(202, 402).selectExpr("id AS old_id", "IF(id = 401, 202, id + 1) AS new_id")
+    got = integrity.rekey_decisions(clients, chain.union(cycle)).groupBy(F.col("old_id") < 202, "status").count()
+    assert sorted(rows(got)) == [(False, "applied", 200), (True, "rejected", 200)]
+
+
 def test_duplicate_submissions_match_reference_sql(spark, small, odd):
     for folder in (small, odd):
         assert_same(jobs.duplicate_contact_submissions(spark, folder), folder,
