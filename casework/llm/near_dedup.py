@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = [F.max(name).alias(name) for name in ("n_shingles", *SKETCH)]
     classes = staged(
         sketches.filter("set_id is not null").groupBy("set_id")
-        .agg(F.min(F.struct("id", "text_hash")).alias("first"), F.count("*").alias("copies"), *same)
+        .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")).alias("first"), F.count("*").alias("copies"), *same)
         .select("set_id", "copies", F.xxhash64("set_id").alias("node"), "first.id", "first.text_hash", "n_shingles", *SKETCH), "classes")
     found = linked_classes(docs, classes, id_col, text_col)
     members = classes.select("set_id", "copies", "id", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -135,7 +135,9 @@ def calibrated(examples: DataFrame, tables: dict[str, np.ndarray]) -> float:
         found[row["verdict"]][row["step"] - steps[0]] = row["count"]
     allowed = np.cumsum(found["allow"]) / max(1, found["allow"].sum())
     blocked = np.cumsum(found["block"][::-1])[::-1] / max(1, found["block"].sum())
-    return float((steps[np.argmax(allowed[:-1] + blocked[1:])] + 0.5) * STEP)
+    accuracy = allowed[:-1] + blocked[1:]
+    best = np.flatnonzero(accuracy >= accuracy.max() - 1e-9)  # of equally good thresholds, the middle one
+    return float((steps[best[len(best) // 2]] + 0.5) * STEP)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
