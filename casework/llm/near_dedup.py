@@ -129,22 +129,36 @@ def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def index_keys(classes: DataFrame) -> DataFrame:
-    """(key, chunk, node) for each chunk and each of its values left out."""
+    """(key, chunk, value, node) for each chunk and each of its values left out."""
     keys = [F.struct(F.xxhash64(F.lit(chunk * VALUES + value), F.col(f"s{chunk}").bitwiseAND(F.lit(signed(~LANE[value] % (1 << 64))))).alias("key"),
-                     F.lit(chunk).alias("chunk")) for chunk in range(CHUNKS) for value in range(VALUES)]
-    return classes.select("node", F.explode(F.array(*keys)).alias("k")).select("k.key", "k.chunk", "node")
+                     F.lit(chunk).alias("chunk"), F.lit(value).alias("value")) for chunk in range(CHUNKS) for value in range(VALUES)]
+    return classes.select("node", F.explode(F.array(*keys)).alias("k")).select("k.*", "node")
 
 
-def may_be_linked(left: str, right: str) -> Column:
-    """Whether two classes' signatures lie within the distance and their parity sketches allow enough similarity."""
-    differing = []
+def differing_values(left: str, right: str) -> list[Column]:
+    """In how many values two signatures differ, for each chunk."""
+    counts = []
     for name in VALUES_AT:
         carried = F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}")) + F.lit(0x3FFF3FFF3FFF3FFF)
-        differing.append(F.bit_count(carried.bitwiseAND(F.lit(0x4000400040004000))))  # a carry for each value that differs
+        counts.append(F.bit_count(carried.bitwiseAND(F.lit(0x4000400040004000))))  # a carry for each value that differs
+    return counts
+
+
+def may_be_linked(left: str, right: str) -> Column:
+    """Whether two classes' signatures lie within the distance and their parity sketches allow enough similarity."""
     odd = [F.bit_count(F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}"))) for name in PARITY_AT]
     total = lambda parts: reduce(lambda sum_so_far, part: sum_so_far + part, parts)
     sizes = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
-    return (total(odd) * (100 + SIMILARITY) <= (100 - SIMILARITY) * sizes) & (total(differing) <= DISTANCE)
+    return (total(odd) * (100 + SIMILARITY) <= (100 - SIMILARITY) * sizes) & (total(differing_values(left, right)) <= DISTANCE)
+
+
+def first_meeting(left: str, right: str) -> Column:
+    """Whether ``left``'s key is the first of the keys that two classes share, so that a pair comes up once."""
+    first = F.lit(False)
+    for chunk, differing in reversed(list(enumerate(differing_values(left, right)))):
+        here = (F.col(f"{left}.chunk") == chunk) & ((F.col(f"{left}.value") == 0) | (differing == 1))
+        first = F.when(differing <= 1, here).otherwise(first)
+    return first
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -178,7 +192,7 @@ def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: s
     keys = index_keys(classes)
     hubs = staged(keys.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "chunk")).alias("hub"), F.count("*").alias("n"))
                   .filter("n > 1").select("key", "hub"), "hubs")
-    shared = staged(keys.join(hubs, "key").select("key", "node", "hub"), "shared")
+    shared = staged(keys.join(hubs, "key").select("key", "chunk", "value", "node", "hub"), "shared")
     sought = shared.select("node").distinct().join(classes, "node").select("node", "id", "text_hash")
     texts = staged(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
                    .join(sought, ["id", "text_hash"]).select("node", "text").dropDuplicates(["node"]), "texts")
@@ -191,7 +205,7 @@ def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: s
     open_keys = staged(placed.join(unsettled, "key").join(classes.drop("id", "text_hash", "set_id", "copies"), "node"), "unsettled")
     across = (open_keys.alias("x").join(open_keys.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
                                         & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") != F.col("x.hub"))
-                                        & (F.col("y.node") != F.col("y.hub")) & may_be_linked("x", "y"))
+                                        & (F.col("y.node") != F.col("y.hub")) & may_be_linked("x", "y") & first_meeting("x", "y"))
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     more = staged(confirmed(across, texts), "links")
     return connected_components(links.union(more)) if more.take(1) else found
