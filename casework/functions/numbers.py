@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 def int_div(a: Column, b: Column) -> Column:
     """Exact floor division of non-negative integers (``a div b``)."""
-    a = a.cast("long")
-    b = b.cast("long")
-    return ((a - a % b) / b).cast("long")
+    return F.call_function("div", a.cast("long"), b.cast("long"))
 
 
 def rounded_mean_1dp(total: Column, n: Column) -> Column:

@@ -25,6 +25,10 @@ CONTACT_FIELDS = ["client_id", "program_id", "staff_id", "service_id", "service_
 CONTACT_TYPES = {"client_id": "long", "program_id": "long", "staff_id": "long", "service_id": "long",
                  "service_date": "date", "duration_minutes": "int", "notes_ref": "string",
                  "service_mode": "string"}
+RECORDED_COLUMNS = ["request_id", "status", "reason", "client_service_id", *CONTACT_FIELDS]
+#: A recorded request: its outcome and, if accepted, its contact.
+RECORDED_SCHEMA = ("request_id long, status string, reason string, client_service_id long, "
+                   + ", ".join(f"{name} {kind}" for name, kind in CONTACT_TYPES.items()))
 CLIENT_TYPES = {"external_client_key": "string", "first_name": "string", "last_name": "string",
                 "dob": "date", "gender": "string", "housing_status": "string"}
 
@@ -106,9 +110,8 @@ def record_contacts(requests: DataFrame, clients: DataFrame, programs: DataFrame
     """Validate, check references and number contact submissions.
 
     ``recorded`` holds the outcome rows of earlier runs (this function's output);
-    requests found there keep their earlier outcome and key, so a rerun over the
-    same log adds nothing new.  New accepted rows are numbered above the largest
-    key in ``contacts`` and in ``recorded``.
+    requests found there are left out, so only new outcomes are returned.  New
+    accepted rows are numbered above the largest key in ``contacts`` and in ``recorded``.
     """
     validated = append_contacts(requests)
     if recorded is not None:
@@ -122,14 +125,10 @@ def record_contacts(requests: DataFrame, clients: DataFrame, programs: DataFrame
         start = max(start, ids.max_key(recorded, "client_service_id"))
     accepted = ids.assign_ids(checked.where(F.col("reason").isNull()), "request_id", "client_service_id", start)
     rejected = checked.where(F.col("reason").isNotNull()).withColumn("client_service_id", F.lit(None).cast("long"))
-    cols = ["request_id", "status", "reason", "client_service_id"] + CONTACT_FIELDS
-    out = accepted.unionByName(rejected).select(
+    return accepted.unionByName(rejected).select(
         "request_id", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
         "reason", "client_service_id",
         *[F.when(F.col("reason").isNull(), F.col(f)).cast(t).alias(f) for f, t in CONTACT_TYPES.items()])
-    if recorded is not None:
-        out = out.unionByName(recorded.select(*cols))
-    return out.select(*cols)
 
 
 def recorded_contact_rows(result: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators import accounts, imports, ingest, integrity, kpis, lookups, reports, risk, stats
-from casework.plans import pack
+from casework.plans import ledger, pack
 from casework.sources import csv_io, jdbc, json_lines
 from casework.streaming import jobs as streams
 from casework.session import table_path
@@ -345,36 +345,14 @@ def client_intake(spark: SparkSession, source: str) -> DataFrame:
 
 
 def record_contacts_into(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Record the log's contact submissions into ``target``; rerunning adds nothing new.
-
-    ``target`` is an append-only ledger: each run writes only the requests no
-    earlier run recorded, into its own ``run=<id>`` folder of ``recorded`` (the
-    outcome of every request), ``appended`` (accepted rows as contact rows) and
-    ``rejected`` (reasons).  A run never rewrites earlier runs' files, so its cost
-    follows the new requests, not the ledger's size.  The full contact table is the
-    source table plus ``appended``.  Returns every recorded request.
+    """Record the log's contact submissions in the ledger at ``target``; rerunning adds nothing new.
+
+    The full contact table is the source table plus the accepted rows.  Returns every
+    recorded request.
     """
-    import uuid
-    reqs, c, p, cat, st, sc = _t(spark, source, "api_requests", "client_profiles", "programs",
-                                 "service_catalog", "staff", "service_contacts")
-    ledger = f"{target}/recorded"
-    previous = _read_ledger(spark, ledger)
-    result = ingest.record_contacts(reqs, c, p, cat, st, sc, previous)
-    if previous is not None:
-        result = result.join(previous.select("request_id"), "request_id", "left_anti")
-    run = uuid.uuid4().hex
-    store.write_table(result, f"{ledger}/run={run}")
-    new = spark.read.parquet(f"{ledger}/run={run}")
-    store.write_table(ingest.recorded_contact_rows(new), f"{target}/appended/run={run}", "service_contacts")
-    store.write_table(new.where(F.col("status") == "rejected").select("request_id", "reason"),
-                      f"{target}/rejected/run={run}")
-    return _read_ledger(spark, ledger)
-
-
-def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
-    """All runs of a ledger folder, without the run column; None before the first run."""
-    runs = store.read_if_present(spark, ledger)
-    return runs.drop("run") if runs is not None else None
+    ledger.record(target, *_t(spark, source, "api_requests", "client_profiles", "programs", "service_catalog",
+                              "staff", "service_contacts"))
+    return ledger.recorded(spark, target)
 
 
 def record_contacts(spark: SparkSession, source: str) -> DataFrame:
@@ -441,8 +419,8 @@ def contact_audit_sample(spark: SparkSession, source: str, seed: int = AUDIT_SEE
 
 
 def decline_risk_model(spark: SparkSession, source: str) -> DataFrame:
-    o, c, cs, sc = _t(spark, source, "outcomes", "client_profiles", "client_services", "service_contacts")
-    return risk.decline_risk(o, c, cs, sc)
+    o, c, cs, sv, sc = _t(spark, source, "outcomes", "client_profiles", "client_services", "services", "service_contacts")
+    return risk.decline_risk(o, c, cs, sv, sc)
 
 
 def refresh_program_monthly(spark: SparkSession, source: str) -> DataFrame:
@@ -469,14 +447,14 @@ def stream_org_monthly(spark: SparkSession, source: str) -> DataFrame:
     target, ck = _stream_dirs(spark, "stream_org_monthly")
     contacts = streams.stream_table(spark, table_path(source, "service_contacts"), "service_contacts")
     streams.start_org_monthly(contacts, target, ck).awaitTermination()
-    return spark.read.parquet(f"{target}/current")
+    return streams.published(spark, target)
 
 
 def stream_program_monthly(spark: SparkSession, source: str) -> DataFrame:
     target, ck = _stream_dirs(spark, "stream_program_monthly")
     contacts = streams.stream_table(spark, table_path(source, "service_contacts"), "service_contacts")
     streams.start_program_monthly(contacts, load(spark, source, "programs"), target, ck).awaitTermination()
-    return spark.read.parquet(f"{target}/current")
+    return streams.published(spark, target)
 
 
 def stream_staff_caseload(spark: SparkSession, source: str) -> DataFrame:
@@ -484,7 +462,7 @@ def stream_staff_caseload(spark: SparkSession, source: str) -> DataFrame:
     contacts = streams.stream_table(spark, table_path(source, "service_contacts"), "service_contacts")
     st, c = _t(spark, source, "staff", "client_profiles")
     streams.start_staff_caseload(contacts, st, c, target, ck).awaitTermination()
-    return spark.read.parquet(f"{target}/current")
+    return streams.published(spark, target)
 
 
 def stream_last_login(spark: SparkSession, source: str) -> DataFrame:
@@ -500,7 +478,7 @@ def stream_contacts(spark: SparkSession, source: str) -> DataFrame:
     c, p, cat, st, sc = _t(spark, source, "client_profiles", "programs", "service_catalog", "staff",
                            "service_contacts")
     streams.start_contact_recording(reqs, c, p, cat, st, sc, target, ck).awaitTermination()
-    return streams.recorded(spark, target)
+    return ledger.recorded(spark, target)
 
 
 # File imports and relational extract -----------------------------------------------------------

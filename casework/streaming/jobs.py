@@ -5,23 +5,24 @@ accept rows in any order and batching.  Contacts may be back-dated by months,
 so no watermark drops late rows: exact distinct counts keep one state entry per
 (month, client) or (program, month, client) pair through ``dropDuplicates``,
 and the measures are streaming sums.  Each micro-batch hands the complete,
-small result table to ``foreachBatch``, which overwrites the published copy, so
-a replayed batch rewrites the same content.  The checkpoint makes restarts
+small result table to ``foreachBatch``, which publishes it as a new version, so
+readers always find a complete result; versions that are no longer read may be
+removed at any time.  The checkpoint makes restarts
 resume where they stopped without losing or double-counting rows.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casework.functions.numbers import minutes_to_hours_2dp
-from casework.operators import ingest
 from casework.operators import requests as rq
-from casework.sources import store
+from casework.plans import ledger
 from casework.sources.tables import SPECS
 
 
@@ -37,10 +38,21 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def _publish(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/current")
-    return write
+def _publish(table: DataFrame, target: str, batch_id: int) -> None:
+    """Write ``table`` to a folder of its own, then name that folder as the newest version.
+
+    The name is one row in one file, so it appears at once and only after the table is complete.
+    """
+    version = uuid.uuid4().hex
+    table.write.parquet(f"{target}/versions/{version}")
+    (table.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("version"))
+     .coalesce(1).write.mode("append").parquet(f"{target}/published"))
+
+
+def published(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete result that a stream has published at ``target``."""
+    newest = spark.read.parquet(f"{target}/published").agg(F.max_by("version", "batch_id")).first()[0]
+    return spark.read.parquet(f"{target}/versions/{newest}")
 
 
 def _start(frame: DataFrame, mode: str, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -60,21 +72,21 @@ def _distinct_and_totals(contacts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def start_org_monthly(contacts: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep organisation-wide monthly KPIs at ``target/current``; back-dated contacts update their month."""
+    """Keep organisation-wide monthly KPIs published at ``target``; back-dated contacts update their month."""
     keyed = contacts.select(F.trunc("service_date", "month").alias("month_start"), "client_id", "duration_minutes")
     agg = _distinct_and_totals(keyed, ["month_start"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("month_start", F.col("_clients").cast("long").alias("unique_clients_served"),
-                      F.col("_contacts").cast("long").alias("total_service_contacts"),
-                      minutes_to_hours_2dp(F.col("_minutes")).alias("total_hours"))
-         .write.mode("overwrite").parquet(f"{target}/current"))
+        table = batch.select("month_start", F.col("_clients").cast("long").alias("unique_clients_served"),
+                             F.col("_contacts").cast("long").alias("total_service_contacts"),
+                             minutes_to_hours_2dp(F.col("_minutes")).alias("total_hours"))
+        _publish(table, target, batch_id)
     return _start(agg, "complete", write, checkpoint, available_now)
 
 
 def start_program_monthly(contacts: DataFrame, programs: DataFrame, target: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep per-program monthly KPIs at ``target/current``; contacts of unknown programs are left out."""
+    """Keep per-program monthly KPIs published at ``target``; contacts of unknown programs are left out."""
     known = programs.select("program_id", "program_name")
     keyed = (contacts.join(known.select("program_id"), "program_id")
              .select("program_id", F.trunc("service_date", "month").alias("month_start"), "client_id",
@@ -82,18 +94,18 @@ def start_program_monthly(contacts: DataFrame, programs: DataFrame, target: str,
     agg = _distinct_and_totals(keyed, ["program_id", "month_start"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.join(known, "program_id")
-         .select("program_id", "program_name", "month_start",
-                 F.col("_clients").cast("long").alias("unique_clients_served"),
-                 F.col("_contacts").cast("long").alias("total_contacts"),
-                 F.col("_minutes").cast("long").alias("total_minutes"))
-         .write.mode("overwrite").parquet(f"{target}/current"))
+        table = (batch.join(known, "program_id")
+                 .select("program_id", "program_name", "month_start",
+                         F.col("_clients").cast("long").alias("unique_clients_served"),
+                         F.col("_contacts").cast("long").alias("total_contacts"),
+                         F.col("_minutes").cast("long").alias("total_minutes")))
+        _publish(table, target, batch_id)
     return _start(agg, "complete", write, checkpoint, available_now)
 
 
 def start_staff_caseload(contacts: DataFrame, staff: DataFrame, clients: DataFrame, target: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep each active staff member's distinct active clients at ``target/current``."""
+    """Keep each active staff member's distinct active clients published at ``target``."""
     active_clients = clients.where(F.col("is_active")).select("client_id").distinct()
     pairs = (contacts.where(F.col("staff_id").isNotNull()).select("staff_id", "client_id")
              .join(active_clients, "client_id")
@@ -102,15 +114,15 @@ def start_staff_caseload(contacts: DataFrame, staff: DataFrame, clients: DataFra
     active_staff = staff.where(F.col("is_active")).select("staff_id", "full_name")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (active_staff.join(batch, "staff_id", "left")
-         .select("staff_id", "full_name", F.coalesce("_n", F.lit(0)).cast("long").alias("active_caseload"))
-         .write.mode("overwrite").parquet(f"{target}/current"))
+        table = (active_staff.join(batch, "staff_id", "left")
+                 .select("staff_id", "full_name", F.coalesce("_n", F.lit(0)).cast("long").alias("active_caseload")))
+        _publish(table, target, batch_id)
     return _start(loads, "complete", write, checkpoint, available_now)
 
 
 def start_last_login(requests: DataFrame, users: DataFrame, target: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Keep the user table with forward-only last sign-in times at ``target/current``."""
+    """Keep the user table with forward-only last sign-in times published at ``target``."""
     latest = (requests.where((F.col("method") == F.lit("POST")) & (F.col("path") == F.lit(rq.LOGIN))
                              & F.col("user_id").isNotNull())
               .groupBy("user_id").agg(F.max("received_at").alias("_latest")))
@@ -118,38 +130,20 @@ def start_last_login(requests: DataFrame, users: DataFrame, target: str, checkpo
     def write(batch: DataFrame, batch_id: int) -> None:
         moved = F.when(F.col("is_active") & F.col("_latest").isNotNull(),
                        F.greatest(F.col("last_login_at"), F.col("_latest"))).otherwise(F.col("last_login_at"))
-        (users.join(batch, "user_id", "left")
-         .select(*[moved.alias(c) if c == "last_login_at" else F.col(c) for c in users.columns])
-         .write.mode("overwrite").parquet(f"{target}/current"))
+        table = (users.join(batch, "user_id", "left")
+                 .select(*[moved.alias(c) if c == "last_login_at" else F.col(c) for c in users.columns]))
+        _publish(table, target, batch_id)
     return _start(latest, "complete", write, checkpoint, available_now)
 
 
 def start_contact_recording(requests: DataFrame, clients: DataFrame, programs: DataFrame, catalog: DataFrame,
                             staff: DataFrame, contacts: DataFrame, target: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Record contact submissions as they arrive into ``target/ledger/batch_id=<n>``.
+    """Record contact submissions as they arrive in the ledger at ``target``.
 
-    Each micro-batch validates its submissions, skips request ids recorded by
-    earlier batches, checks references against the static tables and numbers the
-    accepted ones above every key in use.  The batch writes only its own folder,
-    so a replayed batch replaces exactly what it wrote before.
+    Each micro-batch adds the requests that the ledger does not hold yet, numbered above
+    every key in use, so repeated log rows and replayed batches add nothing.
     """
-    ledger = f"{target}/ledger"
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        recorded = store.read_if_present(spark, ledger)
-        earlier = None
-        if recorded is not None:
-            earlier = recorded.where(F.col("batch_id") < batch_id).drop("batch_id")
-        result = ingest.record_contacts(batch, clients, programs, catalog, staff, contacts, earlier)
-        if earlier is not None:
-            # Requests recorded by earlier batches keep their rows there.
-            result = result.join(earlier.select("request_id"), "request_id", "left_anti")
-        result.write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
+        ledger.record(target, batch, clients, programs, catalog, staff, contacts)
     return _start(requests, "append", write, checkpoint, available_now)
-
-
-def recorded(spark: SparkSession, target: str) -> DataFrame:
-    """Every request recorded by :func:`start_contact_recording`, one row each."""
-    return spark.read.parquet(f"{target}/ledger").drop("batch_id")

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from casework.operators import ingest, ingest_sql
-from casework.plans import jobs
+from casework.plans import jobs, ledger
 from tests.conftest import assert_same, rows
 
 D = dt.date
@@ -88,12 +88,31 @@ def test_intake_updates_clients_created_earlier_in_the_run(spark):
 def test_recording_twice_adds_nothing(spark, small, scratch):
     first = rows(jobs.record_contacts_into(spark, small, scratch))
     second = rows(jobs.record_contacts_into(spark, small, scratch))
-    assert sorted(first) == sorted(second)
+    assert sorted(map(repr, first)) == sorted(map(repr, second))
     keys = [r[3] for r in first if r[1] == "accepted"]
     top = rows(jobs.load(spark, small, "service_contacts").selectExpr("max(client_service_id)"))[0][0]
     assert len(keys) == len(set(keys)) and min(keys) == top + 1 and max(keys) == top + len(keys)
 
 
+def _without_key(row):
+    return repr(row[:3] + row[4:])
+
+
+def test_a_run_stopped_part_way_loses_and_doubles_nothing(spark, small, scratch):
+    whole = rows(jobs.record_contacts_into(spark, small, f"{scratch}/whole"))
+    # Only some of a run's files arrived: every third recorded request, accepted and rejected ones.
+    part = ledger.recorded(spark, f"{scratch}/whole").where("request_id % 3 = 0")
+    part.write.partitionBy("status").parquet(f"{scratch}/stopped/run=1")
+    kept = rows(part)
+    again = rows(jobs.record_contacts_into(spark, small, f"{scratch}/stopped"))
+    assert 0 < len(kept) < len(whole)
+    assert sorted(map(_without_key, again)) == sorted(map(_without_key, whole))
+    assert set(kept) <= set(again)
+    accepted = spark.read.parquet(f"{scratch}/stopped").where("status = 'accepted'")
+    keys = [r[3] for r in again if r[1] == "accepted"]
+    assert accepted.count() == len(keys) == len(set(keys))
+
+
 def test_new_keys_follow_request_order(spark, small):
     out = sorted(rows(jobs.assign_ids(spark, small)))
     keys = [k for _, k in out]

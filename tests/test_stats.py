@@ -82,13 +82,26 @@ def test_neighbours_match_a_window(spark):
     assert sorted(rows(got)) == sorted(rows(want))
 
 
-def test_decline_model_beats_chance_on_held_out_clients(spark, small):
+FEATURE_TABLES = ("outcomes", "client_profiles", "client_services", "services", "service_contacts")
+
+
+def test_later_events_leave_features_unchanged(spark, small):
+    outcomes, clients, assigned, sessions, contacts = [jobs.load(spark, small, n) for n in FEATURE_TABLES]
+    when = outcomes.agg(F.expr("percentile(unix_date(assessment_date), 0.5)").cast("int")).first()[0]
+    past = F.unix_date("assessment_date") <= when
+    earlier = lambda df: df.where(F.unix_date("service_date") <= when)
+    whole = risk.assessment_features(outcomes, clients, assigned, sessions, contacts)
+    cut = risk.assessment_features(outcomes, clients, assigned, earlier(sessions), earlier(contacts))
+    assert sorted(map(repr, rows(whole.where(past)))) == sorted(map(repr, rows(cut.where(past))))
+
+
+def test_decline_model_beats_chance_on_later_assessments(spark, small):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    feats = risk.assessment_features(*[jobs.load(spark, small, n) for n in
-                                       ("outcomes", "client_profiles", "client_services", "service_contacts")])
+    feats = risk.assessment_features(*[jobs.load(spark, small, n) for n in FEATURE_TABLES])
     labelled = feats.where("label IS NOT NULL")
-    train = labelled.where(F.xxhash64("client_id") % 5 != 0)
-    test = labelled.where(F.xxhash64("client_id") % 5 == 0)
+    split = labelled.agg(F.expr("percentile(unix_date(assessment_date), 0.7)").cast("int")).first()[0]
+    train = labelled.where(F.unix_date("assessment_date") <= split)
+    test = labelled.where(F.unix_date("assessment_date") > split)
     model = risk.train(train)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="_rawpred").evaluate(scored)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from casework.operators import accounts, ingest, kpis
-from casework.plans import jobs
+from casework.plans import jobs, ledger
 from casework.streaming import jobs as streams
 from tests.conftest import rows
 
@@ -42,9 +42,9 @@ def test_org_and_program_streams_survive_a_restart(spark, small, scratch):
         streams.start_program_monthly(s, programs, f"{scratch}/prog", f"{scratch}/ck_prog").awaitTermination()
         if round_ == 0:
             _deliver(scratch, files[2:], inbox)
-    assert sorted(rows(spark.read.parquet(f"{scratch}/org/current"))) == \
+    assert sorted(rows(streams.published(spark, f"{scratch}/org"))) == \
         sorted(rows(kpis.org_monthly(contacts, limit=None)))
-    assert sorted(rows(spark.read.parquet(f"{scratch}/prog/current"))) == \
+    assert sorted(rows(streams.published(spark, f"{scratch}/prog"))) == \
         sorted(rows(kpis.program_monthly(contacts, programs, limit=None)))
 
 
@@ -57,11 +57,11 @@ def test_caseload_and_login_streams_equal_batch(spark, small, scratch):
     _deliver(scratch, _split(reqs, f"{scratch}/sr", 3, "received_at"), inbox_r)
     s = streams.stream_table(spark, inbox_c, "service_contacts", max_files_per_trigger=1)
     streams.start_staff_caseload(s, staff, clients, f"{scratch}/cl", f"{scratch}/ck1").awaitTermination()
-    assert sorted(rows(spark.read.parquet(f"{scratch}/cl/current"))) == \
+    assert sorted(rows(streams.published(spark, f"{scratch}/cl"))) == \
         sorted(rows(kpis.staff_caseload(contacts, staff, clients)))
     s = streams.stream_table(spark, inbox_r, "api_requests", max_files_per_trigger=1)
     streams.start_last_login(s, users, f"{scratch}/ll", f"{scratch}/ck2").awaitTermination()
-    assert sorted(rows(spark.read.parquet(f"{scratch}/ll/current"))) == \
+    assert sorted(rows(streams.published(spark, f"{scratch}/ll"))) == \
         sorted(rows(accounts.apply_last_login(users, accounts.sign_ins(reqs))))
 
 
@@ -82,10 +82,18 @@ def test_contact_stream_matches_batch_recording(spark, small, scratch):
         streams.start_contact_recording(s, *statics, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
         if round_ == 0:
             _deliver(scratch, files[1:], inbox)
-    got = rows(streams.recorded(spark, f"{scratch}/out"))
+    got = rows(ledger.recorded(spark, f"{scratch}/out"))
     batch = rows(ingest.record_contacts(reqs, *statics))
     assert len(got) == len({r[0] for r in got}) == len(batch)
     assert _without_keys(got) == _without_keys(batch)
     keys = [r[3] for r in got if r[1] == "accepted"]
     top = statics[-1].agg(F.max("client_service_id")).first()[0]
     assert len(keys) == len(set(keys)) and min(keys) > top
+
+
+def test_readers_find_a_complete_result_while_the_next_is_written(spark, scratch):
+    streams._publish(spark.range(5), scratch, 0)
+    spark.range(2).write.parquet(f"{scratch}/versions/unfinished")
+    assert streams.published(spark, scratch).count() == 5
+    streams._publish(spark.range(7), scratch, 1)
+    assert streams.published(spark, scratch).count() == 7
