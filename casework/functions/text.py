@@ -7,6 +7,8 @@ uses the Unicode White_Space property plus U+FEFF.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,13 +49,20 @@ def label_or_id(name: Column | str, prefix: str, key: Column | str) -> Column:
                   F.concat(F.lit(prefix + " "), _col(key).cast("string"))).otherwise(name)
 
 
+# Letters that Unicode collation tells from their base letter although they decompose to it.
+OWN_LETTERS = "Ййآأؤإئ"
+# Marks that collation ignores: accents, points, and the dots below Indian letters.  Vowel signs are letters to it.
+_MARKS = r"[\p{M}&&[\p{IsInherited}\p{IsHebrew}\p{IsArabic}\p{IsCyrillic}\x{93C}\x{9BC}\x{A3C}\x{ABC}\x{B3C}]]+"
+
+
 def _fold_table() -> tuple[str, str]:
-    """Precomposed Latin letters and their base letter, derived from Unicode decomposition."""
-    import unicodedata
+    """Accented letters of all scripts and their base letter, derived from Unicode decomposition."""
     src, dst = [], []
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
-        ch = chr(cp)
-        base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
+    for ch in map(chr, range(0x00C0, 0xFFFF)):
+        if unicodedata.category(ch)[0] != "L" or ch in OWN_LETTERS:
+            continue
+        form = "NFKD" if unicodedata.name(ch, "").startswith("LATIN") and ch < "\u1f00" else "NFD"
+        base = "".join(c for c in unicodedata.normalize(form, ch) if not unicodedata.combining(c))
         if len(base) == 1 and base != ch:
             src.append(ch)
             dst.append(base)
@@ -72,7 +81,7 @@ EXPANSIONS = [("æ", "ae"), ("Æ", "AE"), ("œ", "oe"), ("Œ", "OE"), ("ß", "ss
 
 def fold(c: Column | str) -> Column:
     """Case- and accent-folded text for matching: ``José`` and ``JOSE`` both become ``jose``."""
-    out = F.translate(F.regexp_replace(_col(c), r"\p{M}+", ""), _FOLD_SRC + STROKE_LETTERS,
+    out = F.translate(F.regexp_replace(_col(c), _MARKS, ""), _FOLD_SRC + STROKE_LETTERS,
                       _FOLD_DST + STROKE_BASES)
     for letter, expansion in EXPANSIONS:
         out = F.replace(out, F.lit(letter), F.lit(expansion))

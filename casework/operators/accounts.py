@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from casework.functions.json_fields import is_object, json_clean_string
 from casework.functions.text import trim_ws
 from casework.operators import ids, requests as rq
+from casework.operators.integrity import with_shared_value
 from casework.session import checkpointed
 
 # Application resources and the role names permitted to reach them; None means any signed-in user.
@@ -96,10 +97,9 @@ def request_access_audit(requests: DataFrame, with_roles: DataFrame) -> DataFram
 
 def duplicate_emails(users: DataFrame) -> DataFrame:
     """Groups of users whose emails match once trimmed and lower-cased."""
-    return (users.select(F.lower(trim_ws("email")).alias("email_key"), "user_id")
-            .groupBy("email_key")
+    keyed = users.select(F.lower(trim_ws("email")).alias("email_key"), "user_id")
+    return (with_shared_value(keyed, "email_key").groupBy("email_key")
             .agg(F.count(F.lit(1)).alias("n_users"), F.sort_array(F.collect_list("user_id")).alias("user_ids"))
-            .where(F.col("n_users") >= 2)
             .orderBy("email_key"))
 
 

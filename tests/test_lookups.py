@@ -2,6 +2,7 @@
 
 import pytest
 
+from casework.functions import text
 from casework.operators import lookups, lookups_sql
 from casework.plans import jobs
 from tests.conftest import assert_same, rows
@@ -37,6 +38,22 @@ def test_search_ignores_case_and_accents_and_keeps_wildcards(spark):
     assert labels == ["Núñez, José (CR-1)", "Smith, jose"]
 
 
+def test_search_ignores_accents_in_every_script(spark):
+    # Made-up clients with Greek, Cyrillic and Thai names.
+    c = _clients(spark, [(1, None, "Άννα", "Ελύτη", True), (2, None, "Ольга", "Ёлкина", True),
+                         (3, None, "Андрей", "Попов", True), (4, None, "กี", "ก", True)])
+    terms = {"αννα": [1], "ΕΛΥΤΗ": [1], "елкина": [2], "андреи": [], "กา": []}
+    for term, found in terms.items():
+        assert [r[0] for r in rows(lookups.search_clients(c, term))] == found, term
+    batch = rows(lookups.search_clients_batch(c, spark.createDataFrame([(t,) for t in terms], "term string")))
+    assert sorted((r[0], r[2]) for r in batch) == sorted((t, i) for t, found in terms.items() for i in found)
+
+
+def test_folded_letters_are_equal_under_the_sorting_collation(spark):
+    pairs = spark.createDataFrame(list(zip(text._FOLD_SRC, text._FOLD_DST)), "letter string, base string")
+    assert rows(pairs.where(text.ci_ai("letter") != text.ci_ai("base"))) == []
+
+
 def test_search_returns_at_most_twenty(spark):
     c = _clients(spark, [(i, f"K{i}", "Sam", f"Lee{i:02d}", True) for i in range(1, 22)])
     out = rows(lookups.search_clients(c, "sam"))
