@@ -1,6 +1,6 @@
 """Near-duplicate documents: MinHash signatures, a multi-index Hamming join, exact confirmation.
 
-A document is the set of its distinct four-word shingles.  Its signature has
+A document is the set of its distinct shingles of ``words`` words, five unless told otherwise.  Its signature has
 ``CHUNKS * VALUES`` MinHash values of 14 bits; two documents differ in each value with
 the probability of their Jaccard distance.  If two signatures differ in at most
 ``DISTANCE`` values, then by the pigeonhole principle some chunk differs in at most one.
@@ -18,7 +18,7 @@ never differ in more bits than the sets differ in shingles.  Every comparison us
 full sets.
 
 Words are separated by ASCII white space and compared with A-Z lower-cased.  A text with
-fewer than four words is one shingle.  A NULL text or one without words is linked with
+fewer words than a shingle is one shingle.  A NULL text or one without words is linked with
 nothing.  Rows with a NULL id follow their class.
 """
 
@@ -39,7 +39,8 @@ from casework.llm.components import connected_components
 from casework.llm.skew import with_group_facts
 from casework.llm.staging import staged
 
-WORDS = 4
+#: Words of a shingle.
+WORDS = 5
 #: Linked documents share at least this many percent of their shingles.
 SIMILARITY = 80
 CHUNKS, VALUES = 10, 4
@@ -52,7 +53,7 @@ SKETCH = VALUES_AT + PARITY_AT
 
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
-MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, 4 + CHUNKS * VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
+MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, CHUNKS * VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 #: The bits of each value in its chunk.
 LANE = [0xFFFF << 16 * value for value in range(VALUES)]
@@ -89,14 +90,14 @@ class Shingler:
             return hashed
         width = min(words, len(hashed))
         count = len(hashed) - width + 1
-        return np.unique(mixed(reduce(np.add, (hashed[at:at + count] * MULTIPLIERS[at % 4] for at in range(width))) + np.uint64(width)))
+        return np.unique(mixed(reduce(np.add, (hashed[at:at + count] * np.uint64(pow(FACTOR, at + 1, 1 << 64)) for at in range(width))) + np.uint64(width)))
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     """MinHash values of a set, four 14-bit values to each of ``CHUNKS`` numbers, 16 bits apart."""
     lowest = np.full(CHUNKS * VALUES, np.iinfo(np.uint64).max)
     for start in range(0, len(hashes), 4096):
-        lowest = np.minimum(lowest, (hashes[start:start + 4096, None] * MULTIPLIERS[4:]).min(0))
+        lowest = np.minimum(lowest, (hashes[start:start + 4096, None] * MULTIPLIERS).min(0))
     return (mixed(lowest) >> np.uint64(50)).astype("<u2").view("<i8")
 
 
@@ -106,7 +107,7 @@ def parity(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view("<i8")
 
 
-def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def sketched(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
     """(id, text_hash, set_id, n_shingles) and the sketch columns of each document; no set_id without shingles."""
     kind = docs.schema[id_col].dataType
     shape = pa.schema([("id", to_arrow_type(kind)), ("text_hash", pa.int64()), ("set_id", pa.string()), ("n_shingles", pa.int64()),
@@ -116,7 +117,7 @@ def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         shingler = Shingler()
 
         def row(name: object, text_hash: int, text: str | None) -> tuple:
-            hashes = shingler.hashes(text)
+            hashes = shingler.hashes(text, words)
             if not len(hashes):
                 return name, text_hash, None, 0, *[None] * len(SKETCH)
             return name, text_hash, hashlib.blake2b(hashes, digest_size=16).hexdigest(), len(hashes), *signature(hashes).tolist(), *parity(hashes).tolist()
@@ -161,7 +162,7 @@ def first_meeting(left: str, right: str) -> Column:
     return first
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, last, first = Shingler(), None, np.zeros(0, np.uint64)
@@ -169,8 +170,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             keep = []
             for a, text, other in zip(batch.column("a").to_pylist(), batch.column("text").to_pylist(), batch.column("other").to_pylist()):
                 if a != last:
-                    last, first = a, shingler.hashes(text)
-                second = shingler.hashes(other)
+                    last, first = a, shingler.hashes(text, words)
+                second = shingler.hashes(other, words)
                 both = np.sort(np.concatenate([first, second]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= SIMILARITY * (len(both) - common))
@@ -187,7 +188,7 @@ def near(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .filter(may_be_linked("x", "y")).select("a", "b"))
 
 
-def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
     """(node, component) of the classes that are linked with another."""
     keys = index_keys(classes)
     hubs = staged(keys.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "chunk")).alias("hub"), F.count("*").alias("n"))
@@ -197,7 +198,7 @@ def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: s
     texts = staged(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
                    .join(sought, ["id", "text_hash"]).select("node", "text").dropDuplicates(["node"]), "texts")
     stars = shared.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    links = staged(confirmed(near(stars, classes), texts), "links")
+    links = staged(confirmed(near(stars, classes), texts, words), "links")
     found = connected_components(links)
 
     placed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -207,23 +208,23 @@ def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: s
                                         & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") != F.col("x.hub"))
                                         & (F.col("y.node") != F.col("y.hub")) & may_be_linked("x", "y") & first_meeting("x", "y"))
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = staged(confirmed(across, texts), "links")
+    more = staged(confirmed(across, texts, words), "links")
     return connected_components(links.union(more)) if more.take(1) else found
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
     """One row per input row: (id, n_shingles, component_id, kept).
 
     ``component_id`` is the smallest id among the documents reachable over links; the
     document with that id is kept.
     """
-    sketches = staged(sketched(docs, id_col, text_col), "sketches")
+    sketches = staged(sketched(docs, id_col, text_col, words), "sketches")
     same = [F.max(name).alias(name) for name in ("n_shingles", *SKETCH)]
     classes = staged(
         sketches.filter("set_id is not null").groupBy("set_id")
         .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")).alias("first"), F.count("*").alias("copies"), *same)
         .select("set_id", "copies", F.xxhash64("set_id").alias("node"), "first.id", "first.text_hash", "n_shingles", *SKETCH), "classes")
-    found = linked_classes(docs, classes, id_col, text_col)
+    found = linked_classes(docs, classes, id_col, text_col, words)
     members = classes.select("set_id", "copies", "id", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
     groups = staged(members.join(smallest, "component").select("set_id", "copies", "component_id"), "groups")
@@ -232,7 +233,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")))
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group; rows with a NULL id stay."""
-    dropped = near_duplicates(docs, id_col, text_col).filter("not kept").select(id_col)
+    dropped = near_duplicates(docs, id_col, text_col, words).filter("not kept").select(id_col)
     return docs.join(dropped, id_col, "left_anti").select(docs.columns)

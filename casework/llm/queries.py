@@ -97,8 +97,8 @@ def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_path: str |
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The near-duplicate group of each document and which document of the group stays."""
-    return near_duplicates(table(spark, source_dir, "documents"))
+    """The near-duplicate group of each document, by four-word shingles, and which document of the group stays."""
+    return near_duplicates(table(spark, source_dir, "documents"), words=4)
 
 
 def licenses(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,13 +42,14 @@ def test_exact_copies_keep_the_largest_id(docs):
     assert left.columns == docs.columns and sorted((r.text or "") for r in left.collect()) == sorted(texts)
 
 
-def shingles(text):
+def shingles(text, width):
     words = (text or "").lower().encode().split()
-    return {tuple(words[at:at + 4]) for at in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[at:at + width]) for at in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def test_near_copies_match_comparing_all_pairs(docs):
-    named = [(r.doc_id, shingles(r.text)) for r in docs.filter("doc_id is not null").collect()]
+@pytest.mark.parametrize("width", [4, 5])
+def test_near_copies_match_comparing_all_pairs(docs, width):
+    named = [(r.doc_id, shingles(r.text, width)) for r in docs.filter("doc_id is not null").collect()]
     group = {id: id for id, _ in named}
     for _ in named:
         for a, x in named:
@@ -57,11 +58,11 @@ def test_near_copies_match_comparing_all_pairs(docs):
                     group[a] = group[b] = min(group[a], group[b])
         if all(group[group[a]] == group[a] for a in group):
             break
-    found = near_duplicates(docs).filter("doc_id is not null").collect()
+    found = near_duplicates(docs, words=width).filter("doc_id is not null").collect()
     assert {r.doc_id: r.component_id for r in found} == group
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
     assert {r.doc_id: r.n_shingles for r in found} == {id: len(x) for id, x in named}
-    kept = without_near_duplicates(docs).filter("doc_id is not null")
+    kept = without_near_duplicates(docs, words=width).filter("doc_id is not null")
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
