@@ -10,13 +10,11 @@ row gets a seeded 64-bit hash; the rows with the smallest hashes are chosen.
 The k-th smallest hash of a group is found by radix selection on 16-bit slices
 of the hash: per (group, slice value) counts locate the slice holding the k-th
 row, rows below it are taken whole, and only the rows inside that slice go to
-the next level.  After three levels the undecided rows of a group are about
-n / 2^48, so the last step ranks a handful of rows.  No group is ever gathered
-into one task, whatever its size.  The number of levels adapts to the largest
-group: none when every group fits comfortably in one task (``leaf_rows``), one
-more for each factor of 65,536 beyond that.  The rows a level keeps (taken or
-still undecided, about the sampled fraction) are checkpointed, so only the
-first level reads the whole input; later levels work on what it kept.
+the next level.  After two levels the undecided rows of a group are about
+n / 2^32, so the last step ranks a handful of rows.  No group is ever gathered
+into one task, whatever its size.  The rows a level keeps (taken or still
+undecided, about the sampled fraction) are checkpointed, so only the first
+level reads the whole input; the second works on what it kept.
 """
 
 from __future__ import annotations
@@ -57,20 +55,11 @@ def _slice(h: Column, level: int) -> Column:
     return F.shiftrightunsigned(h, 48 - 16 * level).bitwiseAND(F.lit(0xFFFF))
 
 
-LEAF_ROWS = 200_000
+#: Slices of the hash that counts decide; the rest of it ranks the few rows left.
+LEVELS = 2
 
 
-def radix_levels(largest_group: int, leaf_rows: int = LEAF_ROWS) -> int:
-    """Radix levels needed so that at most about ``leaf_rows`` rows of a group reach the final ranking."""
-    levels, left = 0, largest_group
-    while left > leaf_rows and levels < 3:
-        levels += 1
-        left //= 65536
-    return levels
-
-
-def stratified_sample(df: DataFrame, group: str, key: str, fraction: float = 0.01, seed: int = 0,
-                      leaf_rows: int = LEAF_ROWS) -> DataFrame:
+def stratified_sample(df: DataFrame, group: str, key: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """Exactly ``ceil(n * fraction)`` rows of each ``group`` value, chosen by a seeded hash of ``key``.
 
     ``key`` must be unique.  The same seed always gives the same rows.
@@ -78,13 +67,10 @@ def stratified_sample(df: DataFrame, group: str, key: str, fraction: float = 0.0
     cols = df.columns
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    # One number reaches the driver: the size of the largest group.
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
     quota = sizes.select(group, F.ceil(F.col("_n") * F.lit(fraction)).cast("long").alias("_need"))
     undecided = hashed.join(quota, group)
     chosen: list[DataFrame] = []
-    levels = radix_levels(largest, leaf_rows)
-    for level in range(levels):
+    for level in range(LEVELS):
         s = _slice(F.col("_h"), level)
         cur = undecided.withColumn("_s", s)
         hist = cur.groupBy(group, "_s").agg(F.count(F.lit(1)).alias("_c"))
@@ -102,8 +88,8 @@ def stratified_sample(df: DataFrame, group: str, key: str, fraction: float = 0.0
         undecided = (kept.where(F.col("_s") == F.col("_bs"))
                      .withColumn("_need", F.col("_need") - F.col("_before"))
                      .select(*cols, "_h", "_need"))
-    # Undecided rows agree on the first ``levels`` slices; rank them by the rest of the hash.
-    rest = [_slice(F.col("_h"), lv) for lv in range(levels, 4)]
+    # Undecided rows agree on the first ``LEVELS`` slices; rank them by the rest of the hash.
+    rest = [_slice(F.col("_h"), lv) for lv in range(LEVELS, 4)]
     last = Window.partitionBy(group).orderBy(*rest, F.col(key))
     chosen.append(undecided.withColumn("_rn", F.row_number().over(last))
                   .where(F.col("_rn") <= F.col("_need")).select(*cols))
