@@ -44,6 +44,33 @@ def test_import_quarantines_malformed_lines(spark, scratch):
     assert [out[k][1] for k in (2, 3, 4)] == ["rejected"] * 3
 
 
+def test_imported_contacts_have_typed_values_or_a_reason(spark, scratch):
+    # Made-up lines: good ones, then one fault each.
+    lines = ['"12","3","4","2026-02-05","45","Phone","9"', '"12","3","4","2026-02-05","45","","0"', '"12","3","4","2026-02-05","45","Video",""',
+             '"0","3","4","2026-02-05","45","Phone","9"', '"12","","4","2026-02-05","45","Phone","9"', '"12","3","x","2026-02-05","45","Phone","9"',
+             '"12","3","4","2026-02-30","45","Phone","9"', '"12","3","4","2026-02-05","0","Phone","9"', '"12","3","4","2026-02-05","1h","Phone","9"', '"']
+    path = f"{scratch}/contacts.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join([",".join(imports.CONTACT_LAYOUT), *lines]) + "\n")
+    found = imports.import_contacts(csv_io.read_csv_records(spark, path, imports.CONTACT_LAYOUT)).orderBy("line_no")
+    day, columns = dt.date(2026, 2, 5), ("client_id", "program_id", "service_id", "service_date", "duration_minutes", "service_mode", "staff_id")
+    out = rows(found.select("line_no", "status", *columns))
+    assert out[:3] == [(1, "accepted", 12, 3, 4, day, 45, "Phone", 9), (2, "accepted", 12, 3, 4, day, 45, None, None),
+                       (3, "accepted", 12, 3, 4, day, 45, "Video", None)]
+    assert out[3:] == [(n, "rejected", *[None] * 7) for n in range(4, 11)]
+    assert [r.reason is not None for r in found.collect()] == [False] * 3 + [True] * 7
+
+
+def test_program_export_writes_rows_as_shown(spark, scratch):
+    kpis = spark.createDataFrame([(5, 'Night "Owl", East', dt.date(2026, 3, 1), 4, 10, 95), (6, None, dt.date(2026, 2, 1), 1, 2, None)],
+                                 "program_id bigint, program_name string, month_start date, unique_clients_served bigint, "
+                                 "total_contacts bigint, total_minutes bigint")
+    pack.export_program(kpis.coalesce(1), f"{scratch}/programs")
+    assert rows(csv_io.csv_lines(spark, f"{scratch}/programs").orderBy("line_no")) == [
+        (1, '"program_name","month_start","unique_clients_served","total_contacts","total_minutes"'),
+        (2, '"Night ""Owl"", East","2026-03-01","4","10","95"'), (3, '"","2026-02-01","1","2",""')]
+
+
 def test_json_records_round_trip(spark, small, scratch):
     reqs = jobs.load(spark, small, "api_requests")
     records = json_lines.contact_records(reqs)
