@@ -1,27 +1,40 @@
-"""Quality rules for texts: word statistics and compression bands.
+"""Quality rules for texts: word statistics and compression ratios.
 
 Repetitive text compresses far better than prose of its length, random or encoded
-text far worse.  How well prose compresses depends on its length, so each length
-class has its own band of allowed ratios.  The whole text is judged, and fixed chunks
-of a longer text too, so a repetitive or random stretch in an ordinary text counts.
+text far worse.  How well prose compresses depends on its length and its script, so
+texts are compared with their own kind: lengths within half a power of two and equally
+many bytes a character.  The ratios of all texts of a kind set its limits, three
+interquartile ranges beyond the quartiles; copies of a text count once.  Fixed limits hold
+besides, and alone for kinds of few texts.  The whole text is judged, and fixed chunks of
+a longer text too, so a repetitive or random stretch in an ordinary text counts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from math import log2
 
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: (bytes below, least ratio, largest ratio) of plain size to zstandard size, by length.
-#: Short texts carry the frame's fixed cost, so their ratios start below 1.
-BANDS = ((64, 0.0, 2.5), (256, 0.55, 3.5), (1024, 0.95, 4.0), (4096, 1.2, 5.0), (float("inf"), 1.3, 6.0))
+from casework.llm.staging import staged
+
+#: (bytes below, least ratio, largest ratio) of plain size to zstandard size for any text.
+#: The least ratios lie above those of base64 text, which are 1.2 at 500 bytes and 1.36 from 4096.
+BANDS = ((64, 0.0, 2.0), (128, 0.8, 2.2), (256, 1.0, 2.4), (512, 1.22, 2.7), (1024, 1.32, 3.0), (4096, 1.37, 3.5), (float("inf"), 1.4, 5.0))
+#: Texts of a kind from which their ratios set its limits, and interquartile ranges from the quartiles to these.
+ENOUGH = 50
+RANGES = 3.0
+#: The smallest interquartile range that counts, as a share of the upper quartile.
+LEAST_RANGE = 0.02
+#: Ratios are told apart up to this one.
+LARGEST = 10.0
 #: Bytes of a chunk; a shorter remainder is judged with the chunk before it.
 CHUNK = 16384
-#: Share of a text's chunks that may lie outside their band.
+#: Share of a text's chunks that may lie outside their limits.
 BAD_CHUNKS = 0.25
 LEVEL = 3
 
@@ -48,40 +61,53 @@ def repeated_lines(raw: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def in_band(size: int, ratio: float, bands: tuple = BANDS) -> bool:
-    """Whether a text of ``size`` bytes may compress by ``ratio``."""
-    low, high = next((low, high) for below, low, high in bands if size < below)
-    return low <= ratio <= high
+def kind_of(size: int, width: int) -> int:
+    """The kind of a text of ``size`` bytes with ``width`` bytes a character."""
+    return 4 * int(2 * log2(size)) + width
 
 
-def compression(raw: bytes, compressor: zstandard.ZstdCompressor, chunk: int = CHUNK) -> tuple[float, float]:
-    """Ratio of the whole text, and the share of its chunks outside their band."""
+def compression(raw: bytes, characters: int, compressor: zstandard.ZstdCompressor, chunk: int = CHUNK) -> tuple[list[int], list[float]]:
+    """Kinds and ratios of the whole text and, if there is more than one, of its chunks."""
     if not raw:
-        return 1.0, 0.0
-    ratio = len(raw) / len(compressor.compress(raw))
+        return [], []
     cuts = [*range(0, max(1, len(raw) - chunk + 1), chunk), len(raw)]
-    if len(cuts) == 2:
-        return ratio, float(not in_band(len(raw), ratio))
-    parts = [raw[start:end] for start, end in zip(cuts, cuts[1:])]
-    bad = sum(not in_band(len(part), len(part) / len(compressor.compress(part))) for part in parts)
-    return ratio, bad / len(parts)
+    parts = [raw, *(raw[start:end] for start, end in zip(cuts, cuts[1:]) if len(cuts) > 2)]
+    width = min(3, round(len(raw) / characters))
+    return [kind_of(len(part), width) for part in parts], [len(part) / len(compressor.compress(part)) for part in parts]
 
 
 def measured(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
-    """The statistics and the verdict of one text, in the order of :data:`COLUMNS`."""
+    """The statistics of one text, in the order of :data:`MEASURED`."""
     raw = (text or "").encode("utf-8", "surrogatepass")
     words = raw.split()
     spaces = len(raw) - len(raw.translate(None, SPACE))
     symbols = len(raw) - len(raw.translate(None, SYMBOLS))
     repeats = repeated_words(words)
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
-    ratio, bad_chunks = compression(raw, compressor)
-    kept = not failed and in_band(len(raw), ratio) and bad_chunks <= BAD_CHUNKS
-    return len(words), len(text or "") - spaces, symbols, repeated_lines(raw), repeats, failed, kept, ratio, bad_chunks
+    return (len(words), len(text or "") - spaces, symbols, repeated_lines(raw), repeats, failed,
+            *compression(raw, len(text or ""), compressor))
 
 
-COLUMNS = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-           "base_failed boolean, kept boolean, compression_ratio double, bad_chunks double")
+def limits_of(kind: int, texts: int, quartiles: list[float]) -> tuple[float, float]:
+    """The least and largest ratio allowed to a kind of text, from the quartiles of its ``texts``."""
+    low, high = next((low, high) for below, low, high in BANDS if 2 ** (kind // 4 / 2) < below)
+    if texts < ENOUGH:
+        return low, high
+    reach = RANGES * max(quartiles[1] - quartiles[0], LEAST_RANGE * quartiles[1])
+    return max(low, quartiles[0] - reach), min(high, quartiles[1] + reach)
+
+
+def ratio_limits(texts: DataFrame) -> dict[int, tuple[float, float]]:
+    """Limits of each kind that occurs; ``texts`` has text_hash, kinds and ratios."""
+    ratio = F.round(F.least("piece.ratios", F.lit(LARGEST)), 3)  # few distinct values, so exact quartiles stay small
+    rows = (texts.select("text_hash", "kinds", "ratios").dropDuplicates(["text_hash"])
+            .select(F.explode(F.arrays_zip("kinds", "ratios")).alias("piece"))
+            .groupBy(F.col("piece.kinds").alias("kind")).agg(F.count("*").alias("texts"), F.percentile(ratio, F.array(F.lit(0.25), F.lit(0.75))).alias("quartiles")))
+    return {row.kind: limits_of(*row) for row in rows.collect()}
+
+
+MEASURED = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
+            "base_failed boolean, kinds array<int>, ratios array<double>")
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,17 +116,28 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Words are separated by ASCII white space.  A text fails at once with fewer than 50
     words or when more than half of its words lie in repeated three-word windows; a
     NULL text is empty and fails.  The other texts are kept when their compression
-    ratios lie in the bands.
+    ratios lie within the limits of their kind.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         compressor = zstandard.ZstdCompressor(level=LEVEL)
-        names = [column.split()[0] for column in COLUMNS.split(", ")]
+        names = [column.split()[0] for column in MEASURED.split(", ")]
         for batch in batches:
             result = pd.DataFrame([measured(text, compressor) for text in batch["text"]], columns=names)
             result.insert(0, "id", batch["id"].to_numpy())
+            result.insert(1, "text_hash", batch["text_hash"].to_numpy())
             yield result
 
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInPandas(judge, f"id {kind}, {COLUMNS}").withColumnRenamed("id", id_col))
+    texts = staged(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+                   .mapInPandas(measure, f"id {kind}, text_hash bigint, {MEASURED}"), "quality")
+    limits = ratio_limits(texts)
+    table = F.create_map(*(F.lit(value) if at == 0 else F.array(*map(F.lit, value)) for item in limits.items() for at, value in enumerate(item))) \
+        if limits else F.lit(None).cast("map<int, array<double>>")
+    outside = F.transform(F.arrays_zip("kinds", "ratios"), lambda piece: (~piece["ratios"].between(table[piece["kinds"]][0], table[piece["kinds"]][1])).cast("int"))
+    chunks = F.when(F.size("outside") > 1, F.slice("outside", 2, F.size("outside") - 1)).otherwise(F.col("outside"))
+    bad = F.aggregate(chunks, F.lit(0), lambda total, one: total + one) / F.greatest(F.size(chunks), F.lit(1))
+    return (texts.withColumn("outside", outside).withColumn("bad_chunks", bad)
+            .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    (~F.col("base_failed") & (F.get("outside", F.lit(0)) == 0) & (F.col("bad_chunks") <= BAD_CHUNKS)).alias("kept"),
+                    F.coalesce(F.get("ratios", F.lit(0)), F.lit(1.0)).alias("compression_ratio"), "bad_chunks"))

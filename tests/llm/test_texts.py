@@ -1,5 +1,6 @@
 """Text operators against other libraries, plain rules and small made-up texts."""
 
+import base64
 import os
 import re
 import zlib
@@ -78,6 +79,22 @@ def test_quality_counts(spark):
     assert [r.kept for r in rows] == [False, False, True, False] and rows[1].word_chars == 10
 
 
+def test_compression_alone_rejects_encoded_and_repetitive_texts(spark):
+    # All texts are made up for the test, the encoded and the padded ones too.
+    rng = np.random.default_rng(3)
+    common = ["".join(rng.choice(list("etaoinshrdlu"), n)) for n in rng.integers(2, 9, 400)]
+    prose = [" ".join(rng.choice(common, 450)) for _ in range(80)]
+    grouped = lambda text: " ".join(text[at:at + 8] for at in range(0, len(text), 8))
+    encoded = [grouped(base64.b64encode(rng.bytes(size)).decode()) for size in (450, 2000, 6000)]
+    padded = " ".join(f"{word}{'=-' * 12}" for word in rng.choice(common, 90))
+    texts = prose + encoded + [grouped(rng.bytes(1100).hex()), padded]
+    rows = judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in rows) and sum(r.kept for r in rows[:80]) >= 79
+    assert [r.kept for r in rows[80:]] == [False] * 5
+    few = judge_quality(spark.createDataFrame(list(enumerate([prose[0], *encoded])), "doc_id bigint, text string"))
+    assert [r.kept for r in few.orderBy("doc_id").collect()] == [True, False, False, False]
+
+
 def test_toxic_words_and_their_misspellings_are_learned(spark):
     rng = np.random.default_rng(2)
     word = lambda: "".join(rng.choice(list("aeioulnrst"), 6))
