@@ -7,10 +7,11 @@ a licence, and from notices that name no known licence, which make up the class
 family is believed; below it the paragraph is ``unknown`` too.  A prediction counts as
 confirmed when the paragraph holds most of the word pairs of one of the family's names.
 
-Only n-grams with a word that is rare in the corpus are features.  A paragraph without
-such a word has nothing that speaks for a licence, so it is passed over exactly, and the
-heavier steps see few rows.  Rare words are told from a sample of ``BACKGROUND``
-documents.  Everything runs on Spark's own expressions and Spark ML.
+Only n-grams with a telling word are features.  Names made of ordinary words (MIT is
+German for with) are telling as phrases only.  A paragraph without a telling word has
+nothing that speaks for a licence, so it is passed over, and the heavier steps see few
+rows.  Telling words are fixed, so what is found in a text never depends on the other
+texts.  Everything runs on Spark's own expressions and Spark ML.
 
 Paragraphs are lines.  NULL and empty texts have none, so they give no row.
 """
@@ -24,8 +25,6 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Documents whose words count as ordinary, at most.
-BACKGROUND = 500
 #: Share of a name's word pairs that confirms a prediction.
 CONFIRMED = 0.6
 UNKNOWN = "unknown"
@@ -52,20 +51,39 @@ WORDINGS = ["Licensed under {}.", "Released under the {}.", "This work is licens
             "{}", "You may use this file under the {}.", "License: {}", "The code is covered by the {}.", "Published under the {}."]
 
 
+#: Names that are telling as phrases only, and the word that stands for each.
+PHRASES = {
+    r"\bmit(?=(?:\W+x11)?\W+(?:software\W+)?licen[cs])|(?<=\bunder |\bunder the |\blicen[cs]e: )mit\b(?=\W*(?:$|[\n.,;)]))|(?<=\bexpat \()mit\b": "mitlicense",
+    r"\bapache(?=\W+(?:software\W+)?licen[cs]|\W+(?:v|version\W+)?[12]\.[01]\b)": "apachelicense",
+    r"\bmozilla\W+public\b": "mozillapublic",
+    r"\bcreative\W+commons\b": "creativecommons",
+    r"\bcc\W?by\b": "ccby",
+    r"\b([al]?gpl)v(?=[0-9])": "$1 v",
+}
+#: Words that speak for a licence wherever they stand.
+TELLING = ["license", "licence", "licensed", "licenced", "licenses", "licences", "licensing", "gnu", "gpl", "lgpl", "agpl", "bsd", "mpl", "cc0",
+           *(word for word in PHRASES.values() if word.isalpha())]
+#: What every text with a telling word holds; a quick first look.
+CANDIDATE = r"licen[cs]|gpl|\b(?:gnu|bsd|mpl|cc0|mit|apache|mozilla|creative|cc\W?by)\b"
+
+
 def literal_table(spark: SparkSession, rows: list[dict], shape: str) -> DataFrame:
     """A small table written into the query itself."""
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{shape}>>")))
 
 
 def words_of(text: Column) -> Column:
-    """Lower-cased words; versions such as 2.0 stay whole."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([a-z0-9]+(?:\.[0-9]+)*)"), 1)
+    """Lower-cased words; versions such as 2.0 stay whole, and a phrase of :data:`PHRASES` is one word."""
+    text = F.lower(text)
+    for phrase, word in PHRASES.items():
+        text = F.regexp_replace(text, phrase, word)
+    return F.regexp_extract_all(text, F.lit(r"([a-z0-9]+(?:\.[0-9]+)*)"), 1)
 
 
-def ngrams_of(words: str, rare: str) -> Column:
-    """Distinct n-grams of one to three words that hold at least one of the ``rare`` words."""
+def ngrams_of(words: str, telling: str) -> Column:
+    """Distinct n-grams of one to three words that hold at least one of the ``telling`` words."""
     return F.expr(f"""array_distinct(flatten(transform(array(1, 2, 3), n -> transform(
-        filter(transform({words}, (w, i) -> slice({words}, i + 1, n)), g -> size(g) = n and arrays_overlap(g, {rare})),
+        filter(transform({words}, (w, i) -> slice({words}, i + 1, n)), g -> size(g) = n and arrays_overlap(g, {telling})),
         g -> concat_ws(' ', g)))))""")
 
 
@@ -76,22 +94,12 @@ def notices(spark: SparkSession) -> DataFrame:
     return literal_table(spark, rows, "family: string, held_out: boolean, text: string").withColumn("words", words_of(F.col("text")))
 
 
-def rare_words(docs: DataFrame, text_col: str) -> list[str]:
-    """Words of the notices that a sample of the corpus lacks once its licence lines are set aside."""
-    spark = docs.sparkSession
-    used = notices(spark).select(F.explode("words").alias("word")).distinct()
-    sample = docs.select(F.col(text_col).alias("text")).filter("text is not null").limit(BACKGROUND)
-    lines = sample.select(F.explode(F.split("text", "\n")).alias("line")).filter(~F.lower("line").rlike("licen[cs]e|copyright"))
-    ordinary = lines.select(F.explode(words_of(F.col("line"))).alias("word")).distinct()
-    return sorted(row.word for row in used.join(ordinary, "word", "left_anti").collect())
-
-
 class LicenseModel:
     """The fitted classifier as tables of weights, and its threshold."""
 
-    def __init__(self, spark: SparkSession, rare: list[str]):
-        self.rare = F.array(*map(F.lit, rare)) if rare else F.array().cast("array<string>")
-        rows = notices(spark).withColumn("rare", self.rare).withColumn("ngrams", ngrams_of("words", "rare"))
+    def __init__(self, spark: SparkSession):
+        self.telling = F.array(*map(F.lit, TELLING))
+        rows = notices(spark).withColumn("telling", self.telling).withColumn("ngrams", ngrams_of("words", "telling"))
         self.families = sorted(NAMES)
         rows = rows.withColumn("label", (F.array_position(F.array(*map(F.lit, self.families)), F.col("family")) - 1).cast("double"))
         training = rows.filter("not held_out")
@@ -123,12 +131,13 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     name's word pairs found in the paragraph.
     """
     spark = docs.sparkSession
-    model = LicenseModel(spark, rare_words(docs, text_col))
+    model = LicenseModel(spark)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = (texts.filter(F.arrays_overlap(words_of(F.col("text")), model.rare))
+    lines = (texts.filter(F.lower("text").rlike(CANDIDATE))
              .select("row", "id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-             .withColumn("words", words_of(F.col("text"))).withColumn("rare", model.rare)
-             .filter(F.arrays_overlap("words", "rare")).withColumn("ngrams", ngrams_of("words", "rare")))
+             .filter(F.lower("text").rlike(CANDIDATE))
+             .withColumn("words", words_of(F.col("text"))).withColumn("telling", model.telling)
+             .filter(F.arrays_overlap("words", "telling")).withColumn("ngrams", ngrams_of("words", "telling")))
     keys = ["row", "id", "paragraph", "text", "words"]
     family = F.when(F.col("probability") > model.threshold, F.col("predicted")).otherwise(UNKNOWN)
     found = model.probabilities(lines, keys).withColumn("family", family)

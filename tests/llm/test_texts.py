@@ -140,3 +140,11 @@ def test_licences(spark):
     found = {(r.doc_id, r.paragraph): (r.family, r.confirmed) for r in scan_licenses(docs).collect()}
     assert found[0, 1] == ("mit", True) and found[1, 0] == ("apache", True) and found[4, 0] == ("lgpl", True)
     assert all(id not in (2, 3) for id, _ in found)
+
+
+def test_licences_are_found_whatever_the_other_texts_say(spark):
+    notices = ["Distributed under GNU GPL v3", "CC BY-SA 4.0", "Released under MIT.", "GPLv3"]
+    texts = ["Der Fluss kommt mit dem Regen.\nMit und."] * 3 + notices * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.family for r in scan_licenses(docs).collect()}
+    assert found == {3 + at: family for at, family in enumerate(["gpl", "cc-by-sa", "mit", "gpl"] * 2)}
