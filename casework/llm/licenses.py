@@ -5,7 +5,8 @@ families apart.  It learns from notices, every usual wording combined with every
 a licence, and from notices that name no known licence, which make up the class
 ``unknown``.  Wordings left out of the training calibrate the probability from which a
 family is believed; below it the paragraph is ``unknown`` too.  A prediction counts as
-confirmed when the paragraph holds most of the word pairs of one of the family's names.
+confirmed when the paragraph holds most of the word pairs of one of the family's names
+or of a passage of its licence text; such passages are training examples too.
 
 Only n-grams with a telling word are features.  Names made of ordinary words (MIT is
 German for with) are telling as phrases only.  A paragraph without a telling word has
@@ -13,7 +14,9 @@ nothing that speaks for a licence, so it is passed over, and the heavier steps s
 rows.  Telling words are fixed, so what is found in a text never depends on the other
 texts.  Everything runs on Spark's own expressions and Spark ML.
 
-Paragraphs are lines.  NULL and empty texts have none, so they give no row.
+A paragraph ends at a blank line, at a line end that also ends a sentence, and before a line
+that starts a notice or a name, so wrapped names stay whole and neighbouring notices apart.
+NULL and empty texts have no paragraphs, so they give no row.
 """
 
 from __future__ import annotations
@@ -50,21 +53,62 @@ WORDINGS = ["Licensed under {}.", "Released under the {}.", "This work is licens
             "This program is free software under the terms of the {}.", "See the {} for details.", "Available under a {}.",
             "{}", "You may use this file under the {}.", "License: {}", "The code is covered by the {}.", "Published under the {}."]
 
+#: Characteristic passages of the licence texts and their standard headers, by family.
+PASSAGES = {
+    "apache": ["you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+               "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS",
+               "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license"],
+    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+            "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+            "distribute, sublicense, and/or sell copies of the Software",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation",
+            "may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "gpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+            "as published by the Free Software Foundation",
+            "The GNU General Public License is a free, copyleft license for software and other kinds of works"],
+    "lgpl": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+             "as published by the Free Software Foundation",
+             "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License"],
+    "agpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+             "as published by the Free Software Foundation",
+             "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+             "specifically designed to ensure cooperation with the community in the case of network server software"],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+            "If a copy of the MPL was not distributed with this file, You can obtain one at"],
+    "cc-by": ["You are free to copy and redistribute the material in any medium or format for any purpose, even commercially"],
+    "cc-by-sa": ["If you remix, transform, or build upon the material, you must distribute your contributions under the same license as the original"],
+    "cc-by-nc": ["You may not use the material for commercial purposes"],
+    "cc0": ["has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"],
+}
+#: Line ends at which a paragraph ends; each match is one line end.
+BREAK = (r"(?i)(?<=[.!?][ \t\r]{0,3})\n|\n(?=[ \t\r]*(?:\n|$))|(?<=\n[ \t\r]{0,9})\n|\n(?=[ \t*#/-]*(?:(?:licen[cs]ed|released|distributed|published|available) under"
+         r"|licen[cs]e:|permission is|redistribution|this (?:program|library|work|source|software) is|(?:gnu|mit|apache|bsd|mozilla|creative commons|cc0?)\b))")
 
 #: Names that are telling as phrases only, and the word that stands for each.
 PHRASES = {
-    r"\bmit(?=(?:\W+x11)?\W+(?:software\W+)?licen[cs])|(?<=\bunder |\bunder the |\blicen[cs]e: )mit\b(?=\W*(?:$|[\n.,;)]))|(?<=\bexpat \()mit\b": "mitlicense",
+    r"\bmit(?=(?:\W+x11)?\W+(?:software\W+)?licen[cs])|(?<=\bunder |\bunder the |\blicen[cs]e: )mit\b(?=\W*(?:$|[.,;)]))|(?<=\bexpat \()mit\b": "mitlicense",
     r"\bapache(?=\W+(?:software\W+)?licen[cs]|\W+(?:v|version\W+)?[12]\.[01]\b)": "apachelicense",
     r"\bmozilla\W+public\b": "mozillapublic",
     r"\bcreative\W+commons\b": "creativecommons",
     r"\bcc\W?by\b": "ccby",
     r"\b([al]?gpl)v(?=[0-9])": "$1 v",
+    r"\bhereby\W+granted\b": "herebygranted",
+    r"\b(?:source and binary forms|source code must retain|binary form must reproduce|endorse or promote products)\b": "redistributionterms",
+    r"\b(?:above copyright notice|without restriction, including)\b": "copyrightterms",
+    r"\bredistribute the material\b": "sharematerial",
+    r"\bbuild upon the material\b": "adaptmaterial",
+    r"\bthe material for commercial\b": "sellmaterial",
+    r"\bdedicated the work\b": "dedicatedwork",
 }
 #: Words that speak for a licence wherever they stand.
-TELLING = ["license", "licence", "licensed", "licenced", "licenses", "licences", "licensing", "gnu", "gpl", "lgpl", "agpl", "bsd", "mpl", "cc0",
+TELLING = ["license", "licence", "sublicense", "licensed", "licenced", "licenses", "licences", "licensing", "gnu", "gpl", "lgpl", "agpl", "bsd", "mpl", "cc0",
            *(word for word in PHRASES.values() if word.isalpha())]
 #: What every text with a telling word holds; a quick first look.
-CANDIDATE = r"licen[cs]|gpl|\b(?:gnu|bsd|mpl|cc0|mit|apache|mozilla|creative|cc\W?by)\b"
+CANDIDATE = r"licen[cs]|gpl|\b(?:gnu|bsd|mpl|cc0|mit|apache|mozilla|creative|cc\W?by)\b" \
+    r"|hereby\W+granted|source and binary forms|source code must|binary form must|endorse or promote|copyright notice|without restriction|the material|dedicated the work"
 
 
 def literal_table(spark: SparkSession, rows: list[dict], shape: str) -> DataFrame:
@@ -74,7 +118,7 @@ def literal_table(spark: SparkSession, rows: list[dict], shape: str) -> DataFram
 
 def words_of(text: Column) -> Column:
     """Lower-cased words; versions such as 2.0 stay whole, and a phrase of :data:`PHRASES` is one word."""
-    text = F.lower(text)
+    text = F.regexp_replace(F.lower(text), r"\s+", " ")
     for phrase, word in PHRASES.items():
         text = F.regexp_replace(text, phrase, word)
     return F.regexp_extract_all(text, F.lit(r"([a-z0-9]+(?:\.[0-9]+)*)"), 1)
@@ -88,12 +132,20 @@ def ngrams_of(words: str, telling: str) -> Column:
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """(family, held_out, words) of every wording with every name."""
+    """(family, held_out, words) of every wording with every name, and of every passage in several wordings."""
     rows = [{"family": family, "held_out": place % 4 == 3, "text": wording.format(name)}
             for family, names in NAMES.items() for name in names for place, wording in enumerate(WORDINGS)]
+    rows += [{"family": family, "held_out": False, "text": wording.format(passage)}
+             for family, passages in PASSAGES.items() for passage in passages for wording in ("{}", "{}.", "# {}", "{}:")]
     return literal_table(spark, rows, "family: string, held_out: boolean, text: string").withColumn("words", words_of(F.col("text")))
 
 
+def line_of(parts: Column, at: Column) -> Column:
+    """The line on which part ``at`` starts: one line end before each part, and those within the earlier parts."""
+    within = lambda part: F.length(part) - F.length(F.replace(part, F.lit("\n"), F.lit("")))
+    return at + F.aggregate(F.slice(parts, F.lit(1), at), F.lit(0), lambda lines, part: lines + within(part))
+
+
 class LicenseModel:
     """The fitted classifier as tables of weights, and its threshold."""
 
@@ -127,22 +179,24 @@ class LicenseModel:
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence statements: (id, paragraph, text, family, probability, template_match, confirmed).
 
-    ``paragraph`` counts lines from 0; ``template_match`` is the largest share of a
+    ``paragraph`` is the line, counted from 0, on which the paragraph starts; ``template_match`` is the largest share of a
     name's word pairs found in the paragraph.
     """
     spark = docs.sparkSession
     model = LicenseModel(spark)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = (texts.filter(F.lower("text").rlike(CANDIDATE))
-             .select("row", "id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-             .filter(F.lower("text").rlike(CANDIDATE))
+             .select("row", "id", F.split("text", BREAK).alias("parts"))
+             .select("row", "id", F.inline(F.filter(F.transform("parts", lambda part, at: F.struct(at.alias("at"), part.alias("text"))),
+                                                    lambda part: F.lower(part["text"]).rlike(CANDIDATE))), "parts")
+             .select("row", "id", line_of(F.col("parts"), F.col("at")).alias("paragraph"), "text")
              .withColumn("words", words_of(F.col("text"))).withColumn("telling", model.telling)
              .filter(F.arrays_overlap("words", "telling")).withColumn("ngrams", ngrams_of("words", "telling")))
     keys = ["row", "id", "paragraph", "text", "words"]
     family = F.when(F.col("probability") > model.threshold, F.col("predicted")).otherwise(UNKNOWN)
     found = model.probabilities(lines, keys).withColumn("family", family)
     pairs = lambda words: F.expr(f"filter(transform({words}, (w, i) -> concat_ws(' ', slice({words}, i + 1, 2))), (p, i) -> i + 1 < size({words}))")
-    names = literal_table(spark, [{"family": family, "name": name} for family, names in NAMES.items() if family != UNKNOWN for name in names],
+    names = literal_table(spark, [{"family": family, "name": name} for family in NAMES if family != UNKNOWN for name in NAMES[family] + PASSAGES[family]],
                           "family: string, name: string").withColumn("name_words", words_of(F.col("name")))
     templates = names.select("family", F.array_distinct(pairs("name_words")).alias("pairs")).groupBy("family").agg(F.collect_list("pairs").alias("templates"))
     share = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, F.col("found"))) / F.size(t)))

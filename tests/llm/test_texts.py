@@ -148,3 +148,12 @@ def test_licences_are_found_whatever_the_other_texts_say(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id: r.family for r in scan_licenses(docs).collect()}
     assert found == {3 + at: family for at, family in enumerate(["gpl", "cc-by-sa", "mit", "gpl"] * 2)}
+
+
+def test_licence_texts_and_wrapped_names(spark):
+    texts = ["A tool.\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+             "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+             "Rivers rise\nin spring.\nCovered by the GNU Lesser General\nPublic License", "Released under the MIT License\nLicensed under CC BY 4.0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(r.doc_id, r.paragraph): (r.family, r.confirmed) for r in scan_licenses(docs).collect()}
+    assert found == {(0, 2): ("mit", True), (1, 0): ("bsd", True), (2, 2): ("lgpl", True), (3, 0): ("mit", True), (3, 1): ("cc-by", True)}
