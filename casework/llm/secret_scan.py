@@ -4,7 +4,7 @@ Strong patterns stand on their own: a value assigned to a name such as ``token``
 access key id, a long hexadecimal string.  A weak candidate (a short password, a
 mixed 40-character string) is common in harmless text, so it is reported only when a
 complementary part, an access identifier or an endpoint, lies in the same scope: the
-stretch of text around it up to the next blank line, at most ``SCOPE`` characters.
+block of text around it between blank lines, however long.
 Parts and scopes are joined as intervals in one sweep over their sorted positions.
 
 A NULL text is empty and has no secrets.  Positions count code points, ends are exclusive.
@@ -20,8 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Characters between a weak candidate and a complementary part, at most.
-SCOPE = 300
 MASK = "[secret]"
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -35,6 +33,8 @@ HEX_RUNS = bytes(49 if chr(b) in "0123456789abcdef" else 48 for b in range(256))
 IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|client_?id|account|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{2,}""",
                         re.IGNORECASE | re.ASCII)
 IDENTIFIER_NAMES = (b"akia", b"user", b"login", b"client", b"account", b"access")
+ENDPOINT_NAMES = (b"host", b"server", b"endpoint", b"url", b"://")
+BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
 ENDPOINT = re.compile(r"""\b(?:(?:host|server|endpoint|url)["']?\x20*[:=]\x20*["']?[\w.-]{4,}|[a-z][a-z0-9+]{1,9}://[\w.-]{4,})""",
                       re.IGNORECASE | re.ASCII)
 WEAK = re.compile(r"""\b(?:pwd|pass|passphrase|passwd|password|secret|token|private_?key|auth)["']?\x20*[:=]\x20*["']?([^\s"',;]{4,})""",
@@ -42,7 +42,7 @@ WEAK = re.compile(r"""\b(?:pwd|pass|passphrase|passwd|password|secret|token|priv
 BARE = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
 MIXED = tuple(re.compile(kind) for kind in ("[a-z]", "[A-Z]", "[0-9]"))
 
-#: Start, end, kind, and for weak spans the start of the identifier they belong to.
+#: Start, end, kind, and for weak spans the start of the identifier or endpoint they belong to.
 Span = tuple[int, int, str, int | None]
 ORDER = {kind: place for place, kind in enumerate(("assign", "access", "hex", "weak"))}
 
@@ -65,33 +65,36 @@ def first_within(starts: list[int], low: int, high: int) -> int | None:
     return starts[at] if at < len(starts) and starts[at] < high else None
 
 
-def linked_spans(text: str, raw: bytes, strong: list[Span], scope: int = SCOPE) -> list[Span]:
+def linked_spans(text: str, raw: bytes, strong: list[Span]) -> list[Span]:
     """Weak candidates whose scope also holds their complementary parts.
 
-    A value assigned to a name needs an access identifier.  A bare mixed string needs
-    an access key id, or another identifier together with an endpoint.
+    A value assigned to a name needs an access identifier or an endpoint.  A bare mixed
+    string needs an access key id, or another identifier together with an endpoint.
     """
     lower = raw.lower()
-    if not any(name in lower for name in IDENTIFIER_NAMES):
+    if not any(name in lower for name in IDENTIFIER_NAMES + ENDPOINT_NAMES):
+        return []
+    weak = [(*m.span(1), False) for m in WEAK.finditer(text)]
+    weak += [(*m.span(), True) for m in BARE.finditer(text) if all(kind.search(m[0]) for kind in MIXED)]
+    if not weak:
         return []
     keys = sorted(start for start, _, kind, _ in strong if kind == "access")
     names = sorted([*keys, *(m.start() for m in IDENTIFIER.finditer(text))])
-    if not names:
-        return []
     endpoints = [m.start() for m in ENDPOINT.finditer(text)]
-    weak = [(*m.span(1), False) for m in WEAK.finditer(text)]
-    weak += [(*m.span(), True) for m in BARE.finditer(text) if all(kind.search(m[0]) for kind in MIXED)]
+    blanks = [0, *(m.start() for m in BLANK_LINE.finditer(text)), len(text)]
     taken, found = sorted(span[:2] for span in strong), []
     for start, end, bare in sorted(weak):
         before = bisect_left(taken, (end,))
         if before and taken[before - 1][1] > start:
             continue
-        low = max(start - scope, text.rfind("\n\n", max(0, start - scope), start))
-        stop = text.find("\n\n", end, end + scope)
-        high = stop if stop >= 0 else end + scope
-        partner = first_within(names, low, high)
-        if bare and first_within(endpoints, low, high) is None:
+        low, high = blanks[max(0, bisect_left(blanks, start) - 1)], blanks[bisect_left(blanks, end)]
+        partner, endpoint = first_within(names, low, high), first_within(endpoints, low, start)
+        if endpoint is None:
+            endpoint = first_within(endpoints, end, high)
+        if bare and endpoint is None:
             partner = first_within(keys, low, high)
+        if partner is None and not bare:
+            partner = endpoint
         if partner is not None:
             found.append((start, end, "weak", partner))
     return found
@@ -121,7 +124,7 @@ def masked(text: str | None, spans: list[Span]) -> str | None:
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: (id, spans), an array of (start, end, kind, partner).
 
-    ``partner`` is where the access identifier linked to a weak span starts, else NULL.
+    ``partner`` is where the identifier or endpoint linked to a weak span starts, else NULL.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 

@@ -67,6 +67,9 @@ def test_secrets(spark):
     weak = "user=anna pwd=hunter2"
     assert [weak[s[0]:s[1]] for s in secret_spans(weak)] == ["hunter2"]
     assert secret_spans("pwd=hunter2") == [] == secret_spans("user=anna\n\n" + "pwd=hunter2")
+    found = lambda text: [text[s[0]:s[1]] for s in secret_spans(text)]
+    assert found('{"user": "anna", ' + '"n": 1, ' * 90 + '"pwd": "hunter2"}') == ["hunter2"] == found("host=db.example.com pwd=hunter2")
+    assert found("host=db.example.com\n \npwd=hunter2") == [] == found("pwd=https://example.com")
     assert masked(weak, secret_spans(weak)) == "user=anna pwd=[secret]"
     assert scan_secrets(spark.createDataFrame([(1, None)], "doc_id bigint, text string")).first().spans == []
 
