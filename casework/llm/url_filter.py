@@ -8,7 +8,9 @@ seen, the shorter ones fill the rest.  Any other URL is blocked when the log-lik
 ratio of the two models, divided by the URL's length, passes a threshold calibrated on
 a fifth of the examples that the counts leave out.
 
-N-gram counts cover all examples and are summed by Spark in a hash table of fixed size.
+N-gram counts cover all examples and lie in a Spark table that grows with them, keyed by
+the n-gram itself.  The last character of a window of ``ORDER`` + 1 is rated once for each
+distinct window, and a URL's ratio is the mean over its windows.
 A NULL URL, or one without ``://``, has an empty host and path; an empty text is
 allowed, as is every URL when the examples lack one of the two verdicts.
 """
@@ -16,22 +18,23 @@ allowed, as is every URL when the examples lack one of the two verdicts.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casework.llm.skew import with_group_facts
+from casework.llm.staging import staged
+
 ORDER = 4
-TABLE_BITS = 18
 #: How much evidence a shorter context counts for.
 SMOOTHING = 2.0
 CHARACTERS = 128
 #: Width of a histogram step when calibrating, and the largest ratio that it tells apart.
 STEP, LARGEST = 0.01, 5.0
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+VERDICTS = ("allow", "block")
 
 
 class Rule(NamedTuple):
@@ -60,79 +63,52 @@ def fitting_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return found
 
 
-def places(urls: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """For every character of ``urls``: its URL, and table places of each order's n-gram and context."""
-    padded = "".join("\x00" * ORDER + url.lower() + "\x01" for url in urls)
-    codes = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    lengths = np.fromiter(map(len, (url.lower() for url in urls)), np.int64, len(urls)) + 1 + ORDER
-    owner = np.repeat(np.arange(len(urls)), lengths)
-    at = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths) >= ORDER
-    here, spots, context = np.flatnonzero(at), [], np.zeros(int(at.sum()), np.uint64)
-    place = lambda hashed: (((hashed ^ (hashed >> np.uint64(29))) * FACTOR) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+def windows(url: Column) -> Column:
+    """Each character of a URL, and its end, with the ``ORDER`` characters before it."""
+    padded = F.concat(F.lit("\x00" * ORDER), F.lower(url), F.lit("\x01"))
+    return F.transform(F.sequence(F.lit(1), F.length(padded) - ORDER), lambda at: F.substring(padded, at, F.lit(ORDER + 1)))
+
+
+def window_ratios(counts: DataFrame) -> DataFrame:
+    """(window, uses, ratio): how much likelier blocked URLs make each window's last character, as a logarithm.
+
+    ``counts`` has each window once, with its uses and its number in allowed and blocked examples.
+    """
+    rated = counts
+    chances = {verdict: F.lit(1 / CHARACTERS) for verdict in VERDICTS}
     for order in range(ORDER + 1):
-        if order:
-            context = (context + codes[here - order] + np.uint64(1)) * FACTOR
-        salted = context + np.uint64(7919 * (order + 1))
-        spots.append((place((salted + codes[here]) * FACTOR + np.uint64(1)), place(salted)))
-    return owner[here], spots
-
-
-def count_ngrams(examples: DataFrame) -> dict[str, np.ndarray]:
-    """Hash table of n-gram and context counts for each verdict; ``examples`` has url and verdict."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            urls, verdicts = np.array(batch.column(0).to_pylist(), object), np.array(batch.column(1).to_pylist(), object)
-            for verdict in set(verdicts):
-                _, spots = places(list(urls[verdicts == verdict]))
-                counts = np.bincount(np.concatenate([x for pair in spots for x in pair]), minlength=1 << TABLE_BITS)
-                used = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays([pa.array([verdict] * len(used)), pa.array(used), pa.array(counts[used])],
-                                                 ["verdict", "place", "n"])
-
-    summed = (examples.select("url", "verdict").mapInArrow(count, "verdict string, place bigint, n bigint")
-              .groupBy("verdict", "place").agg(F.sum("n").alias("n"))).toArrow()
-    verdicts, spots, counts = (summed.column(name).to_numpy() for name in ("verdict", "place", "n"))
-    tables = {}
-    for verdict in ("allow", "block"):
-        tables[verdict] = np.zeros(1 << TABLE_BITS, np.float32)
-        tables[verdict][spots[verdicts == verdict]] = counts[verdicts == verdict]
-    return tables
-
-
-def block_ratio(urls: list[str], tables: dict[str, np.ndarray]) -> np.ndarray:
-    """Log-likelihood ratio per character of blocked over allowed URLs."""
-    owner, spots = places(urls)
-    logs = {}
-    for verdict, table in tables.items():
-        chance = np.full(len(owner), 1 / CHARACTERS)
-        for ngram, context in spots:
-            chance = (table[ngram] + SMOOTHING * chance) / (np.maximum(table[context], table[ngram]) + SMOOTHING)
-        logs[verdict] = np.bincount(owner, np.log(chance), len(urls))
-    return (logs["block"] - logs["allow"]) / np.bincount(owner, minlength=len(urls))
-
-
-def with_ratio(rows: DataFrame, tables: dict[str, np.ndarray]) -> DataFrame:
-    """``rows`` with the ratio of their ``url`` in ``block_ratio``; an empty or NULL URL has 0."""
-    shared = rows.sparkSession.sparkContext.broadcast(tables)
-    shape = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            urls = [url or "" for url in batch.column("url").to_pylist()]
-            ratios = np.where([bool(url) for url in urls], block_ratio(urls, shared.value), 0) if urls else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ratios, pa.float64())], [*batch.schema.names, "block_ratio"])
-
-    return rows.mapInArrow(rate, f"{shape}, block_ratio double")
-
-
-def calibrated(examples: DataFrame, tables: dict[str, np.ndarray]) -> float:
+        for name, length in ((f"context{order}", order), (f"ngram{order}", order + 1)):
+            key = F.substring("window", ORDER + 1 - order, length)
+            seen = (counts.filter("allow + block > 0").groupBy(key.alias(name))
+                    .agg(*(F.sum(verdict).alias(f"{name}_{verdict}") for verdict in VERDICTS)))
+            # Up to two characters there are few keys, and some belong to very many windows.
+            rated = rated.withColumn(name, key).join(F.broadcast(seen) if length <= 2 else seen, name, "left").drop(name)
+        for verdict in VERDICTS:
+            ngram, context = (F.coalesce(f"{name}{order}_{verdict}", F.lit(0)) for name in ("ngram", "context"))
+            rated = rated.withColumn(f"chance{order}_{verdict}", (ngram + SMOOTHING * chances[verdict]) / (context + SMOOTHING))
+            chances[verdict] = F.col(f"chance{order}_{verdict}")
+    return rated.select("window", "uses", (F.log(chances["block"]) - F.log(chances["allow"])).alias("ratio"))
+
+
+def with_ratios(urls: DataFrame) -> DataFrame:
+    """``urls``, each once, with their ``block_ratio``; those with a verdict that are not ``left_out`` are the examples."""
+    number = lambda verdict: F.sum(F.when((F.col("verdict") == verdict) & ~F.col("left_out"), F.col("copies")).otherwise(0)).alias(verdict)
+    parts = urls.select(F.xxhash64("url").alias("url_key"), "verdict", "left_out", "copies", F.explode(windows(F.col("url"))).alias("window"))
+    counts = staged(parts.groupBy("window").agg(F.count("*").alias("uses"), *map(number, VERDICTS)), "url-ngrams")
+    ratios = staged(window_ratios(counts), "url-windows")
+    means = (with_group_facts(parts.select("url_key", "window"), ratios, "window", "uses")
+             .groupBy("url_key").agg(F.round(F.avg("ratio"), 9).alias("block_ratio")))
+    return urls.withColumn("url_key", F.xxhash64("url")).join(means, "url_key").drop("url_key")
+
+
+def calibrated(examples: DataFrame) -> float:
     """The threshold with the best mean accuracy over both verdicts on held-out examples."""
     step = F.round(F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.col("block_ratio"))) / STEP).cast("int")
-    counts = with_ratio(examples.select("url", "verdict"), tables).groupBy(step.alias("step"), "verdict").count().collect()
+    counts = examples.groupBy(step.alias("step"), "verdict").agg(F.sum("copies").alias("copies")).collect()
     steps = np.arange(-round(LARGEST / STEP), round(LARGEST / STEP) + 2)
     found = {verdict: np.zeros(len(steps)) for verdict in ("allow", "block")}
     for row in counts:
-        found[row["verdict"]][row["step"] - steps[0]] = row["count"]
+        found[row["verdict"]][row["step"] - steps[0]] = row["copies"]
     allowed = np.cumsum(found["allow"]) / max(1, found["allow"].sum())
     blocked = np.cumsum(found["block"][::-1])[::-1] / max(1, found["block"].sum())
     accuracy = allowed[:-1] + blocked[1:]
@@ -145,12 +121,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     url = F.col(url_col)
     parsed = pages.select(F.col(id_col), url.alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
     decided = parsed.withColumn("decided", fitting_rule(rules, F.col("host"), F.col("path")))
-    examples = decided.filter("decided is not null").select("url", F.col("decided.verdict").alias("verdict"))
-    left_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    tables = count_ngrams(examples.filter(~left_out))
-    both = all(table.any() for table in tables.values())
-    threshold = calibrated(examples.filter(left_out), tables) if both else float("inf")
-    learned = F.when(F.col("block_ratio") > threshold, "block").otherwise("allow")
-    return with_ratio(decided, tables).select(
+    urls = staged(decided.filter("url <> ''").groupBy("url").agg(F.first("decided.verdict").alias("verdict"), F.count("*").alias("copies"))
+                  .withColumn("left_out", F.pmod(F.xxhash64("url"), F.lit(5)) == 0), "urls")
+    rated = staged(with_ratios(urls), "rated-urls")
+    both = urls.filter("verdict is not null and not left_out").select("verdict").distinct().count() == len(VERDICTS)
+    threshold = calibrated(rated.filter("verdict is not null and left_out")) if both else float("inf")
+    ratio = F.coalesce("block_ratio", F.lit(0.0))
+    learned = F.when(ratio > threshold, "block").otherwise("allow")
+    return with_group_facts(decided, rated.select("url", "copies", "block_ratio"), "url", "copies").select(
         id_col, "host", "path", F.col("decided.rule").alias("rule"),
-        F.coalesce("decided.verdict", learned).alias("verdict"), "block_ratio")
+        F.coalesce("decided.verdict", learned).alias("verdict"), ratio.alias("block_ratio"))

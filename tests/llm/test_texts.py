@@ -16,7 +16,7 @@ from casework.llm.packing import SEQUENCE, hilbert_key, pack_documents
 from casework.llm.quality import judge_quality
 from casework.llm.secret_scan import masked, scan_secrets, secret_spans
 from casework.llm.toxicity import score_toxicity, trained, without_toxic
-from casework.llm.url_filter import Rule, judge_urls
+from casework.llm.url_filter import Rule, judge_urls, window_ratios
 from casework.llm.warc import framed, read_archives, unframed, write_archives
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -124,6 +124,13 @@ def test_url_rules_and_learned_verdicts(spark):
     assert rows[1].verdict == "block" and [r.verdict for r in rows[-2:]] == ["allow", "block"]
 
 
+def test_url_ngrams_never_share_a_count(spark):
+    counts = spark.range(400_000).selectExpr("lpad(conv(id, 10, 36), 5, '-') window", "1L uses", "id % 2 allow", "1 - id % 2 block")
+    ratios = window_ratios(counts)
+    wrong = ratios.join(counts, "window").filter("(ratio > 0) <> (block > 0)")
+    assert ratios.count() == 400_000 and wrong.count() == 0
+
+
 def test_archives_round_trip(spark, scratch):
     big = "é<p>" * 40_000
     pages = [(1, "http://a/ b", big), (2, None, "same"), (3, "http://c", "same"), (4, "u", None), (5, "u", ""), (6, "v", "WARC/1.1\r\n\r\n")]
