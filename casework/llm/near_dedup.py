@@ -196,7 +196,8 @@ def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: s
     shared = staged(keys.join(hubs, "key").select("key", "chunk", "value", "node", "hub"), "shared")
     sought = shared.select("node").distinct().join(classes, "node").select("node", "id", "text_hash")
     texts = staged(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-                   .join(sought, ["id", "text_hash"]).select("node", "text").dropDuplicates(["node"]), "texts")
+                   .alias("d").join(sought.alias("s"), F.col("d.id").eqNullSafe(F.col("s.id")) & (F.col("d.text_hash") == F.col("s.text_hash")))
+                   .select("node", "text").dropDuplicates(["node"]), "texts")
     stars = shared.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     links = staged(confirmed(near(stars, classes), texts, words), "links")
     found = connected_components(links)

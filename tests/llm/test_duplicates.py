@@ -84,3 +84,10 @@ def test_components_of_a_path_and_a_pair(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SHAPE)
     assert exact_duplicates(none).count() == near_duplicates(none).count() == without_exact_duplicates(none).count() == 0
+
+
+def test_near_copies_without_an_id_are_linked(spark):
+    words = [f"w{n}" for n in range(200)]
+    rows = [(None, " ".join(words)), (5, " ".join([*words[:-1], "other"]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [r.component_id for r in found] == [5, 5]
