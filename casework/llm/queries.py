@@ -12,6 +12,7 @@ from casework.llm.exact_dedup import exact_duplicates
 from casework.llm.licenses import scan_licenses
 from casework.llm.near_dedup import near_duplicates
 from casework.llm.packing import pack_documents
+from casework.llm.permutation_index import nearest_neighbours
 from casework.llm.quality import judge_quality
 from casework.llm.secret_scan import scan_secrets
 from casework.llm.toxicity import learn_toxicity, score_toxicity
@@ -104,3 +105,9 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence statements in all documents, with their family."""
     return scan_licenses(table(spark, source_dir, "documents"))
+
+
+def neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all."""
+    vectors = table(spark, source_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), count=20)
