@@ -198,16 +198,15 @@ def appended_clients(result: DataFrame, clients: DataFrame) -> DataFrame:
     return clients.unionByName(new.select(*clients.columns))
 
 
-def validate_client_updates(requests: DataFrame, known_ids: DataFrame) -> DataFrame:
+def validate_client_updates(requests: DataFrame, known_ids: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``PUT /api/data/clients/<id>`` requests with the target id and a reason when rejected.
 
     ``known_ids`` has ``client_id`` and, optionally, ``_since``: the request id from
     which that client exists (NULL for clients that were there before the log).
+    ``keep`` names further columns of the log to carry along.
     """
     parsed = rq.client_update_route(requests).select(
-        "request_id", F.col("_target"), *parse_client(F.col("_v")))
-    target = F.when(F.col("_target").rlike(r"^[0-9]+$"), F.col("_target").try_cast("long"))
-    parsed = parsed.withColumn("client_id", F.when(target > 0, target))
+        "request_id", *keep, F.col("_target").alias("client_id"), *parse_client(F.col("_v")))
     if "_since" not in known_ids.columns:
         known_ids = known_ids.withColumn("_since", F.lit(None).cast("long"))
     known = known_ids.select("client_id", "_since").withColumn("_known", F.lit(True))

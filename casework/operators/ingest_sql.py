@@ -104,13 +104,14 @@ SELECT request_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END
 FROM n
 """
 
-UPDATE_CLIENTS = f"""
-WITH r AS (
-  SELECT DISTINCT request_id, path, body FROM api_requests
+# Valid edit requests, as the last of several common table expressions: ok.
+VALID_UPDATES = f"""
+r AS (
+  SELECT DISTINCT request_id, path, body, received_at, user_id FROM api_requests
   WHERE method = 'PUT' AND starts_with(path, '/api/data/clients/')),
-o AS (SELECT request_id, regexp_extract(path, '[^/]*$') AS target, {_OBJECT_BODY} FROM r),
+o AS (SELECT request_id, received_at, user_id, regexp_extract(path, '[^/]*$') AS target, {_OBJECT_BODY} FROM r),
 p AS (
-  SELECT request_id, body IS NOT NULL AS obj,
+  SELECT request_id, received_at, user_id, body IS NOT NULL AS obj,
          CASE WHEN regexp_full_match(target, '[0-9]+') AND TRY_CAST(target AS BIGINT) > 0
               THEN TRY_CAST(target AS BIGINT) END AS client_id, {_PARSED_CLIENT}
   FROM o),
@@ -118,7 +119,10 @@ v AS (SELECT *, {_ISO.format(t='dob_text')} AS dob FROM p),
 ok AS (
   SELECT v.* FROM v WHERE v.client_id IN (SELECT client_id FROM client_profiles)
     AND obj AND external_client_key IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
-    AND NOT (dob_text IS NOT NULL AND dob IS NULL)),
+    AND NOT (dob_text IS NOT NULL AND dob IS NULL))"""
+
+UPDATE_CLIENTS = f"""
+WITH {VALID_UPDATES},
 latest AS (SELECT * FROM ok QUALIFY ROW_NUMBER() OVER (PARTITION BY client_id ORDER BY request_id DESC) = 1)
 SELECT c.client_id,
        CASE WHEN l.client_id IS NULL THEN c.external_client_key ELSE l.external_client_key END AS external_client_key,

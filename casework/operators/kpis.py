@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions.numbers import minutes_to_hours_2dp
-from casework.functions.text import ci_ai
+from casework.functions.text import ci_ai, clean_text
+from casework.functions.times import utc_date
 
 ORG_MONTHS = 24
 PROGRAM_ROWS = 500
@@ -251,3 +252,57 @@ def service_mode_mix(contacts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_contacts"),
                  F.sum("duration_minutes").cast("long").alias("total_minutes"))
             .orderBy(F.desc("month_start"), "service_mode"))
+
+
+def yearly_unduplicated_clients(contacts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Clients served per year, each counted once, by program and over all programs (NULL).
+
+    Each total is also broken down by gender and by housing status.  Contacts are reduced to
+    one row per year, program and client before anything is expanded, so counting rows counts
+    clients.
+    """
+    served = contacts.groupBy(F.year("service_date").alias("service_year"), "program_id", "client_id").agg(F.count(F.lit(1)).alias("n"))
+    overall = (served.groupBy("service_year", "client_id").agg(F.sum("n").alias("n"))
+               .withColumn("program_id", F.lit(None).cast("bigint")))
+    fields = ["gender", "housing_status"]
+    known = clients.select("client_id", *[F.lower(clean_text(f)).alias(f) for f in fields])
+    groups = [F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("value"))]
+    groups += [F.struct(F.lit(f).alias("dimension"), F.coalesce(f, F.lit("unknown")).alias("value")) for f in fields]
+    return (served.unionByName(overall).join(known, "client_id", "left")
+            .select("service_year", "program_id", "n", F.explode(F.array(*groups)).alias("g"))
+            .groupBy("service_year", "program_id", "g.dimension", "g.value")
+            .agg(F.count(F.lit(1)).alias("unique_clients"), F.sum("n").alias("total_contacts"))
+            .orderBy("service_year", F.asc_nulls_first("program_id"), "dimension", "value"))
+
+
+def late_contact_report(contacts: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Contacts per month of service, and how many of them were recorded in a later month or at an unknown time."""
+    recorded = receipts.select("client_service_id", F.trunc(utc_date("recorded_at"), "month").alias("recorded_month"))
+    return (contacts.select("client_service_id", month_start("service_date").alias("month_start"))
+            .join(recorded, "client_service_id", "left").groupBy("month_start")
+            .agg(F.count(F.lit(1)).alias("total_contacts"), F.count_if(F.col("recorded_month") > F.col("month_start")).alias("late_contacts"),
+                 F.count_if(F.col("recorded_month").isNull()).alias("unknown_contacts"))
+            .orderBy("month_start"))
+
+
+#: Buckets of a stored client sketch, as a power of two; about 0.8% error.
+SKETCH_SIZE = 14
+
+
+def program_client_sketches(contacts: DataFrame, programs: DataFrame) -> DataFrame:
+    """A mergeable sketch (Apache DataSketches HLL) of the clients of each known program and month."""
+    return (contacts.groupBy("program_id", month_start("service_date").alias("month_start"))
+            .agg(F.hll_sketch_agg("client_id", SKETCH_SIZE).alias("client_sketch"))
+            .join(programs.select("program_id"), "program_id", "left_semi"))
+
+
+def merged_client_sketches(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored sketches with those of new contacts merged in; no old contact is read."""
+    keys = ["program_id", "month_start"]
+    both = stored.select(*keys, F.col("client_sketch").alias("old")).join(new.select(*keys, F.col("client_sketch").alias("more")), keys, "full")
+    return both.select(*keys, F.coalesce(F.hll_union("old", "more"), "old", "more").alias("client_sketch"))
+
+
+def sketched_clients(sketches: DataFrame) -> DataFrame:
+    """``sketches`` with the number of clients that each one estimates."""
+    return sketches.withColumn("approx_clients_served", F.greatest(F.hll_sketch_estimate("client_sketch"), F.lit(1)).cast("bigint"))

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the monthly KPIs and dashboard tables."""
 
 from casework.operators.ingest_sql import RECORD_CONTACTS
+from casework.operators.lookups_sql import trim_ws
 
 # round(minutes / 60, 2) half away from zero, exact on integers.
 _HOURS = ("(CASE WHEN {m} >= 0 THEN (10 * {m} + 3) // 6 ELSE -((10 * (-{m}) + 3) // 6) END) / 100.0")
@@ -91,3 +92,26 @@ all_contacts AS (
   SELECT client_id, program_id, service_date, duration_minutes FROM recorded WHERE status = 'accepted')
 {_PROGRAM.replace("FROM service_contacts sc", "FROM all_contacts sc")} {_PROGRAM_ORDER}
 """
+
+_SERVED = f"""
+SELECT CAST(year(sc.service_date) AS INTEGER) AS service_year, sc.program_id, sc.client_id,
+       coalesce(nullif(lower({trim_ws('c.gender')}), ''), 'unknown') AS gender,
+       coalesce(nullif(lower({trim_ws('c.housing_status')}), ''), 'unknown') AS housing_status
+FROM service_contacts sc LEFT JOIN client_profiles c ON c.client_id = sc.client_id
+"""
+_YEARLY = """
+SELECT service_year, {program} AS program_id, '{dimension}' AS dimension, {value} AS value,
+       COUNT(DISTINCT client_id) AS unique_clients, COUNT(*) AS total_contacts FROM served GROUP BY ALL
+"""
+YEARLY_UNDUPLICATED_CLIENTS = f"WITH served AS ({_SERVED}) " + " UNION ALL ".join(
+    _YEARLY.format(program=program, dimension=dimension, value=value)
+    for program in ("program_id", "CAST(NULL AS BIGINT)")
+    for dimension, value in (("all", "'all'"), ("gender", "gender"), ("housing_status", "housing_status"))
+) + " ORDER BY service_year, program_id NULLS FIRST, dimension, value"
+
+LATE_CONTACT_REPORT = """
+SELECT CAST(date_trunc('month', c.service_date) AS DATE) AS month_start, COUNT(*) AS total_contacts,
+       COUNT(*) FILTER (date_trunc('month', r.recorded_at) > date_trunc('month', c.service_date)) AS late_contacts,
+       COUNT(*) FILTER (r.recorded_at IS NULL) AS unknown_contacts
+FROM service_contacts c LEFT JOIN contact_receipts r USING (client_service_id) GROUP BY 1 ORDER BY 1
+"""

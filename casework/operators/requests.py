@@ -30,12 +30,19 @@ def route(requests: DataFrame, method: str, path: str) -> DataFrame:
 
 
 def client_update_route(requests: DataFrame) -> DataFrame:
-    """Distinct ``PUT /api/data/clients/<id>`` requests with the path's last segment as ``_target``."""
+    """Distinct ``PUT /api/data/clients/<id>`` requests with the id as ``_target``, NULL if it is none."""
     calls = requests.where((F.col("method") == F.lit("PUT"))
                            & F.col("path").startswith(CLIENTS + "/"))
     return (distinct_requests(calls)
             .withColumn("_v", parse_body("body"))
-            .withColumn("_target", F.element_at(F.split(F.col("path"), "/"), -1)))
+            .withColumn("_target", edited_client("path")))
+
+
+def edited_client(path: str) -> Column:
+    """The client id that ends the path of an edit request; NULL unless it is a positive integer."""
+    target = F.element_at(F.split(F.col(path), "/"), -1)
+    number = F.when(target.rlike(r"^[0-9]+$"), target.try_cast("long"))
+    return F.when(number > 0, number)
 
 
 def reason_of(*checks: tuple[Column, str]) -> Column:

@@ -1,4 +1,4 @@
-"""Previous and next rows within a key, without gathering a key into one task.
+"""Neighbours and ranks of rows within a key, without gathering a key into one task.
 
 ``neighbours`` adds, to every row, columns of the row before and after it in
 the order of ``order_cols`` within the same ``key``.  Rows are range-partitioned
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casework.session import work_dir
+from casework.session import staged, work_dir
 
 
 def neighbours(df: DataFrame, key: str, order_cols: list[str], value_cols: list[str],
@@ -50,3 +50,19 @@ def neighbours(df: DataFrame, key: str, order_cols: list[str], value_cols: list[
                .withColumn(f"next_{c}", F.when(F.col("_is_last"), F.col(f"_after.{c}"))
                            .otherwise(F.col(f"next_{c}"))))
     return out.drop("_slice", "_is_first", "_is_last", "_before", "_after")
+
+
+def ranked_within(df: DataFrame, key: str, order_cols: list[str], rank: str) -> DataFrame:
+    """Add ``rank``, the place of each row within its ``key`` from 1, in the order of ``order_cols``.
+
+    The rows are written once in consecutive slices; only the number of rows of each
+    (key, slice) is then shuffled to a key.
+    """
+    ordering = [key, *order_cols]
+    sliced = staged(df.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
+                    .withColumn("_slice", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()), "ranked")
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (sliced.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+              .select(key, "_slice", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift")))
+    return (sliced.join(shifts, [key, "_slice"]).withColumn(rank, F.col("_row") + F.col("_shift"))
+            .drop("_slice", "_row", "_shift"))

@@ -112,6 +112,16 @@ def service_mode_mix(spark: SparkSession, source: str) -> DataFrame:
     return kpis.service_mode_mix(load(spark, source, "service_contacts"))
 
 
+def yearly_unduplicated_clients(spark: SparkSession, source: str) -> DataFrame:
+    sc, c = _t(spark, source, "service_contacts", "client_profiles")
+    return kpis.yearly_unduplicated_clients(sc, c)
+
+
+def late_contact_report(spark: SparkSession, source: str) -> DataFrame:
+    sc, receipts = _t(spark, source, "service_contacts", "contact_receipts")
+    return kpis.late_contact_report(sc, receipts)
+
+
 def staff_caseload(spark: SparkSession, source: str) -> DataFrame:
     sc, st, c = _t(spark, source, "service_contacts", "staff", "client_profiles")
     return kpis.staff_caseload(sc, st, c)
@@ -435,6 +445,17 @@ def refresh_program_monthly(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{out}/v1")
 
 
+def program_client_sketches(spark: SparkSession, source: str) -> DataFrame:
+    """Store client sketches per program and month, record the log's contacts, and merge in their clients."""
+    sc, p = _t(spark, source, "service_contacts", "programs")
+    out = fresh_dir(spark, "program_client_sketches")
+    kpis.program_client_sketches(sc, p).write.parquet(f"{out}/v0")
+    new_rows = ingest.recorded_contact_rows(record_contacts_into(spark, source, f"{out}/contacts"))
+    merged = kpis.merged_client_sketches(spark.read.parquet(f"{out}/v0"), kpis.program_client_sketches(new_rows, p))
+    merged.write.parquet(f"{out}/v1")
+    return kpis.sketched_clients(spark.read.parquet(f"{out}/v1"))
+
+
 # Streams -------------------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:

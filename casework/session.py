@@ -73,6 +73,32 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Names the folder of this process's intermediate tables.
+_RUN = uuid.uuid4().hex
+
+
+def _staging_dir(spark: SparkSession) -> str:
+    return f"{work_dir(spark)}/casework/staged/{_RUN}"
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet below :func:`work_dir`, and read from there.
+
+    For an intermediate table that several steps read: a lost executor costs a
+    reread of files, not the work that made them, and each step reads only the
+    columns it needs.  :func:`remove_staged` deletes these tables.
+    """
+    path = f"{_staging_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_staged(spark: SparkSession) -> None:
+    """Delete the intermediate tables this process has staged; call it when no result that reads them is needed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(_staging_dir(spark))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below :func:`work_dir` for one run of one job."""
     return f"{work_dir(spark)}/casework/{label}/{uuid.uuid4().hex}"

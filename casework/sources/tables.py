@@ -128,6 +128,8 @@ SERVICE_CONTACTS = TableSpec(
                   ForeignKey("staff_id", "staff", "staff_id")),
     month_column="service_date",
 )
+CONTACT_RECEIPTS = TableSpec(
+    "contact_receipts", _schema("client_service_id bigint, recorded_at timestamp"), key=("client_service_id",))
 APP_USERS = TableSpec(
     "app_users",
     _schema("user_id bigint, email string, full_name string, is_active boolean, "
@@ -144,7 +146,7 @@ API_REQUESTS = TableSpec(
 
 SPECS: dict[str, TableSpec] = {s.name: s for s in (
     CLIENT_PROFILES, STAFF, SERVICES, OUTCOMES, CLIENT_SERVICES, PROGRAMS, SERVICE_CATALOG,
-    SERVICE_CONTACTS, APP_USERS, APP_ROLES, APP_USER_ROLES, API_REQUESTS)}
+    SERVICE_CONTACTS, CONTACT_RECEIPTS, APP_USERS, APP_ROLES, APP_USER_ROLES, API_REQUESTS)}
 
 # The reporting model, parents before children.
 REPORTING_TABLES = ["client_profiles", "staff", "services", "outcomes", "client_services"]

@@ -14,7 +14,7 @@ from casework.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 TABLES = ["client_profiles", "staff", "services", "outcomes", "client_services", "programs",
-          "service_catalog", "service_contacts", "app_users", "app_roles", "app_user_roles", "api_requests"]
+          "service_catalog", "service_contacts", "app_users", "app_roles", "app_user_roles", "api_requests", "contact_receipts"]
 
 
 @pytest.fixture(scope="session")

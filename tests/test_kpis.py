@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casework.operators import kpis, kpis_sql
 from casework.plans import jobs
+from casework.sources.tables import load
 from tests.conftest import assert_same, rows
 
 D = dt.date
@@ -19,7 +20,8 @@ CASES = {
     "staff_caseload": kpis_sql.STAFF_CASELOAD, "staff_caseload_recent": kpis_sql.STAFF_CASELOAD_RECENT,
     "filter_kpis": kpis_sql.FILTER_KPIS_SCREEN, "program_contact_rollup": kpis_sql.PROGRAM_CONTACT_ROLLUP,
     "org_trend": kpis_sql.ORG_TREND, "headline_kpis": kpis_sql.HEADLINE_KPIS,
-    "service_mode_mix": kpis_sql.SERVICE_MODE_MIX,
+    "service_mode_mix": kpis_sql.SERVICE_MODE_MIX, "late_contact_report": kpis_sql.LATE_CONTACT_REPORT,
+    "yearly_unduplicated_clients": kpis_sql.YEARLY_UNDUPLICATED_CLIENTS,
 }
 
 
@@ -132,3 +134,25 @@ def test_refresh_recomputes_touched_months_and_keeps_the_rest(spark):
     nothing = new.where(F.lit(False))
     assert rows(kpis.refresh_program_monthly(stored, old, nothing, programs)) == rows(stored.orderBy(
         F.desc("month_start"), "program_name", "program_id"))
+
+
+def test_refreshed_sketches_match_all_contacts(spark, small):
+    from casework.operators.ingest import recorded_contact_rows
+    got = jobs.program_client_sketches(spark, small)
+    contacts, programs = load(spark, small, "service_contacts"), load(spark, small, "programs")
+    added = recorded_contact_rows(jobs.record_contacts(spark, small)).select(*contacts.columns)
+    exact = kpis.program_monthly(contacts.unionByName(added), programs, limit=None)
+    both = got.join(exact, ["program_id", "month_start"], "full")
+    off = F.abs(F.col("approx_clients_served") - F.col("unique_clients_served"))
+    assert both.where(F.coalesce(off > F.greatest(F.lit(2), 0.05 * F.col("unique_clients_served")), F.lit(True))).count() == 0
+    served = contacts.unionByName(added).join(programs, "program_id", "left_semi").select("client_id").distinct().count()
+    merged = got.agg(F.hll_sketch_estimate(F.hll_union_agg("client_sketch"))).first()[0]
+    assert abs(merged - served) <= max(2, 0.05 * served)
+
+
+def test_sketches_of_new_months_and_known_clients(spark):
+    programs = spark.createDataFrame([(1, "A", True)], "program_id bigint, program_name string, is_active boolean")
+    old = kpis.program_client_sketches(_contacts(spark, [(c, 1, 1, D(2024, 1, 5), 10) for c in range(50)]), programs)
+    new = kpis.program_client_sketches(_contacts(spark, [(c, 1, 1, D(2024, m, 9), 10) for c in range(40, 60) for m in (1, 2)] + [(5, 99, 1, D(2024, 1, 1), 10)]), programs)
+    got = kpis.sketched_clients(kpis.merged_client_sketches(old, new))
+    assert {(r.month_start, r.approx_clients_served) for r in got.collect()} == {(D(2024, 1, 1), 60), (D(2024, 2, 1), 20)}

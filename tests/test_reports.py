@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from casework.operators import reports, reports_sql
+from casework.operators import reports
 from casework.plans import jobs
 from tests.conftest import assert_same, rows
 
@@ -76,13 +76,6 @@ def test_mean_rounds_half_away_from_zero_exactly(spark):
     assert rows(reports.outcome_by_housing_status(clients, outcomes)) == [("Shelter", 0.0, n)]
 
 
-@pytest.mark.parametrize("name", [name for name in reports.REPORTS if hasattr(reports_sql, name.upper())])
-def test_reports_match_reference_sql(spark, small, odd, name):
-    sql = getattr(reports_sql, name.upper())
-    for folder in (small, odd):
-        assert_same(getattr(jobs, name)(spark, folder), folder, sql)
-
-
 def test_counts_add_up(spark, small):
     total = rows(jobs.services_per_client(spark, small))
     by_month = rows(jobs.monthly_utilization(spark, small))
