@@ -98,6 +98,20 @@ def test_compression_alone_rejects_encoded_and_repetitive_texts(spark):
     assert [r.kept for r in few.orderBy("doc_id").collect()] == [True, False, False, False]
 
 
+def test_verdicts_do_not_turn_on_the_number_of_texts(spark):
+    # The texts are made up for the test; one of them is padded with symbols.
+    rng = np.random.default_rng(5)
+    common = ["".join(rng.choice(list("etaoinshrdlu"), n)) for n in rng.integers(2, 9, 400)]
+    padded = " ".join(f"{word}{'|#' * 3}" for word in rng.choice(common, 300))
+    prose = [" ".join(rng.choice(common, size)) for size in rng.integers(60, 900, 220)]
+    verdicts = []
+    for count in (45, 49, 51, 60, 220):
+        rows = judge_quality(spark.createDataFrame(list(enumerate([padded, *prose[:count]])), "doc_id bigint, text string")).collect()
+        assert all(r.kept for r in rows if r.doc_id) and not any(r.base_failed for r in rows)
+        verdicts.append(next(r.kept for r in rows if r.doc_id == 0))
+    assert verdicts == [False] * 5
+
+
 def test_toxic_words_and_their_misspellings_are_learned(spark):
     rng = np.random.default_rng(2)
     word = lambda: "".join(rng.choice(list("aeioulnrst"), 6))
