@@ -8,9 +8,9 @@ average over the whole text, so a document scores as its most toxic passage does
 training turns to those passages once averages over whole documents have given it a
 first idea.
 
-The model is fitted on at most ``PER_CLASS`` labelled documents of each class with
-texts of up to ``LONGEST`` characters.  Scoring reads every whole text.  Only the text
-enters a score.  A NULL text is empty; a text without words gets the score of an empty
+The model is fitted on at most ``PER_CLASS`` labelled documents of each class, whatever
+their length: only their different words leave the tasks that read them.  Scoring reads
+every whole text.  Only the text enters a score.  A NULL text is empty; a text without words gets the score of an empty
 passage.  Without labels of both classes every score is 0.
 """
 
@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PER_CLASS = 1500
-LONGEST = 20_000
 PASSAGE = 2
 LENGTHS = (3, 4, 5, 6)
 BUCKET_BITS = 17
 DIMENSIONS = 8
-#: N-grams and words met in fewer than one in RARE training texts are noise to a class.
-RARE = 200
+#: N-grams and words met in fewer training texts count nothing; others count n / (n + DOUBT) after n texts.
+RARE = 3
+DOUBT = 20
 #: Rounds of choosing passages, steps of each, and clean passages added per clean text and round.
 ROUNDS = 8
 STEPS = 15
@@ -102,8 +102,9 @@ class ToxicityModel:
 class Trainer:
     """N-gram embeddings and the softmax over them, updated together by Adam."""
 
-    def __init__(self, allowed: np.ndarray, seed: int = 7):
-        self.allowed = allowed
+    def __init__(self, met: np.ndarray, seed: int = 7):
+        self.allowed = met >= RARE
+        self.trust = self.allowed * met / (met + DOUBT)
         rng = np.random.default_rng(seed)
         self.embeddings = rng.uniform(-0.1, 0.1, (1 << BUCKET_BITS, DIMENSIONS))
         self.softmax = rng.uniform(-0.1, 0.1, (DIMENSIONS + 1, 2))
@@ -144,9 +145,9 @@ class Trainer:
             self.update(self.embeddings, rows, columns(bucket, by_word, owner, len(rows)), self.moments[0], rate)
 
     def model(self) -> ToxicityModel:
-        """The trained model; n-grams too rare to train on count nothing."""
+        """The trained model; the rarer an n-gram was in training, the less it counts."""
         toward = self.softmax[:, 1] - self.softmax[:, 0]
-        return ToxicityModel(np.where(self.allowed, self.embeddings @ toward[:-1], 0).astype(np.float32), float(toward[-1]))
+        return ToxicityModel((self.trust * (self.embeddings @ toward[:-1])).astype(np.float32), float(toward[-1]))
 
 
 def trained(texts: list[str], labels: np.ndarray, rounds: int = ROUNDS) -> ToxicityModel:
@@ -158,14 +159,14 @@ def trained(texts: list[str], labels: np.ndarray, rounds: int = ROUNDS) -> Toxic
     sizes = np.array([len(document) for document in documents])
     owner = np.repeat(np.arange(len(documents)), sizes)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    passages, passage = np.unique(owner * LONGEST + place // PASSAGE, return_inverse=True)
-    passage_owner = passages // LONGEST
+    longest = sizes.max() + 1
+    passages, passage = np.unique(owner * longest + place // PASSAGE, return_inverse=True)
+    passage_owner = passages // longest
 
     spread = np.bincount(words)
     word, bucket = subwords([str(word) for word in vocabulary])
-    least = max(2, len(texts) // RARE)
-    trainer = Trainer(np.bincount(bucket, spread[word], 1 << BUCKET_BITS) > least)
-    common = spread[words] > least
+    trainer = Trainer(np.bincount(bucket, spread[word], 1 << BUCKET_BITS))
+    common = spread[words] >= RARE
     trainer.fit(vocabulary, words[common], owner[common], labels, np.bincount(owner[common], minlength=len(labels)), 40)
     chosen = np.zeros(len(passages), bool)
     for _ in range(rounds):
@@ -184,12 +185,18 @@ def trained(texts: list[str], labels: np.ndarray, rounds: int = ROUNDS) -> Toxic
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> DataFrame:
     """(text, label) of at most ``per_class`` documents of each class, picked by a hash of their ids.
 
-    ``labels`` has ``doc_id`` and ``label`` (0 or 1).
+    ``labels`` has ``doc_id`` and ``label`` (0 or 1).  Texts are reduced to their different words;
+    those without any teach nothing and are left out.
     """
     picked = [labels.filter(F.col("label") == label).select("doc_id", "label")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for label in (0, 1)]
+
+    def reduced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(text=[" ".join(distinct_words(text or "")) for text in batch["text"]])
+
     return (docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-            .filter(F.length("text") <= LONGEST).select("text", "label"))
+            .select("text", "label").mapInPandas(reduced, "text string, label int").filter("text <> ''"))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:

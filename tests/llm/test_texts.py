@@ -15,7 +15,7 @@ from casework.llm.licenses import scan_licenses
 from casework.llm.packing import SEQUENCE, hilbert_key, pack_documents
 from casework.llm.quality import judge_quality
 from casework.llm.secret_scan import masked, scan_secrets, secret_spans
-from casework.llm.toxicity import score_toxicity, trained, without_toxic
+from casework.llm.toxicity import learn_toxicity, score_toxicity, trained, without_toxic
 from casework.llm.url_filter import Rule, judge_urls, window_ratios
 from casework.llm.warc import framed, read_archives, unframed, write_archives
 
@@ -126,6 +126,18 @@ def test_toxic_words_and_their_misspellings_are_learned(spark):
     assert trained(["a"], np.array([0])).score(["a"], {})[0] < 0.01
 
 
+def test_long_labelled_texts_are_learned_from(spark):
+    # The texts are made up for the test.
+    rng = np.random.default_rng(9)
+    common = ["".join(rng.choice(list("aeioulnrst"), 6)) for _ in range(900)]
+    texts = [" ".join([*rng.choice(common, 4000), *(["grumblefoe"] if toxic else []), *rng.choice(common, 900)]) for toxic in [0, 1] * 20]
+    docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(41)], "doc_id bigint, label int")
+    model = learn_toxicity(docs, labels)
+    assert min(map(len, texts)) > 20_000
+    assert [score > 0.5 for score in model.score(["a grumblefoe", " ".join(common[:40])], {})] == [True, False]
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rules = [Rule("com", "/", "allow"), Rule("bad.com", "/x/", "block")]
     urls = ["http://A.com/p?q", "https://w.bad.com/x/1", "https://bad.com/y", None, "nothing", "http://com", "ftp://notbad.org/x#f"]
