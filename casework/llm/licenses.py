@@ -3,7 +3,8 @@
 A sparse logistic regression over word n-grams (one to three words) tells licence
 families apart.  It learns from notices, every usual wording combined with every name of
 a licence, and from notices that name no known licence, which make up the class
-``unknown``.  Wordings left out of the training calibrate the probability from which a
+``unknown``, and from ordinary sentences about driving licences and the like, which are no
+notices and give no row.  Wordings left out of the training calibrate the probability from which a
 family is believed; below it the paragraph is ``unknown`` too.  A prediction counts as
 confirmed when the paragraph holds most of the word pairs of one of the family's names
 or of a passage of its licence text; such passages are training examples too.
@@ -14,6 +15,9 @@ nothing that speaks for a licence, so it is passed over, and the heavier steps s
 rows.  Telling words are fixed, so what is found in a text never depends on the other
 texts.  Everything runs on Spark's own expressions and Spark ML.
 
+Source files and package manifests name licences by their short identifiers, often several
+at once.  A paragraph that joins licences by ``and`` or ``or`` is judged in parts, one for each.
+
 A paragraph ends at a blank line, at a line end that also ends a sentence, and before a line
 that starts a notice or a name, so wrapped names stay whole and neighbouring notices apart.
 NULL and empty texts have no paragraphs, so they give no row.
@@ -31,27 +35,39 @@ from pyspark.sql import functions as F
 #: Share of a name's word pairs that confirms a prediction.
 CONFIRMED = 0.6
 UNKNOWN = "unknown"
+#: The class of sentences that are no licence statements.
+NONE = "none"
 
 #: Common names of licences by family.
 NAMES = {
-    "apache": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 license", "Apache Software License"],
-    "mit": ["MIT License", "MIT license terms", "the MIT/X11 License", "Expat (MIT) License"],
-    "bsd": ["BSD 3-Clause License", "BSD 2-Clause License", "new BSD license", "BSD-style license"],
-    "gpl": ["GNU General Public License, version 3", "GNU General Public License, version 2", "GNU GPL v3", "GPL-2.0 or later"],
-    "lgpl": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License", "GNU LGPL v3"],
-    "agpl": ["GNU Affero General Public License, version 3", "GNU Affero General Public License", "GNU AGPL v3"],
-    "mpl": ["Mozilla Public License, Version 2.0", "Mozilla Public License 1.1", "MPL 2.0"],
-    "cc-by": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0"],
-    "cc-by-sa": ["Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0", "CC BY-SA 3.0"],
-    "cc-by-nc": ["Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0", "CC BY-NC 3.0"],
-    "cc0": ["CC0 1.0 Universal Public Domain Dedication", "CC0 1.0", "Creative Commons Zero"],
+    "apache": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 license", "Apache Software License", "Apache-2.0", "Apache 2.0"],
+    "mit": ["MIT License", "MIT license terms", "the MIT/X11 License", "Expat (MIT) License", "MIT"],
+    "bsd": ["BSD 3-Clause License", "BSD 2-Clause License", "new BSD license", "BSD-style license", "BSD-3-Clause", "BSD-2-Clause"],
+    "gpl": ["GNU General Public License, version 3", "GNU General Public License, version 2", "GNU GPL v3", "GPL-2.0 or later", "GPL-3.0-only", "GPL-2.0-or-later", "GPL"],
+    "lgpl": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License", "GNU LGPL v3", "LGPL-2.1-only", "LGPL-3.0-or-later"],
+    "agpl": ["GNU Affero General Public License, version 3", "GNU Affero General Public License", "GNU AGPL v3", "AGPL-3.0-only", "AGPL-3.0-or-later"],
+    "mpl": ["Mozilla Public License, Version 2.0", "Mozilla Public License 1.1", "MPL 2.0", "MPL-2.0"],
+    "cc-by": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0", "CC-BY-4.0"],
+    "cc-by-sa": ["Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0", "CC BY-SA 3.0", "CC-BY-SA-4.0"],
+    "cc-by-nc": ["Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0", "CC BY-NC 3.0", "CC-BY-NC-4.0"],
+    "cc0": ["CC0 1.0 Universal Public Domain Dedication", "CC0 1.0", "Creative Commons Zero", "CC0-1.0"],
     UNKNOWN: ["accompanying agreement", "vendor's own license", "site license", "license of your employer", "terms of use",
-              "commercial license", "end user license agreement", "license"],
+              "commercial license", "end user license agreement", "license", "LicenseRef-Vendor", "SEE LICENSE IN LICENSE.txt"],
 }
 #: Usual wordings of a notice; every fourth is kept for calibration.
 WORDINGS = ["Licensed under {}.", "Released under the {}.", "This work is licensed under the {}.", "Distributed under {}",
             "This program is free software under the terms of the {}.", "See the {} for details.", "Available under a {}.",
-            "{}", "You may use this file under the {}.", "License: {}", "The code is covered by the {}.", "Published under the {}."]
+            "{}", "You may use this file under the {}.", "License: {}", "The code is covered by the {}.", "Published under the {}.",
+            "// SPDX-License-Identifier: {}", '"license": "{}",', "license = '{}'", "# SPDX-License-Identifier: {}"]
+
+#: Sentences with a word that may speak for a licence, but that say nothing about the use of a text or program.
+SENTENCES = ["You need a driving license to rent a car.", "She renewed her driver's license last week.", "He lost his license after the accident.",
+             "The license plate was covered with mud.", "Ask a licensed electrician to check the wires.", "A fishing licence costs twenty pounds.",
+             "The bar lost its liquor license.", "Our nurses are licensed by the state.", "The pilot holds a commercial pilot license.",
+             "Drivers must carry a valid license.", "The council licensed three new taxis.", "The TV licence fee went up again.",
+             "They applied for a marriage license.", "Hunting without a licence is forbidden.", "The doctor was licensed to practise in two countries.",
+             "The bank received its license from the regulator.", "Show your license at the desk.", "The gnu grazes on the plains.",
+             "A herd of gnu crossed the river.", "Licensing of new casinos was stopped.", "He got a licence to drive a bus.", "The shop is licensed to sell alcohol."]
 
 #: Characteristic passages of the licence texts and their standard headers, by family.
 PASSAGES = {
@@ -87,9 +103,14 @@ PASSAGES = {
 BREAK = (r"(?i)(?<=[.!?][ \t\r]{0,3})\n|\n(?=[ \t\r]*(?:\n|$))|(?<=\n[ \t\r]{0,9})\n|\n(?=[ \t*#/-]*(?:(?:licen[cs]ed|released|distributed|published|available) under"
          r"|licen[cs]e:|permission is|redistribution|this (?:program|library|work|source|software) is|(?:gnu|mit|apache|bsd|mozilla|creative commons|cc0?)\b))")
 
+#: Where a paragraph that names several licences is cut.
+_NAME = r"(?:the )?(?:gnu|mit|apache|[al]?gpl|bsd|mpl|mozilla|creative commons|cc0|cc[- ]by)\b"
+JOINED = rf"(?i)(?<=\b(?:mit|apache|gpl|bsd|mpl|cc0|licen[cs]e|clause|later|only|v[1-4]|[0-9]\.[0-9])[)]?)(?:,? (?:and|or|and/or) | ?/ ?)(?={_NAME})"
+
 #: Names that are telling as phrases only, and the word that stands for each.
 PHRASES = {
-    r"\bmit(?=(?:\W+x11)?\W+(?:software\W+)?licen[cs])|(?<=\bunder |\bunder the |\blicen[cs]e: )mit\b(?=\W*(?:$|[.,;)]))|(?<=\bexpat \()mit\b": "mitlicense",
+    r"\bmit(?=(?:\W+x11)?\W+(?:software\W+)?licen[cs])|(?<=\bunder |\bunder the |\blicen[cs]e: )mit\b(?=\W*(?:$|[.,;)]))|(?<=\bexpat \()mit\b"
+    r"|(?<=\blicen[cs]e(?:-identifier)?[\"']{0,1} ?[:=] ?[\"']{0,1})mit\b|^\W*mit\W*$": "mitlicense",
     r"\bapache(?=\W+(?:software\W+)?licen[cs]|\W+(?:v|version\W+)?[12]\.[01]\b)": "apachelicense",
     r"\bmozilla\W+public\b": "mozillapublic",
     r"\bcreative\W+commons\b": "creativecommons",
@@ -137,6 +158,7 @@ def notices(spark: SparkSession) -> DataFrame:
             for family, names in NAMES.items() for name in names for place, wording in enumerate(WORDINGS)]
     rows += [{"family": family, "held_out": False, "text": wording.format(passage)}
              for family, passages in PASSAGES.items() for passage in passages for wording in ("{}", "{}.", "# {}", "{}:")]
+    rows += [{"family": NONE, "held_out": False, "text": sentence} for sentence in SENTENCES]
     return literal_table(spark, rows, "family: string, held_out: boolean, text: string").withColumn("words", words_of(F.col("text")))
 
 
@@ -152,7 +174,7 @@ class LicenseModel:
     def __init__(self, spark: SparkSession):
         self.telling = F.array(*map(F.lit, TELLING))
         rows = notices(spark).withColumn("telling", self.telling).withColumn("ngrams", ngrams_of("words", "telling"))
-        self.families = sorted(NAMES)
+        self.families = sorted([*NAMES, NONE])
         rows = rows.withColumn("label", (F.array_position(F.array(*map(F.lit, self.families)), F.col("family")) - 1).cast("double"))
         training = rows.filter("not held_out")
         counter: CountVectorizerModel = CountVectorizer(inputCol="ngrams", outputCol="features", binary=True, minDF=2).fit(training)
@@ -163,7 +185,7 @@ class LicenseModel:
         self.weights = literal_table(spark, [row for row in weights if any(row["weights"])], "ngram: string, weights: array<double>")
         self.intercepts = [float(value) for value in model.interceptVector]
         left = self.probabilities(rows.filter("held_out").select(F.monotonically_increasing_id().alias("id"), "family", "ngrams"), ["id", "family"])
-        strangers = left.filter(F.col("family") == UNKNOWN).agg(F.max(F.when(F.col("predicted") != UNKNOWN, F.col("probability")))).first()[0]
+        strangers = left.filter(F.col("family") == UNKNOWN).agg(F.max(F.when(~F.col("predicted").isin(UNKNOWN, NONE), F.col("probability")))).first()[0]
         self.threshold = min(0.9, max(0.5, strangers or 0.0))
 
     def probabilities(self, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -179,7 +201,7 @@ class LicenseModel:
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence statements: (id, paragraph, text, family, probability, template_match, confirmed).
 
-    ``paragraph`` is the line, counted from 0, on which the paragraph starts; ``template_match`` is the largest share of a
+    A paragraph that names several licences has a row for each.  ``paragraph`` is the line, counted from 0, on which it starts; ``template_match`` is the largest share of a
     name's word pairs found in the paragraph.
     """
     spark = docs.sparkSession
@@ -190,17 +212,19 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .select("row", "id", F.inline(F.filter(F.transform("parts", lambda part, at: F.struct(at.alias("at"), part.alias("text"))),
                                                     lambda part: F.lower(part["text"]).rlike(CANDIDATE))), "parts")
              .select("row", "id", line_of(F.col("parts"), F.col("at")).alias("paragraph"), "text")
-             .withColumn("words", words_of(F.col("text"))).withColumn("telling", model.telling)
+             .select("*", F.posexplode(F.split("text", JOINED)).alias("part", "statement"))
+             .withColumn("words", words_of(F.col("statement"))).withColumn("telling", model.telling)
              .filter(F.arrays_overlap("words", "telling")).withColumn("ngrams", ngrams_of("words", "telling")))
-    keys = ["row", "id", "paragraph", "text", "words"]
+    keys = ["row", "id", "paragraph", "part", "text", "words"]
     family = F.when(F.col("probability") > model.threshold, F.col("predicted")).otherwise(UNKNOWN)
-    found = model.probabilities(lines, keys).withColumn("family", family)
+    found = model.probabilities(lines, keys).filter(F.col("predicted") != NONE).withColumn("family", family)
     pairs = lambda words: F.expr(f"filter(transform({words}, (w, i) -> concat_ws(' ', slice({words}, i + 1, 2))), (p, i) -> i + 1 < size({words}))")
     names = literal_table(spark, [{"family": family, "name": name} for family in NAMES if family != UNKNOWN for name in NAMES[family] + PASSAGES[family]],
                           "family: string, name: string").withColumn("name_words", words_of(F.col("name")))
-    templates = names.select("family", F.array_distinct(pairs("name_words")).alias("pairs")).groupBy("family").agg(F.collect_list("pairs").alias("templates"))
+    names = names.withColumn("pairs", F.when(F.size("name_words") > 1, pairs("name_words")).otherwise(F.col("name_words")))
+    templates = names.select("family", F.array_distinct("pairs").alias("pairs")).groupBy("family").agg(F.collect_list("pairs").alias("templates"))
     share = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, F.col("found"))) / F.size(t)))
-    return (found.withColumn("found", pairs("words")).join(F.broadcast(templates), "family", "left")
+    return (found.withColumn("found", F.concat(pairs("words"), "words")).join(F.broadcast(templates), "family", "left")
             .withColumn("template_match", F.coalesce(share, F.lit(0.0)))
             .select(F.col("id").alias(id_col), "paragraph", "text", "family", "probability", "template_match",
                     (F.col("template_match") >= CONFIRMED).alias("confirmed")))

@@ -193,3 +193,17 @@ def test_licence_texts_and_wrapped_names(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {(r.doc_id, r.paragraph): (r.family, r.confirmed) for r in scan_licenses(docs).collect()}
     assert found == {(0, 2): ("mit", True), (1, 0): ("bsd", True), (2, 2): ("lgpl", True), (3, 0): ("mit", True), (3, 1): ("cc-by", True)}
+
+
+def test_licences_of_source_files_and_manifests(spark):
+    expected = {
+        "// SPDX-License-Identifier: MIT": ["mit"], "# SPDX-License-Identifier: GPL-2.0-or-later": ["gpl"], '  "license": "MIT",': ["mit"],
+        'license = "Apache-2.0"': ["apache"], "Dual licensed under MIT and Apache 2.0": ["apache", "mit"], "SPDX-License-Identifier: MIT OR Apache-2.0": ["apache", "mit"],
+        '"license": "BSD-3-Clause"': ["bsd"], "license: LGPL-3.0-or-later": ["lgpl"], "License: MPL-2.0": ["mpl"],
+        "Licensed under the vendor's own license.": ["unknown"], "You need a fishing license to fish in this lake.": [],
+        "Bring your driving licence to the desk.": [], "Only a licensed electrician may open the box.": []}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id bigint, text string")
+    found = {}
+    for row in scan_licenses(docs).collect():
+        found.setdefault(list(expected)[row.doc_id], []).append(row.family)
+    assert {text: sorted(families) for text, families in found.items()} == {text: families for text, families in expected.items() if families}
