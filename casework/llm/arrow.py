@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Bytes of a batch, about; a single larger row still makes one batch.
 BATCH_BYTES = 1 << 22
@@ -21,3 +22,9 @@ def in_batches(rows: Iterable[tuple], shape: pa.Schema, limit: int = BATCH_BYTES
             held, size = [], 0
     if held:
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*held), shape.types)], schema=shape)
+
+
+def mapped(rows: DataFrame, change: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """``rows`` after a ``change`` that keeps their columns, which may have any names; batches have the columns in order."""
+    plain = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    return plain.mapInArrow(change, plain.schema).toDF(*rows.columns)

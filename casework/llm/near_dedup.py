@@ -213,12 +213,8 @@ def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: s
     return connected_components(links.union(more)) if more.take(1) else found
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
-    """One row per input row: (id, n_shingles, component_id, kept).
-
-    ``component_id`` is the smallest id among the documents reachable over links; the
-    document with that id is kept.
-    """
+def with_groups(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
+    """(id, text_hash, n_shingles, component_id) of each row."""
     sketches = staged(sketched(docs, id_col, text_col, words), "sketches")
     same = [F.max(name).alias(name) for name in ("n_shingles", *SKETCH)]
     classes = staged(
@@ -230,11 +226,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
     groups = staged(members.join(smallest, "component").select("set_id", "copies", "component_id"), "groups")
     component = F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("component_id"))
-    return (with_group_facts(sketches.select("id", "set_id", "n_shingles"), groups, "set_id", "copies")
-            .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")))
+    return (with_group_facts(sketches.select("id", "text_hash", "set_id", "n_shingles"), groups, "set_id", "copies")
+            .select("id", "text_hash", "n_shingles", component.alias("component_id")))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
+    """One row per input row: (id, n_shingles, component_id, kept).
+
+    ``component_id`` is the smallest id among the documents reachable over links; the
+    document with that id is kept.
+    """
+    return with_groups(docs, id_col, text_col, words).select(
+        F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group; rows with a NULL id stay."""
-    dropped = near_duplicates(docs, id_col, text_col, words).filter("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    dropped = with_groups(docs, id_col, text_col, words).filter("id <> component_id").select("id", "text_hash")
+    rows = docs.select(F.struct("*").alias("doc"))
+    same = (F.col(f"doc.`{id_col}`") == F.col("id")) & (F.xxhash64(F.col(f"doc.`{text_col}`")) == F.col("text_hash"))
+    return rows.join(dropped, same, "left_anti").select(*(F.col(f"doc.`{name}`") for name in docs.columns))

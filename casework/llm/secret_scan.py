@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casework.llm.arrow import mapped
+
 MASK = "[secret]"
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -143,10 +145,11 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def without_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every reported secret masked in its text; other columns are unchanged."""
+    at = docs.columns.index(text_col)
+
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index(text_col)
             texts = [masked(text, secret_spans(text)) for text in batch.column(at).to_pylist()]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    return docs.mapInArrow(mask, docs.schema)
+    return mapped(docs, mask)

@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casework.llm.arrow import mapped
+
 PER_CLASS = 1500
 PASSAGE = 2
 LENGTHS = (3, 4, 5, 6)
@@ -224,11 +226,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", limit: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``limit``, unchanged."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
-            yield batch.filter(pa.array(shared.value.score(texts, known) < limit))
+            yield batch.filter(pa.array(shared.value.score(batch.column(at).to_pylist(), known) < limit))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return mapped(docs, clean)
