@@ -11,8 +11,8 @@ fewer than 3 in 100,000 pairs lie beyond that distance.
 Documents with equal sets are one class and only its representative is compared.  A
 large group of near copies would give a number of pairs that grows with its square, so
 classes under one key are first compared with one of them, a different one for each
-chunk, and joined into components; only pairs of classes that share a key and still lie
-in different components are compared after that.  A parity sketch first rules out pairs
+chunk, and joined into components; only classes that share a key and still lie in different
+components are compared after that, and of these only pairs that share a rare shingle.  A parity sketch first rules out pairs
 that cannot be similar: every shingle flips one of ``PARITY`` bits, so two sketches
 never differ in more bits than the sets differ in shingles.  Every comparison uses the
 full sets.
@@ -30,7 +30,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -130,9 +130,9 @@ def sketched(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFra
 
 
 def index_keys(classes: DataFrame) -> DataFrame:
-    """(key, chunk, value, node) for each chunk and each of its values left out."""
+    """(key, chunk, node) for each chunk and each of its values left out."""
     keys = [F.struct(F.xxhash64(F.lit(chunk * VALUES + value), F.col(f"s{chunk}").bitwiseAND(F.lit(signed(~LANE[value] % (1 << 64))))).alias("key"),
-                     F.lit(chunk).alias("chunk"), F.lit(value).alias("value")) for chunk in range(CHUNKS) for value in range(VALUES)]
+                     F.lit(chunk).alias("chunk")) for chunk in range(CHUNKS) for value in range(VALUES)]
     return classes.select("node", F.explode(F.array(*keys)).alias("k")).select("k.*", "node")
 
 
@@ -153,15 +153,6 @@ def may_be_linked(left: str, right: str) -> Column:
     return (total(odd) * (100 + SIMILARITY) <= (100 - SIMILARITY) * sizes) & (total(differing_values(left, right)) <= DISTANCE)
 
 
-def first_meeting(left: str, right: str) -> Column:
-    """Whether ``left``'s key is the first of the keys that two classes share, so that a pair comes up once."""
-    first = F.lit(False)
-    for chunk, differing in reversed(list(enumerate(differing_values(left, right)))):
-        here = (F.col(f"{left}.chunk") == chunk) & ((F.col(f"{left}.value") == 0) | (differing == 1))
-        first = F.when(differing <= 1, here).otherwise(first)
-    return first
-
-
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,12 +179,38 @@ def near(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .filter(may_be_linked("x", "y")).select("a", "b"))
 
 
+def sharing_rare_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (node, component, text) of different components that can be similar enough.
+
+    Two similar sets always share one of the rarest shingles of each: of a set of n, the rarest
+    n * (100 - SIMILARITY) / 100 and one more.  Texts that only have a frequent passage in common never meet.
+    """
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler()
+        for batch in batches:
+            for node, component, text in zip(*(batch.column(name).to_pylist() for name in ("node", "component", "text"))):
+                hashes = shingler.hashes(text, words).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), value)) for value in (node, component, len(hashes))] + [pa.array(hashes)],
+                                                 names=["node", "component", "size", "shingle"])
+
+    shingles = staged(texts.mapInArrow(shingled, "node bigint, component bigint, size bigint, shingle bigint"), "shingles")
+    # Of the components that share a shingle, the commonest one's members are not compared with each other.
+    uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"), F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rarest = Window.partitionBy("node").orderBy("uses", "shingle")
+    rare = staged(shingles.join(uses, "shingle").withColumn("place", F.row_number().over(rarest))
+                  .filter((100 * (F.col("place") - 1) <= (100 - SIMILARITY) * F.col("size")) & (F.col("low") != F.col("high"))), "rare")
+    alike = 100 * F.least("x.size", "y.size") >= SIMILARITY * F.greatest("x.size", "y.size")
+    return (rare.filter("component <> main").alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                                                             & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))) & alike)
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+
+
 def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
     """(node, component) of the classes that are linked with another."""
     keys = index_keys(classes)
     hubs = staged(keys.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "chunk")).alias("hub"), F.count("*").alias("n"))
                   .filter("n > 1").select("key", "hub"), "hubs")
-    shared = staged(keys.join(hubs, "key").select("key", "chunk", "value", "node", "hub"), "shared")
+    shared = staged(keys.join(hubs, "key").select("key", "node", "hub"), "shared")
     sought = shared.select("node").distinct().join(classes, "node").select("node", "id", "text_hash")
     texts = staged(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
                    .alias("d").join(sought.alias("s"), F.col("d.id").eqNullSafe(F.col("s.id")) & (F.col("d.text_hash") == F.col("s.text_hash")))
@@ -204,12 +221,9 @@ def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: s
 
     placed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     unsettled = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("key")
-    open_keys = staged(placed.join(unsettled, "key").join(classes.drop("id", "text_hash", "set_id", "copies"), "node"), "unsettled")
-    across = (open_keys.alias("x").join(open_keys.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
-                                        & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") != F.col("x.hub"))
-                                        & (F.col("y.node") != F.col("y.hub")) & may_be_linked("x", "y") & first_meeting("x", "y"))
-              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = staged(confirmed(across, texts, words), "links")
+    unsettled_nodes = staged(placed.join(unsettled, "key").select("node", "component").distinct(), "unsettled")
+    across = sharing_rare_shingles(texts.join(unsettled_nodes, "node"), words)
+    more = staged(confirmed(near(across, classes), texts, words), "links")
     return connected_components(links.union(more)) if more.take(1) else found
 
 

@@ -91,3 +91,17 @@ def test_near_copies_without_an_id_are_linked(spark):
     rows = [(None, " ".join(words)), (5, " ".join([*words[:-1], "other"]))]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert [r.component_id for r in found] == [5, 5]
+
+
+def test_texts_around_one_passage_are_linked_by_their_own_words(spark):
+    """Made-up texts that all hold one passage; every tenth has a near copy."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(7))
+    passage, rows = [word() for _ in range(150)], []
+    for number in range(300):
+        own = [word() for _ in range(90)]
+        rows.append((number, " ".join(passage + own), "x"))
+        if number % 10 == 0:
+            rows.append((1000 + number, " ".join(passage + own[:-2]), "x"))
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, SHAPE)).collect()}
+    assert got == {number: number % 1000 for number, *_ in rows}
