@@ -179,8 +179,8 @@ def near(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .filter(may_be_linked("x", "y")).select("a", "b"))
 
 
-def sharing_rare_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """Pairs (a, b) of ``texts`` (node, component, text) of different components that can be similar enough.
+def sharing_rare_shingles(texts: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (node, component, text) of different components that may be linked.
 
     Two similar sets always share one of the rarest shingles of each: of a set of n, the rarest
     n * (100 - SIMILARITY) / 100 and one more.  Texts that only have a frequent passage in common never meet.
@@ -198,11 +198,11 @@ def sharing_rare_shingles(texts: DataFrame, words: int) -> DataFrame:
     uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"), F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     rarest = Window.partitionBy("node").orderBy("uses", "shingle")
     rare = staged(shingles.join(uses, "shingle").withColumn("place", F.row_number().over(rarest))
-                  .filter((100 * (F.col("place") - 1) <= (100 - SIMILARITY) * F.col("size")) & (F.col("low") != F.col("high"))), "rare")
-    alike = 100 * F.least("x.size", "y.size") >= SIMILARITY * F.greatest("x.size", "y.size")
+                  .filter((100 * (F.col("place") - 1) <= (100 - SIMILARITY) * F.col("size")) & (F.col("low") != F.col("high")))
+                  .select("node", "component", "shingle", "main").join(classes.select("node", "n_shingles", *SKETCH), "node"), "rare")
     return (rare.filter("component <> main").alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                                                             & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))) & alike)
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+                                                             & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))) & may_be_linked("x", "y"))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
 
 
 def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
@@ -222,8 +222,8 @@ def linked_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col: s
     placed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     unsettled = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("key")
     unsettled_nodes = staged(placed.join(unsettled, "key").select("node", "component").distinct(), "unsettled")
-    across = sharing_rare_shingles(texts.join(unsettled_nodes, "node"), words)
-    more = staged(confirmed(near(across, classes), texts, words), "links")
+    across = sharing_rare_shingles(texts.join(unsettled_nodes, "node"), classes, words)
+    more = staged(confirmed(across, texts, words), "links")
     return connected_components(links.union(more)) if more.take(1) else found
 
 
