@@ -34,6 +34,8 @@ SEQUENCE = 4096
 HASHED = 1024
 DIMENSIONS = 4
 BITS = 12
+#: Bytes of token ids that one task packs, about.
+TASK_BYTES = 1 << 26
 #: Words remembered by a task before it starts afresh.
 REMEMBERED = 800_000
 
@@ -118,7 +120,7 @@ class WordTokenizer:
 
 
 def tokenized(docs: DataFrame, tokenizer: WordTokenizer, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """(id, ids, curve) of each document; the ids end with ``end_id``."""
+    """(id, ids, curve, size) of each document; the ids end with ``end_id`` and take ``size`` bytes."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     kind = docs.schema[id_col].dataType.simpleString()
 
@@ -130,11 +132,11 @@ def tokenized(docs: DataFrame, tokenizer: WordTokenizer, end_id: int, id_col: st
                 part = batch.slice(start, 500)
                 ids = [words.encode(text) + end for text in part.column(1).to_pylist()]
                 counts = np.stack([np.bincount(np.frombuffer(x, words.width) % HASHED, minlength=HASHED) for x in ids])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(curve_key(counts))],
-                                                 ["id", "ids", "curve"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(curve_key(counts)),
+                                                  pa.array(map(len, ids), pa.int64())], ["id", "ids", "curve", "size"])
 
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(encode, f"id {kind}, ids binary, curve bigint"))
+            .mapInArrow(encode, f"id {kind}, ids binary, curve bigint, size bigint"))
 
 
 def cut_into_sequences(documents: Iterator[tuple], width: np.dtype, partition: int) -> Iterator[tuple]:
@@ -171,6 +173,12 @@ def laid_out(pieces: list[tuple], sequence: int) -> Iterator[tuple]:
         offset += len(piece)
 
 
+def task_count(tokens: DataFrame) -> int:
+    """How many tasks pack ``tokens``: the session's shuffle partitions, or more where these would grow too large."""
+    total = tokens.agg(F.sum("size")).first()[0] or 0
+    return max(int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_BYTES))
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of documents in sequences: (id, start, length, ids, doc_tokens, sequence_id, offset).
 
@@ -188,6 +196,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: st
                            ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
         return in_batches(cut_into_sequences(documents, width, TaskContext.get().partitionId()), shape)
 
-    return (tokens.repartitionByRange("curve", "id").sortWithinPartitions("curve", "id").select("id", "ids")
+    return (tokens.repartitionByRange(task_count(tokens), "curve", "id").sortWithinPartitions("curve", "id").select("id", "ids")
             .mapInArrow(pack, f"id {kind.simpleString()}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
             .withColumnRenamed("id", id_col))

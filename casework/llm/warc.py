@@ -6,9 +6,10 @@ message longer than ``SEGMENT`` bytes is cut into a first record and continuatio
 records, as the WARC standard has it, so every record and, with a fixed number of
 records per file, every file is of bounded size.
 
-Reading parses each file on its own, groups the continuation records by the record they
-continue, orders them by segment number, checks their number and total length, removes
-the framing and checks the payload's digest.  A damaged archive raises ``ValueError``.
+Reading takes any WARC archive.  It parses each file on its own, groups the continuation
+records by the record they continue, orders them by segment number, checks their number and
+total length, removes transfer framing where the message has it and checks the payload's
+digest.  A damaged archive raises ``ValueError``.
 
 NULL html is an empty payload; a NULL page id is kept and never referred to, unless the
 whole group has none, when all its pages are responses.  Repeated rows give repeated records.
@@ -19,6 +20,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -35,6 +37,9 @@ RECORDS_PER_FILE = 1500
 FRAME = 4096
 END = b"\r\n"
 UNSAFE = re.compile(r"[\x00-\x20\x7f]")
+CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked\s*$")
+LENGTH = re.compile(rb"(?im)^content-length:\s*(\d+)\s*$")
+PAGE_ID = re.compile(r"<urn:page:(-?\d+)(?:#\d+)?>")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -114,33 +119,49 @@ def write_archives(pages: DataFrame, path: str) -> None:
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
-def parsed(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(header fields, block) of each record of an unzipped archive."""
-    at = 0
-    while at < len(data):
-        end = data.find(b"\r\n\r\n", at)
-        if end < 0 or not data.startswith(b"WARC/1.", at):
+def parsed(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """(header fields by lower-case name, block) of each record of an archive, gzipped or not, one at a time."""
+    stream = io.BytesIO(archive)
+    if archive.startswith(b"\x1f\x8b"):
+        stream = gzip.open(stream)
+    while line := stream.readline():
+        if line == END:
+            continue
+        if not line.startswith(b"WARC/"):
             raise ValueError("no WARC record where one should start")
-        fields = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
-        start, at = end + 4, end + 4 + int(fields["Content-Length"]) + 4
-        if data[at - 4:at] != b"\r\n\r\n":
-            raise ValueError(f"record {fields['WARC-Record-ID']} does not end where its length says")
-        yield fields, data[start:at - 4]
+        fields, name = {}, None
+        while (line := stream.readline()).strip():
+            if name and line[:1] in b" \t":
+                fields[name] += " " + line.decode("utf-8", "replace").strip()
+                continue
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+        size = int(fields.get("content-length", -1))
+        block = stream.read(max(0, size))
+        if len(block) != size or stream.read(4) != 2 * END:
+            raise ValueError(f"record {fields.get('warc-record-id')} does not end where its length says")
+        yield fields, block
 
 
-FIELDS = ("WARC-Type", "WARC-Record-ID", "WARC-Target-URI", "WARC-Refers-To", "WARC-Payload-Digest")
+FIELDS = ("warc-type", "warc-record-id", "warc-target-uri", "warc-refers-to", "warc-payload-digest", "content-type")
+
+
+def is_page(kind: str | None, content: str | None) -> bool:
+    """Whether a record holds a web server's answer, or stands for an earlier one."""
+    return kind == "revisit" or kind == "response" and (content or "").lower().startswith("application/http")
 
 
 def records_of(files: DataFrame, cut: bool) -> DataFrame:
-    """Records of the archives: those cut into segments, or the others; (origin, fields, segment)."""
+    """Records of the archives: those cut into segments, or the other pages; (origin, fields, segment)."""
     shape = pa.schema([("origin", pa.string()), ("fields", pa.list_(pa.string())), ("number", pa.int64()),
                        ("total", pa.int64()), ("block", pa.binary())])
 
     def found(archive: bytes) -> Iterator[tuple]:
-        for fields, block in parsed(gzip.decompress(archive)):
-            number, total = (fields.get(f"WARC-Segment-{name}") for name in ("Number", "Total-Length"))
-            if (number is not None) == cut:
-                yield (fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]), [fields.get(name) for name in FIELDS],
+        for fields, block in parsed(archive):
+            number, total = (fields.get(f"warc-segment-{name}") for name in ("number", "total-length"))
+            if (number is not None) == cut and (cut or is_page(fields.get("warc-type"), fields.get("content-type"))):
+                yield (fields.get("warc-segment-origin-id", fields.get("warc-record-id")), [fields.get(name) for name in FIELDS],
                        number and int(number), total and int(total), block)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,37 +171,76 @@ def records_of(files: DataFrame, cut: bool) -> DataFrame:
     return files.mapInArrow(parse, "origin string, fields array<string>, number bigint, total bigint, block binary")
 
 
-def page_of(fields: list[str | None], segments: list[dict]) -> tuple:
-    """(page_id, url, payload, payload_bytes, payload_digest, record_type, refers_to) of a reassembled record."""
-    kind, name, url, refers_to, digest = fields
+def payload_of(head: bytes, body: bytes, digest: str | None) -> bytes:
+    """The payload of an HTTP message, without transfer framing if its header names any.
+
+    Some archives keep that header but store the body unframed, and some digests cover the
+    framed body, so a SHA-1 digest decides where there is one; it must match either form.
+    """
+    forms = [body]
+    if CHUNKED.search(head):
+        try:
+            forms.insert(0, unframed(body))
+        except ValueError:
+            if not digest:
+                raise
+    kind, _, expected = (digest or "").partition(":")
+    if kind.lower() == "sha1" and expected.upper() not in map(payload_digest, forms):
+        raise ValueError("payload does not match its digest")
+    return forms[0]
+
+
+def page_number(name: str | None) -> int | None:
+    """The page id in a record id that :func:`write_archives` gave; None for other records."""
+    known = PAGE_ID.fullmatch(name or "")
+    return known and int(known[1])
+
+
+def page_of(fields: list[str | None] | None, segments: list[dict]) -> tuple | None:
+    """A row of :func:`read_archives` from a record's segments; None if it holds no page."""
+    if fields is None:
+        raise ValueError("a record lacks its first segment")
+    kind, name, url, refers_to, digest, content = fields
+    if not is_page(kind, content):
+        return None
     message = b"".join(segment["block"] for segment in segments)
     if segments[0]["number"] is not None:
         if [s["number"] for s in segments] != list(range(1, len(segments) + 1)) or segments[-1]["total"] != len(message):
             raise ValueError(f"record {name} lacks segments")
-    head, _, body = message.partition(b"\r\n\r\n")
-    page = name.removeprefix("<urn:page:").partition("#")[0]
-    payload = None if kind == "revisit" else unframed(body)
-    if payload is not None and f"sha1:{payload_digest(payload)}" != digest:
-        raise ValueError(f"payload of {name} does not match its digest")
-    size = int(head.rpartition(b"Content-Length: ")[2]) if payload is None else len(payload)
-    original = refers_to and int(refers_to.removeprefix("<urn:page:").rstrip(">"))
-    return int(page) if page else None, url, payload, size, digest.removeprefix("sha1:"), kind, original
+    head, _, body = message.partition(2 * END)
+    if kind == "revisit":
+        length = LENGTH.search(head)
+        payload, size, digest = None, length and int(length[1]), digest and digest.partition(":")[2]
+    else:
+        payload = payload_of(head, body, digest)
+        size, digest = len(payload), payload_digest(payload)
+    return page_number(name), url, payload, size, digest, kind, page_number(refers_to), name, refers_to
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per archived page: its id, url, payload (NULL for revisits), size, digest, record type and original."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    """One row per archived page: its id, url, payload (NULL for revisits), size, digest, record type and original.
+
+    Reads every ``.warc`` and ``.gz`` file below ``path``, whoever wrote it.  ``record_id`` and
+    ``refers_to_record`` are the ids as archived; ``page_id`` and ``refers_to`` are the page ids in
+    them, NULL in other people's archives.  Records that hold no page (requests, metadata) are left out.
+    Each file passes through one task, so it should be of the usual size of an archive, 1 GB at most.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{gz,warc}").option("recursiveFileLookup", "true")
+             .load(path).select("content"))
     segment = F.struct("number", "total", "block")
     whole = records_of(files, cut=False).select("fields", F.array(segment).alias("segments"))
     cut = (records_of(files, cut=True).groupBy("origin")
            .agg(F.min(F.when(F.col("number") == 1, F.col("fields"))).alias("fields"),
                 F.array_sort(F.collect_list(segment)).alias("segments")).select("fields", "segments"))
     shape = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
-                       ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
+                       ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+                       ("record_id", pa.string()), ("refers_to_record", pa.string())])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (row for batch in batches for row in zip(batch.column(0), batch.column(1)))
-        return in_batches((page_of(fields.as_py(), segments.as_py()) for fields, segments in records), shape)
+        pages = (page_of(fields.as_py(), segments.as_py()) for fields, segments in records)
+        return in_batches((page for page in pages if page), shape)
 
     return whole.unionByName(cut).mapInArrow(
-        assemble, "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
+        assemble, "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, "
+                  "record_id string, refers_to_record string")

@@ -1,6 +1,7 @@
 """Text operators against other libraries, plain rules and small made-up texts."""
 
 import base64
+import gzip
 import os
 import re
 import zlib
@@ -12,12 +13,12 @@ from tokenizers import Tokenizer
 
 from casework.llm.byte_bpe import SPLIT, ByteBPE, encode_documents, read_ranks
 from casework.llm.licenses import scan_licenses
-from casework.llm.packing import SEQUENCE, hilbert_key, pack_documents
+from casework.llm.packing import SEQUENCE, TASK_BYTES, hilbert_key, pack_documents, task_count
 from casework.llm.quality import judge_quality
 from casework.llm.secret_scan import masked, scan_secrets, secret_spans
 from casework.llm.toxicity import learn_toxicity, score_toxicity, trained, without_toxic
 from casework.llm.url_filter import Rule, judge_urls, window_ratios
-from casework.llm.warc import framed, read_archives, unframed, write_archives
+from casework.llm.warc import framed, parsed, payload_digest, payload_of, read_archives, unframed, write_archives
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", " ", "It's a déjà vu,\n\n 12345 times!", "ab" * 3000, "İΣ ς é́ \U0001f600", "<|endoftext|>", "word " * 9000, "\t x\x00y"]
@@ -169,6 +170,58 @@ def test_archives_round_trip(spark, scratch):
     assert unframed(framed(big.encode())) == big.encode() and zlib.crc32(unframed(framed(b""))) == 0
 
 
+def archived(kind, name, block, **fields):
+    lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", *(f"{key.replace('_', '-')}: {value}" for key, value in fields.items())]
+    return "\r\n".join(["WARC/1.0", *lines, f"content-length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers(spark, scratch):
+    # The archives are made up for the test, with one gzip member to a record as crawlers write them.
+    http, ok = {"Content_Type": "application/http; msgtype=response"}, b"HTTP/1.1 200 OK\r\n"
+    digest = lambda payload: {"WARC_Payload_Digest": f"sha1:{payload_digest(payload)}"}
+    chunked = ok + b"transfer-encoding: gzip, Chunked\r\nX: y\r\n\r\n"
+    long = ok + b"\r\n" + b"z" * 500
+    records = [
+        archived("warcinfo", "urn:uuid:0", b"software: x\r\n", Content_Type="application/warc-fields"),
+        archived("request", "urn:uuid:1", b"GET / HTTP/1.1\r\n\r\n", Content_Type="application/http; msgtype=request"),
+        archived("response", "urn:uuid:2", ok + b"Content-Length: 5\r\n\r\nplain", WARC_Target_URI="http://a/", **http, **digest(b"plain")),
+        archived("response", "urn:uuid:3", chunked + b"3;a=b\r\nabc\r\n2\r\nde\r\n0\r\n\r\n", **http),
+        archived("response", "urn:uuid:4", chunked + b"stored unframed", **http, **digest(b"stored unframed")),
+        archived("response", "urn:uuid:5", b"a 1.2.3.4", Content_Type="text/dns"),
+        archived("revisit", "urn:uuid:6", b"", WARC_Refers_To="<urn:uuid:2>", **digest(b"plain")),
+        archived("response", "urn:uuid:7", long[:300], WARC_Segment_Number=1, **http),
+        archived("resource", "urn:uuid:9", b"no", WARC_Segment_Number=1),
+        archived("continuation", "urn:uuid:10", b"ne", WARC_Segment_Number=2, WARC_Segment_Origin_ID="<urn:uuid:9>", WARC_Segment_Total_Length=4)]
+    rest = archived("continuation", "urn:uuid:8", long[300:], WARC_Segment_Number=2, WARC_Segment_Origin_ID="<urn:uuid:7>",
+                    WARC_Segment_Total_Length=len(long))
+    os.makedirs(f"{scratch}/crawl/part")
+    with open(f"{scratch}/crawl/one.warc.gz", "wb") as zipped, open(f"{scratch}/crawl/part/two.warc", "wb") as plain:
+        zipped.write(b"".join(map(gzip.compress, records)))
+        plain.write(rest)
+    rows = {r.record_id[10:-1]: r for r in read_archives(spark, f"{scratch}/crawl").collect()}
+    assert {name: r.payload and bytes(r.payload) for name, r in rows.items()} == {
+        "2": b"plain", "3": b"abcde", "4": b"stored unframed", "6": None, "7": b"z" * 500}
+    assert rows["2"].url == "http://a/" and rows["6"].refers_to_record == "<urn:uuid:2>" and rows["6"].payload_digest == rows["2"].payload_digest
+    assert all(r.page_id is None and r.refers_to is None for r in rows.values())
+
+
+def test_damaged_archives_are_refused():
+    # The damage is made up for the test.
+    whole = archived("response", "urn:uuid:1", b"HTTP/1.1 200 OK\r\n\r\nabc")
+    assert len(list(parsed(whole + whole))) == 2 and not list(parsed(b""))
+    for damaged in (whole[:-6], whole + b"x", whole.replace(b"content-length", b"length")):
+        with pytest.raises(ValueError):
+            list(parsed(damaged))
+    for digest in ("sha1:" + "A" * 32, None):
+        with pytest.raises(ValueError):
+            payload_of(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked", b"no frame\r\n", digest)
+
+
+def test_packing_tasks_grow_in_number_not_in_size(spark):
+    sizes = lambda count: spark.range(count).selectExpr(f"bigint({TASK_BYTES}) size")
+    assert [task_count(sizes(count)) for count in (0, 1, 40, 4000)] == [4, 4, 40, 4000]
+
+
 def test_licences(spark):
     texts = ["Plain talk about rivers.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", None, "",
              "This library is covered by the GNU Lesser General Public License, version 2.1"]
