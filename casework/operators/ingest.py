@@ -88,10 +88,14 @@ def append_contacts(requests: DataFrame) -> DataFrame:
 
 def reference_reason(validated: DataFrame, clients: DataFrame, programs: DataFrame, catalog: DataFrame,
                      staff: DataFrame) -> DataFrame:
-    """Add ``_ref_reason``: the first reference of an accepted contact that names no existing row."""
+    """Add ``_ref_reason``: the first reference of an accepted contact that names no existing row.
+
+    A missing reference is looked up as the request's own id, which spreads these rows over
+    all tasks of the join; what that finds is not used.
+    """
     def flag(df, col, parent, parent_col, name):
-        keys = parent.select(F.col(parent_col).alias(col)).distinct().withColumn(name, F.lit(True))
-        return df.join(keys, col, "left")
+        keys = parent.select(F.col(parent_col).alias("_key")).distinct().withColumn(name, F.lit(True))
+        return df.withColumn("_key", F.coalesce(col, "request_id")).join(keys, "_key", "left").drop("_key")
     out = flag(validated, "client_id", clients, "client_id", "_c_ok")
     out = flag(out, "program_id", programs, "program_id", "_p_ok")
     out = flag(out, "service_id", catalog, "service_id", "_s_ok")

@@ -5,7 +5,9 @@ against the case-record key and both names of active clients.  The batch search
 runs every term of the request log at once: each term has an anchor (up to three
 literal characters every match must contain), clients are indexed by the
 1-3 character grams of their folded fields, and the equi-join on the gram finds
-candidates without pairing every term with every client.  The index rows carry
+candidates without pairing every term with every client.  Grams that no term is
+anchored on are dropped before that join, by a small table of hashed anchors
+whose size has a fixed bound.  The index rows carry
 the folded fields, so candidates are tested where the join produces them; a term
 without wildcards is a plain substring test, and only terms with ``%`` or ``_``
 pay for a per-row ``LIKE`` pattern.  The result order depends only on the
@@ -26,6 +28,8 @@ from casework.operators import ids
 
 SEARCH_LIMIT = 20
 _GRAM = 3
+#: Places that anchors are hashed to, and so the most rows of the table of places in use.
+_PLACES = 1 << 18
 
 
 def active_programs(programs: DataFrame) -> DataFrame:
@@ -131,6 +135,16 @@ def _anchor(pattern: Column) -> Column:
     return F.substring(longest, 1, _GRAM)
 
 
+def _place(gram: str) -> Column:
+    return F.pmod(F.hash(gram), F.lit(_PLACES))
+
+
+def _anchored(indexed: DataFrame, terms: DataFrame) -> DataFrame:
+    """The index rows whose gram may be the anchor of a term; all others are dropped where they are made."""
+    used = terms.select(_place("_anchor").alias("_place")).distinct()
+    return indexed.withColumn("_place", _place("_gram")).join(F.broadcast(used), "_place", "left_semi").drop("_place")
+
+
 def _field_matches(field: str) -> Column:
     """``field`` contains the term: a substring test for literal terms, ``LIKE`` otherwise."""
     literal = F.col(field).contains(F.col("_literal"))
@@ -149,7 +163,7 @@ def search_clients_batch(clients: DataFrame, terms: DataFrame, limit: int = SEAR
     grams = F.array_distinct(F.flatten(F.array(
         F.array(F.lit("")), *[_grams(f, n) for f in fields for n in range(1, _GRAM + 1)])))
     indexed = searchable.select("client_id", "_rank", "_fk", "_ff", "_fl", F.explode(grams).alias("_gram"))
-    matched = (indexed.join(prepared, indexed["_gram"] == prepared["_anchor"])
+    matched = (_anchored(indexed, prepared).join(prepared, F.col("_gram") == F.col("_anchor"))
                .where(_field_matches("_fk") | _field_matches("_ff") | _field_matches("_fl"))
                .select("term", "client_id", "_rank"))
     w = Window.partitionBy("term").orderBy("_rank")

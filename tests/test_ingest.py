@@ -130,3 +130,14 @@ def test_client_jobs_cover_every_request(spark, small, name):
 def test_ingest_jobs_match_reference_sql(spark, small, odd, name):
     for folder in (small, odd):
         assert_same(getattr(jobs, name)(spark, folder), folder, getattr(ingest_sql, name.upper()), ordered=False)
+
+
+def test_missing_references_match_nothing(spark):
+    # Made-up contacts; request 5 has the number of an existing staff member, client, program and service.
+    rows_in = [(5, 5, 5, 5, None, None), (6, 5, 5, 5, 5, None), (7, 5, 5, 5, 6, None), (8, None, 5, 5, 5, "no client"), (9, 9, 5, 5, None, None)]
+    contacts = spark.createDataFrame(rows_in, "request_id bigint, client_id bigint, program_id bigint, service_id bigint, staff_id bigint, reason string")
+    parent = lambda name: spark.createDataFrame([(5,), (5,)], f"{name} bigint")
+    out = ingest.reference_reason(contacts, parent("client_id"), parent("program_id"), parent("service_id"), parent("staff_id"))
+    assert out.columns == [*contacts.columns, "_ref_reason"]
+    assert {r.request_id: (r.staff_id, r._ref_reason) for r in out.collect()} == {
+        5: (None, None), 6: (5, None), 7: (6, "unknown staff_id"), 8: (5, None), 9: (None, "unknown client_id")}

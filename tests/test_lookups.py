@@ -103,3 +103,10 @@ def test_batch_search_limits_each_term_before_its_shuffle(spark, small):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert "row_number(), 20, Partial" in plan and "row_number(), 20, Final" in plan
+
+
+def test_batch_search_drops_index_rows_no_term_needs(spark):
+    grams = spark.createDataFrame([(n, f"g{n}") for n in range(500)], "client_id bigint, _gram string")
+    terms = spark.createDataFrame([("g7",), ("g7",), ("g99",), ("none",)], "_anchor string")
+    left = {r.client_id for r in lookups._anchored(grams, terms).collect()}
+    assert {7, 99} <= left and len(left) < 10
