@@ -123,7 +123,7 @@ def parsed(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """(header fields by lower-case name, block) of each record of an archive, gzipped or not, one at a time."""
     stream = io.BytesIO(archive)
     if archive.startswith(b"\x1f\x8b"):
-        stream = gzip.open(stream)
+        stream = io.BufferedReader(gzip.open(stream), 1 << 18)
     while line := stream.readline():
         if line == END:
             continue
@@ -171,8 +171,8 @@ def records_of(files: DataFrame, cut: bool) -> DataFrame:
     return files.mapInArrow(parse, "origin string, fields array<string>, number bigint, total bigint, block binary")
 
 
-def payload_of(head: bytes, body: bytes, digest: str | None) -> bytes:
-    """The payload of an HTTP message, without transfer framing if its header names any.
+def payload_of(head: bytes, body: bytes, digest: str | None) -> tuple[bytes, str]:
+    """The payload of an HTTP message, without transfer framing if its header names any, and its digest.
 
     Some archives keep that header but store the body unframed, and some digests cover the
     framed body, so a SHA-1 digest decides where there is one; it must match either form.
@@ -185,9 +185,10 @@ def payload_of(head: bytes, body: bytes, digest: str | None) -> bytes:
             if not digest:
                 raise
     kind, _, expected = (digest or "").partition(":")
-    if kind.lower() == "sha1" and expected.upper() not in map(payload_digest, forms):
+    found = payload_digest(forms[0])
+    if kind.lower() == "sha1" and expected.upper() != found and expected.upper() not in map(payload_digest, forms[1:]):
         raise ValueError("payload does not match its digest")
-    return forms[0]
+    return forms[0], found
 
 
 def page_number(name: str | None) -> int | None:
@@ -212,8 +213,8 @@ def page_of(fields: list[str | None] | None, segments: list[dict]) -> tuple | No
         length = LENGTH.search(head)
         payload, size, digest = None, length and int(length[1]), digest and digest.partition(":")[2]
     else:
-        payload = payload_of(head, body, digest)
-        size, digest = len(payload), payload_digest(payload)
+        payload, digest = payload_of(head, body, digest)
+        size = len(payload)
     return page_number(name), url, payload, size, digest, kind, page_number(refers_to), name, refers_to
 
 
