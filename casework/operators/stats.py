@@ -7,14 +7,17 @@ of the group size, and every returned value is a value of the group.
 
 The audit sample draws exactly ``ceil(n * fraction)`` rows of every group.  Each
 row gets a seeded 64-bit hash; the rows with the smallest hashes are chosen.
-The k-th smallest hash of a group is found by radix selection on 16-bit slices
+The k-th smallest hash of a group is found by radix selection on 12-bit slices
 of the hash: per (group, slice value) counts locate the slice holding the k-th
 row, rows below it are taken whole, and only the rows inside that slice go to
 the next level.  After two levels the undecided rows of a group are about
-n / 2^32, so the last step ranks a handful of rows.  No group is ever gathered
-into one task, whatever its size.  The rows a level keeps (taken or still
-undecided, about the sampled fraction) are checkpointed, so only the first
-level reads the whole input; the second works on what it kept.
+n / 2^24, so the last step ranks a handful of rows.
+
+Only counts are shuffled.  They give one row per group, its boundary slice,
+which is stored before the rows are joined to it: Spark then knows how small
+that table is and sends it to the rows, instead of gathering all rows of a group
+in one task.  The rows a level keeps (taken or still undecided, about the sampled
+fraction) are checkpointed, so the whole input is read twice, by the first level.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casework.session import checkpointed
+from casework.session import checkpointed, staged
 
 QUANTILE_ACCURACY = 10_000
 
@@ -50,47 +53,52 @@ def outcome_score_quantiles(outcomes: DataFrame, clients: DataFrame) -> DataFram
                     F.col("p25_score").cast("int"), F.col("p50_score").cast("int"), F.col("p75_score").cast("int"))
 
 
-def _slice(h: Column, level: int) -> Column:
-    """The ``level``-th 16-bit slice of a 64-bit hash, most significant first (0 .. 65535)."""
-    return F.shiftrightunsigned(h, 48 - 16 * level).bitwiseAND(F.lit(0xFFFF))
-
+#: Bits of the hash that one level decides; a group has at most 2^12 counts.
+SLICE_BITS = 12
 
 #: Slices of the hash that counts decide; the rest of it ranks the few rows left.
 LEVELS = 2
 
 
+def _slice(h: Column, level: int) -> Column:
+    """The ``level``-th slice of a 64-bit hash, most significant first (0 .. 4095)."""
+    return F.shiftrightunsigned(h, 64 - SLICE_BITS * (level + 1)).bitwiseAND(F.lit(2 ** SLICE_BITS - 1))
+
+
+def _boundaries(counts: DataFrame, group: str) -> DataFrame:
+    """Per group, the slice ``_bs`` that holds its ``_need``-th row, and how many rows of that slice are needed."""
+    upto = Window.partitionBy(group).orderBy("_s").rowsBetween(Window.unboundedPreceding, 0)
+    missing = F.col("_need") - (F.col("_cum") - F.col("_c"))
+    return (counts.withColumn("_cum", F.sum("_c").over(upto)).where(F.col("_cum") >= F.col("_need"))
+            .groupBy(group).agg(F.min(F.struct("_s", missing.alias("_need"))).alias("_b"))
+            .select(group, F.col("_b._s").alias("_bs"), F.col("_b._need").alias("_need")))
+
+
 def stratified_sample(df: DataFrame, group: str, key: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """Exactly ``ceil(n * fraction)`` rows of each ``group`` value, chosen by a seeded hash of ``key``.
 
     ``key`` must be unique.  The same seed always gives the same rows.
     """
     cols = df.columns
-    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    quota = sizes.select(group, F.ceil(F.col("_n") * F.lit(fraction)).cast("long").alias("_need"))
-    undecided = hashed.join(quota, group)
+    undecided = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
     chosen: list[DataFrame] = []
     for level in range(LEVELS):
-        s = _slice(F.col("_h"), level)
-        cur = undecided.withColumn("_s", s)
-        hist = cur.groupBy(group, "_s").agg(F.count(F.lit(1)).alias("_c"))
-        upto = Window.partitionBy(group).orderBy("_s").rowsBetween(Window.unboundedPreceding, 0)
-        # One row per (group, slice value): at most 65,536 per group.
-        hist = hist.withColumn("_cum", F.sum("_c").over(upto))
-        need = cur.select(group, "_need").distinct()
-        bound = (hist.join(need, group).where(F.col("_cum") >= F.col("_need"))
-                 .groupBy(group).agg(F.min(F.struct("_s", (F.col("_cum") - F.col("_c")).alias("_before"))).alias("_b"))
-                 .select(group, F.col("_b._s").alias("_bs"), F.col("_b._before").alias("_before")))
+        cur = undecided.withColumn("_s", _slice(F.col("_h"), level))
+        count = F.count(F.lit(1)).alias("_c")
+        if level == 0:
+            size = F.sum("_c").over(Window.partitionBy(group))
+            counts = cur.groupBy(group, "_s").agg(count).withColumn(
+                "_need", F.ceil(size * F.lit(fraction)).cast("long"))
+        else:
+            counts = cur.groupBy(group, "_s").agg(count, F.max("_need").alias("_need"))
+        bounds = staged(_boundaries(counts, group), "sample_bounds")
         # Rows below the boundary slice are taken, rows inside it go on: about ``fraction`` of the
         # rows together.  Keeping them once means later levels never rescan the whole input.
-        kept = checkpointed(cur.join(bound, group).where(F.col("_s") <= F.col("_bs")))
+        kept = checkpointed(cur.drop("_need").join(bounds, group).where(F.col("_s") <= F.col("_bs")))
         chosen.append(kept.where(F.col("_s") < F.col("_bs")).select(*cols))
-        undecided = (kept.where(F.col("_s") == F.col("_bs"))
-                     .withColumn("_need", F.col("_need") - F.col("_before"))
-                     .select(*cols, "_h", "_need"))
-    # Undecided rows agree on the first ``LEVELS`` slices; rank them by the rest of the hash.
-    rest = [_slice(F.col("_h"), lv) for lv in range(LEVELS, 4)]
-    last = Window.partitionBy(group).orderBy(*rest, F.col(key))
+        undecided = kept.where(F.col("_s") == F.col("_bs")).select(*cols, "_h", "_need")
+    # Undecided rows of a group agree on the first ``LEVELS`` slices, so their hashes have one sign.
+    last = Window.partitionBy(group).orderBy("_h", key)
     chosen.append(undecided.withColumn("_rn", F.row_number().over(last))
                   .where(F.col("_rn") <= F.col("_need")).select(*cols))
     out = chosen[0]

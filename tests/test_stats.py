@@ -64,6 +64,23 @@ def test_sample_of_one_hot_group_matches_brute_force(spark):
     assert sorted(rows(got)) == sorted(rows(brute))
 
 
+def test_sampling_leaves_the_rows_of_a_group_where_they_are(spark):
+    df = spark.range(0, 80000, 1, 8).select(F.col("id").alias("k"), (F.col("id") % 1).alias("g"),
+                                             F.repeat(F.lit("x"), 50).alias("t"))
+    # As in a large table: the rows are too many to broadcast, and far fewer groups than shuffle partitions.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "64k", "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = stats.stratified_sample(df, "g", "k", 0.01, seed=3)
+        parts = got.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(n for _, n in parts) == 800 and max(n for _, n in parts) < 200
+
+
 def test_consecutive_ids_follow_order(spark):
     df = spark.range(0, 5000, 7).select((F.col("id") * 3).alias("o"))
     out = rows(ids.assign_ids(df, "o", "key", 100, partitions=5).orderBy("o"))
